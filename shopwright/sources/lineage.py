@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.operators.numbering import number_rows
+from shopwright.schemas import ORDER_FEED
 from shopwright.sources.feeds import order_text
 
 SEQ = "_seq"
@@ -50,7 +51,9 @@ def staged_orders(order_feed: DataFrame, ledger: DataFrame) -> DataFrame:
     loaded = (ledger.select(F.col("filename").alias("source_file"),
                             F.to_date(F.col("loaded_at")).alias("__load_day"))
               .groupBy("source_file").agg(F.min("__load_day").alias("__load_day")))
-    rows = earliest_versions(order_text(order_feed)).join(loaded, "source_file", "left")
+    cols = [f.name for f in ORDER_FEED.fields] + ["__load_day"]
+    rows = (earliest_versions(order_text(order_feed))
+            .join(loaded, "source_file", "left").select(*cols))
     seq = F.struct(F.col("__load_day").isNull().alias("new_in_run"),
                    F.col("__load_day").alias("load_day"),
                    F.col("source_file").alias("source_file"),
@@ -63,7 +66,8 @@ def scan_with_lineage(order_feed: DataFrame, ledger: DataFrame) -> DataFrame:
     staged = staged_orders(order_feed, ledger)
     order = [F.col(f"{SEQ}.new_in_run"), F.col(f"{SEQ}.load_day"),
              F.col(f"{SEQ}.source_file"), F.col(f"{SEQ}.line_no")]
-    return number_rows(staged, order, "staged_pos").drop(SEQ)
+    cols = [f.name for f in ORDER_FEED.fields] + ["staged_pos"]
+    return number_rows(staged, order, "staged_pos").select(*cols)
 
 
 def pending_files(order_feed: DataFrame, ledger: DataFrame) -> DataFrame:
