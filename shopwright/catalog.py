@@ -32,7 +32,9 @@ from shopwright.operators.keys import check_foreign_key, key_set
 from shopwright.operators.profile import long_form, profile
 from shopwright.operators.rules import REASON, flag
 from shopwright.operators.upsert import upsert as _upsert
-from shopwright.plans import analytics, entities, gates, warehouse
+from shopwright.plans import analytics, entities, gates, nightly, warehouse
+from shopwright.plans.state import RunState
+from shopwright.session import run_folder
 from shopwright.sources.feeds import order_text, staged_customers, staged_products
 from shopwright.sources.lineage import (
     SEQ,
@@ -507,3 +509,104 @@ def candidate_tables(t: Tables) -> dict[str, DataFrame]:
 
 def schema_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.schema_contract(candidate_tables(_t(spark, tables_dir)))
+
+
+# ------------------------------------------------------------- whole runs
+
+def _feeds(t: Tables) -> nightly.Feeds:
+    return nightly.Feeds(t.customer_feed, t.product_feed, t.order_feed, t.web_event_feed)
+
+
+def _prior(t: Tables) -> nightly.Prior:
+    return nightly.Prior(t.wh_customers, t.wh_products, t.wh_orders, t.wh_web_events,
+                         t.file_ledger)
+
+
+def _state(spark: SparkSession, purpose: str) -> RunState:
+    return RunState(run_folder(spark, purpose))
+
+
+def stage_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state = _state(spark, "stage-customers")
+    path = state.staging("customers")
+    nightly.stage_snapshot(staged_customers(_t(spark, tables_dir).customer_feed), path)
+    return spark.read.parquet(path)
+
+
+def stage_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state = _state(spark, "stage-products")
+    path = state.staging("products")
+    nightly.stage_snapshot(staged_products(_t(spark, tables_dir).product_feed), path)
+    return spark.read.parquet(path)
+
+
+def stage_web_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state = _state(spark, "stage-web-events")
+    path = state.staging("web_events")
+    nightly.stage_snapshot(staged_web_events(_t(spark, tables_dir).web_event_feed), path)
+    return spark.read.parquet(path)
+
+
+def extract_all(spark: SparkSession, tables_dir: str, reset: bool = False) -> DataFrame:
+    t = _t(spark, tables_dir)
+    state = _state(spark, "extract")
+    return nightly.extract_all(spark, _feeds(t), state, "run1", nightly.now_utc(), reset,
+                               t.file_ledger)
+
+
+def _transformed(spark: SparkSession, t: Tables, purpose: str):
+    state = _state(spark, purpose)
+    now = nightly.now_utc()
+    nightly.extract_all(spark, _feeds(t), state, "run1", now, False, t.file_ledger)
+    return state, nightly.transform_all(spark, state, now)
+
+
+def transform_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, cleaned = _transformed(spark, _t(spark, tables_dir), "transform")
+    return cleaned.counts
+
+
+def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """This run's order reject table, as written."""
+    state, _ = _transformed(spark, _t(spark, tables_dir), "quarantine")
+    return spark.read.parquet(state.rejects("rej_orders"))
+
+
+def load_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    state, _ = _transformed(spark, t, "load")
+    return nightly.load_all(spark, state, _prior(t), "run1").counts
+
+
+def gate_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eleven gates on the given warehouse and this run's rejects."""
+    t = _t(spark, tables_dir)
+    return gates.suite(_wh(t), run_rejects(t))
+
+
+def etl_end_to_end(spark: SparkSession, tables_dir: str, reset: bool = False) -> DataFrame:
+    t = _t(spark, tables_dir)
+    result = nightly.run_nightly(spark, _feeds(t), _state(spark, "nightly"), _prior(t), reset)
+    return nightly.outcome_frame(spark, result)
+
+
+def run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audit record one nightly run appends, read back from the audit table."""
+    t = _t(spark, tables_dir)
+    state = _state(spark, "audited")
+    nightly.run_nightly(spark, _feeds(t), state, _prior(t))
+    return spark.read.parquet(state.audit)
+
+
+def report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    state, _ = _transformed(spark, t, "reports")
+    return nightly.report_tables(spark, state, t.wh_orders, t.wh_customers, t.wh_products,
+                                 nightly.read_rejects(spark, state))
+
+
+def revenue_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue by category over the warehouse as this run would leave it:
+    the feeds cleaned and merged into the previous warehouse, unpublished."""
+    c = candidate_tables(_t(spark, tables_dir))
+    return analytics.revenue_by_category(c["fact_orders"], c["dim_products"])

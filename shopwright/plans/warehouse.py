@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shopwright import schemas
 from shopwright.operators.numbering import number_rows
 from shopwright.operators.upsert import upsert, upsert_any_key
+from shopwright.session import path_exists
 
 TABLES = ("dim_customers", "dim_products", "fact_orders", "fct_web_events")
 
@@ -107,10 +108,9 @@ class WarehouseStore:
         return f"{self.root.rstrip('/')}/current"
 
     def current_version(self, spark: SparkSession) -> str | None:
-        try:
-            row = spark.read.parquet(self._pointer()).first()
-        except Exception:  # no warehouse published yet
+        if not path_exists(spark, self._pointer()):
             return None
+        row = spark.read.parquet(self._pointer()).first()
         return row["version"] if row else None
 
     def table_path(self, version: str, table: str) -> str:
@@ -123,7 +123,12 @@ class WarehouseStore:
         return spark.read.parquet(self.table_path(version, table))
 
     def publish(self, spark: SparkSession, version: str, tables: dict[str, DataFrame]) -> None:
+        """Write the tables of ``version`` and make it the live version."""
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(self.table_path(version, name))
+        self.publish_version(spark, version)
+
+    def publish_version(self, spark: SparkSession, version: str) -> None:
+        """Point readers at an already written version."""
         (spark.createDataFrame([(version,)], "version string")
          .coalesce(1).write.mode("overwrite").parquet(self._pointer()))

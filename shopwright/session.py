@@ -64,3 +64,11 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder for one run's state, under the checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/runs/{purpose}-{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
