@@ -105,15 +105,15 @@ def stage_new_order_files(spark: SparkSession, state: RunState, gen: str, landin
     """
     ledger = state.read_ledger(spark, gen).where(F.col("run") != run)
     known = ledger.select(F.col("filename").alias("source_file"))
-    fresh = earliest_versions(landing).join(known, "source_file", "left_anti")
+    fresh = earliest_versions(landing).join(known, "source_file", "left_anti").persist()
     obs = Observation()
     write_run_partition(fresh.observe(obs, F.count(F.lit(1)).alias("rows")),
                         state.order_staging(gen), run)
     rows = int(obs.get["rows"])
-    names = (spark.read.parquet(state.order_staging(gen)).where(F.col("run") == run)
-             .select(F.col("source_file").alias("filename")).distinct()
+    names = (fresh.select(F.col("source_file").alias("filename")).distinct()
              .withColumn("loaded_at", F.lit(loaded_at).cast("timestamp")))
     files = write_counted_partition(names, state.ledger(gen), run)
+    fresh.unpersist()
     return files, rows
 
 
