@@ -20,7 +20,6 @@ from shopwright.functions import (
     normalize_status as _status,
     parse_amount,
     parse_date,
-    parse_price,
     parse_quantity,
     round_cents,
     trim_ws,
@@ -29,13 +28,18 @@ from shopwright.functions import (
 )
 from shopwright.operators.dedup import keep_first
 from shopwright.operators.keys import check_foreign_key, key_set
-from shopwright.operators.profile import long_form, profile
+from shopwright.operators.profile import profile_table
 from shopwright.operators.rules import REASON, flag
 from shopwright.operators.upsert import upsert as _upsert
 from shopwright.plans import analytics, entities, gates, nightly, warehouse
 from shopwright.plans.state import RunState
-from shopwright.session import run_folder
-from shopwright.sources.feeds import order_text, staged_customers, staged_products
+from shopwright.session import checkpoint_dir, run_folder
+from shopwright.sources.feeds import (
+    order_text,
+    staged_customers,
+    staged_products,
+    staged_web_events,
+)
 from shopwright.sources.lineage import (
     SEQ,
     pending_files as _pending_files,
@@ -65,7 +69,21 @@ def clean_product_rows(t: Tables) -> DataFrame:
     return entities.clean_products_of(entities.tag_products(t.product_feed))
 
 
+def clean_dimensions(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """This run's clean customers and products, each computed once.
+
+    Both feed several joins of one plan (key checks, imputation, merges);
+    a reliable checkpoint in the session's checkpoint folder computes each
+    once and cuts its lineage, instead of re-running the dedup chain in
+    every branch.
+    """
+    checkpoint_dir(t.spark)
+    return (clean_customer_rows(t).checkpoint(eager=True),
+            clean_product_rows(t).checkpoint(eager=True))
+
+
 def tagged_orders(t: Tables) -> DataFrame:
+    """Orders tagged against this run's clean dimensions, each used once."""
     staged = staged_orders(t.order_feed, t.file_ledger)
     return entities.tag_orders(staged, clean_customer_rows(t), clean_product_rows(t))
 
@@ -322,9 +340,10 @@ def order_status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_rejects(t: Tables) -> dict[str, DataFrame]:
     """This run's four reject sets, keyed by reject table name."""
-    cust = entities.tag_customers(t.customer_feed)
+    checkpoint_dir(t.spark)
+    cust = entities.tag_customers(t.customer_feed).checkpoint(eager=True)
     clean_c = entities.clean_customers_of(cust)
-    prod = entities.tag_products(t.product_feed)
+    prod = entities.tag_products(t.product_feed).checkpoint(eager=True)
     clean_p = entities.clean_products_of(prod)
     orders = entities.tag_orders(staged_orders(t.order_feed, t.file_ledger), clean_c, clean_p)
     events = entities.tag_web_events(t.web_event_feed, clean_c)
@@ -407,9 +426,7 @@ def gate_non_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_counts(t: Tables) -> DataFrame:
     """(entity, rows) clean row counts of the four entities."""
-    cust = entities.tag_customers(t.customer_feed)
-    clean_c = entities.clean_customers_of(cust)
-    clean_p = clean_product_rows(t)
+    clean_c, clean_p = clean_dimensions(t)
     orders = entities.clean_orders_of(entities.tag_orders(
         staged_orders(t.order_feed, t.file_ledger), clean_c, clean_p))
     events = entities.clean_web_events_of(entities.tag_web_events(t.web_event_feed, clean_c))
@@ -435,7 +452,7 @@ FEED_PROFILE_COLUMNS = {
 def _profile(t: Tables, exact: bool) -> DataFrame:
     out = None
     for table, (columns, csv_rule) in FEED_PROFILE_COLUMNS.items():
-        p = profile(long_form(getattr(t, table), table, columns), csv_rule, exact)
+        p = profile_table(getattr(t, table), table, columns, csv_rule, exact)
         out = p if out is None else out.unionByName(p)
     return out
 
@@ -493,9 +510,7 @@ def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def candidate_tables(t: Tables) -> dict[str, DataFrame]:
     """The four merged tables of a load, before any check."""
-    cust = entities.tag_customers(t.customer_feed)
-    clean_c = entities.clean_customers_of(cust)
-    clean_p = clean_product_rows(t)
+    clean_c, clean_p = clean_dimensions(t)
     orders = entities.clean_orders_of(entities.tag_orders(
         staged_orders(t.order_feed, t.file_ledger), clean_c, clean_p))
     events = entities.clean_web_events_of(entities.tag_web_events(t.web_event_feed, clean_c))

@@ -477,6 +477,168 @@ UNION ALL
 SELECT id, user_id, event, event_ts, page FROM wh_web_events
 WHERE NOT EXISTS (SELECT 1 FROM clean_e)"""
 
+
+
+# ------------------------------------------------- staging and whole runs
+
+STAGE_CUSTOMERS_SQL = ("SELECT " + ", ".join(f"{_na(c)} AS {c}" for c in
+                       ("customer_id", "name", "email", "country", "signup_date"))
+                       + ", line_no FROM customer_feed")
+
+STAGE_PRODUCTS_SQL = ("SELECT " + ", ".join(f"{_na(c)} AS {c}" for c in
+                      ("product_id", "product_name", "category", "price"))
+                      + ", line_no FROM product_feed")
+
+STAGE_WEB_EVENTS_SQL = "SELECT user_id, event, ts_ms, page, rec_no FROM web_event_feed"
+
+EXTRACT_ALL_SQL = """
+WITH firstv AS (SELECT source_file, min(file_mtime) AS fm FROM order_feed GROUP BY source_file),
+fresh AS (SELECT f.source_file FROM order_feed f JOIN firstv v
+          ON f.source_file = v.source_file AND f.file_mtime = v.fm
+          WHERE f.source_file NOT IN (SELECT filename FROM file_ledger))
+SELECT 'customers' AS source, (SELECT count(*) FROM customer_feed) AS rows_staged,
+       CAST(NULL AS BIGINT) AS files_staged
+UNION ALL SELECT 'products', (SELECT count(*) FROM product_feed), NULL
+UNION ALL SELECT 'orders', (SELECT count(*) FROM fresh), (SELECT count(DISTINCT source_file) FROM fresh)
+UNION ALL SELECT 'web_events', (SELECT count(*) FROM web_event_feed), NULL"""
+
+TRANSFORM_ALL_SQL = _ALL + """
+SELECT 'customers' AS entity, coalesce(reason, 'clean') AS outcome, count(*) AS rows FROM c3 GROUP BY 2
+UNION ALL SELECT 'products', coalesce(reason, 'clean'), count(*) FROM p2 GROUP BY 2
+UNION ALL SELECT 'orders', coalesce(reason, 'clean'), count(*) FROM o3 GROUP BY 2
+UNION ALL SELECT 'web_events', coalesce(reason, 'clean'), count(*) FROM e0 GROUP BY 2"""
+
+_CANDIDATES = """,
+cand_c AS (
+  SELECT * FROM wh_customers w
+  WHERE NOT EXISTS (SELECT 1 FROM clean_c b WHERE b.customer_id = w.customer_id)
+    AND NOT EXISTS (SELECT 1 FROM clean_c b WHERE b.email = w.email)
+  UNION ALL SELECT * FROM clean_c),
+cand_p AS (
+  SELECT * FROM wh_products w
+  WHERE NOT EXISTS (SELECT 1 FROM clean_p b WHERE b.product_id = w.product_id)
+  UNION ALL SELECT * FROM clean_p),
+cand_o AS (
+  SELECT order_id, customer_id, product_id, quantity, order_date, amount, status FROM wh_orders
+  WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM clean_o WHERE order_id IS NOT NULL)
+  UNION ALL
+  SELECT order_id, customer_id, product_id, quantity, order_date, amount, status FROM clean_o),
+cand_e AS (
+  SELECT user_id, event, event_ts, page FROM clean_e
+  UNION ALL
+  SELECT user_id, event, event_ts, page FROM wh_web_events WHERE NOT EXISTS (SELECT 1 FROM clean_e))"""
+
+LOAD_ALL_SQL = _ALL + _CANDIDATES + """
+SELECT 'dim_customers' AS table_name, (SELECT count(*) FROM clean_c) AS rows_written,
+       (SELECT count(*) FROM cand_c) AS rows_after
+UNION ALL SELECT 'dim_products', (SELECT count(*) FROM clean_p), (SELECT count(*) FROM cand_p)
+UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM clean_o), (SELECT count(*) FROM cand_o)
+UNION ALL SELECT 'fct_web_events', (SELECT count(*) FROM clean_e), (SELECT count(*) FROM cand_e)"""
+
+_REQUIRED = (("dim_customers", "cand_c", ("name", "email", "country")),
+             ("dim_products", "cand_p", ("product_name", "category", "price")),
+             ("fact_orders", "cand_o", ("customer_id", "product_id", "quantity", "order_date",
+                                        "amount", "status")),
+             ("fct_web_events", "cand_e", ("user_id", "event", "event_ts")))
+
+SCHEMA_CONTRACT_SQL = _ALL + _CANDIDATES + " " + " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, "
+    f"count(*) FILTER (WHERE {col} IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE {col} IS NULL) = 0 AS ok FROM {cte}"
+    for table, cte, cols in _REQUIRED for col in cols)
+
+REVENUE_AFTER_LOAD_SQL = _ALL + _CANDIDATES + """
+SELECT p.category, count(o.order_id) AS order_count,
+       CAST(round(sum(o.amount), 2) AS DECIMAL(38,2)) AS total_revenue,
+       CAST(sign(sum(o.amount)) * ((abs(CAST(sum(o.amount) * 100 AS HUGEINT)) * 2 + count(o.amount))
+            // (count(o.amount) * 2)) / 100 AS DECIMAL(38,2)) AS avg_order_value
+FROM cand_o o JOIN cand_p p ON p.product_id = o.product_id
+GROUP BY p.category"""
+
+GATE_SUITE_SQL = _ALL + "," + _REJECTS + """,
+g AS (
+  SELECT 1 AS position, 'min_rows_customers' AS gate, (SELECT count(*) >= 10 FROM wh_customers) AS passed
+  UNION ALL SELECT 2, 'min_rows_products', (SELECT count(*) >= 5 FROM wh_products)
+  UNION ALL SELECT 3, 'min_rows_orders', (SELECT count(*) >= 10 FROM wh_orders)
+  UNION ALL SELECT 4, 'no_null_primary_keys',
+    (SELECT count(*) = 0 FROM wh_customers WHERE customer_id IS NULL)
+    AND (SELECT count(*) = 0 FROM wh_products WHERE product_id IS NULL)
+    AND (SELECT count(*) = 0 FROM wh_orders WHERE order_id IS NULL)
+  UNION ALL SELECT 5, 'no_orphan_foreign_keys',
+    (SELECT count(*) = 0 FROM wh_orders WHERE customer_id NOT IN (SELECT customer_id FROM wh_customers))
+    AND (SELECT count(*) = 0 FROM wh_orders WHERE product_id NOT IN (SELECT product_id FROM wh_products))
+    AND (SELECT count(*) = 0 FROM wh_web_events WHERE user_id NOT IN (SELECT customer_id FROM wh_customers))
+  UNION ALL SELECT 6, 'amounts_positive', (SELECT count(*) = 0 FROM wh_orders WHERE amount <= 0)
+  UNION ALL SELECT 7, 'quantity_positive', (SELECT count(*) = 0 FROM wh_orders WHERE quantity < 1)
+  UNION ALL SELECT 8, 'no_duplicate_order_ids',
+    (SELECT count(*) = 0 FROM (SELECT order_id FROM wh_orders GROUP BY order_id HAVING count(*) > 1))
+  UNION ALL SELECT 9, 'status_values',
+    (SELECT count(*) = 0 FROM (SELECT DISTINCT status FROM wh_orders
+     WHERE status IS NULL OR status NOT IN ('Pending', 'Shipped', 'Delivered', 'Cancelled')))
+  UNION ALL SELECT 10, 'totals_reconcile',
+    (SELECT coalesce(round(sum(amount), 2) > 0, false) FROM wh_orders)
+  UNION ALL SELECT 11, 'rejects_have_rows', (SELECT count(*) > 0 FROM rejects))
+SELECT CAST(position AS INTEGER) AS position, gate, passed FROM g
+WHERE position <= coalesce((SELECT min(position) FROM g WHERE NOT passed), 11)"""
+
+REPORT_TABLES_SQL = _ALL + "," + _REJECTS + """
+SELECT CAST(1 AS INTEGER) AS position, 'revenue_by_category' AS report,
+       (SELECT count(DISTINCT p.category) FROM wh_orders o JOIN wh_products p USING (product_id)) AS rows
+UNION ALL SELECT 2, 'top_customers',
+       (SELECT least(10, count(DISTINCT c.customer_id)) FROM wh_orders o JOIN wh_customers c USING (customer_id))
+UNION ALL SELECT 3, 'daily_order_trend', (SELECT count(*) FROM (SELECT DISTINCT order_date FROM wh_orders))
+UNION ALL SELECT 4, 'revenue_by_country',
+       (SELECT count(DISTINCT c.country) FROM wh_orders o JOIN wh_customers c USING (customer_id))
+UNION ALL SELECT 5, 'order_status_breakdown', (SELECT count(*) FROM (SELECT DISTINCT status FROM wh_orders))
+UNION ALL SELECT 6, 'rejects_summary',
+       (SELECT count(*) FROM (SELECT DISTINCT table_name, reason FROM rejects))"""
+
+
+
+def _gates_over(c: str, p: str, o: str, e: str) -> str:
+    return f""",
+cg AS (
+  SELECT 1 AS position, 'min_rows_customers' AS gate, (SELECT count(*) >= 10 FROM {c}) AS passed
+  UNION ALL SELECT 2, 'min_rows_products', (SELECT count(*) >= 5 FROM {p})
+  UNION ALL SELECT 3, 'min_rows_orders', (SELECT count(*) >= 10 FROM {o})
+  UNION ALL SELECT 4, 'no_null_primary_keys',
+    (SELECT count(*) = 0 FROM {c} WHERE customer_id IS NULL)
+    AND (SELECT count(*) = 0 FROM {p} WHERE product_id IS NULL)
+    AND (SELECT count(*) = 0 FROM {o} WHERE order_id IS NULL)
+  UNION ALL SELECT 5, 'no_orphan_foreign_keys',
+    (SELECT count(*) = 0 FROM {o} WHERE customer_id NOT IN (SELECT customer_id FROM {c}))
+    AND (SELECT count(*) = 0 FROM {o} WHERE product_id NOT IN (SELECT product_id FROM {p}))
+    AND (SELECT count(*) = 0 FROM {e} WHERE user_id NOT IN (SELECT customer_id FROM {c}))
+  UNION ALL SELECT 6, 'amounts_positive', (SELECT count(*) = 0 FROM {o} WHERE amount <= 0)
+  UNION ALL SELECT 7, 'quantity_positive', (SELECT count(*) = 0 FROM {o} WHERE quantity < 1)
+  UNION ALL SELECT 8, 'no_duplicate_order_ids',
+    (SELECT count(*) = 0 FROM (SELECT order_id FROM {o} GROUP BY order_id HAVING count(*) > 1))
+  UNION ALL SELECT 9, 'status_values',
+    (SELECT count(*) = 0 FROM (SELECT DISTINCT status FROM {o}
+     WHERE status IS NULL OR status NOT IN ('Pending', 'Shipped', 'Delivered', 'Cancelled')))
+  UNION ALL SELECT 10, 'totals_reconcile', (SELECT coalesce(round(sum(amount), 2) > 0, false) FROM {o})
+  UNION ALL SELECT 11, 'rejects_have_rows', (SELECT count(*) > 0 FROM rejects))"""
+
+
+_CONTRACT_NULLS = " + ".join(
+    f"(SELECT count(*) FROM {cte} WHERE {col} IS NULL)"
+    for _, cte, cols in _REQUIRED for col in cols)
+
+ETL_END_TO_END_SQL = _ALL + "," + _REJECTS + _CANDIDATES + _gates_over(
+    "cand_c", "cand_p", "cand_o", "cand_e") + f""",
+counts AS (SELECT (SELECT count(*) FROM clean_c) AS cc, (SELECT count(*) FROM clean_p) AS cp,
+                  (SELECT count(*) FROM clean_o) AS co, (SELECT count(*) FROM clean_e) AS ce),
+verdict AS (
+  SELECT CASE WHEN least(cc, cp, co, ce) = 0 THEN 'failed'
+              WHEN ({_CONTRACT_NULLS}) > 0 THEN 'failed'
+              WHEN EXISTS (SELECT 1 FROM cg WHERE NOT passed) THEN 'failed_quality_gate'
+              ELSE 'success' END AS status, * FROM counts)
+SELECT status,
+       CASE WHEN status = 'failed_quality_gate'
+            THEN (SELECT gate FROM cg WHERE NOT passed ORDER BY position LIMIT 1) END AS failed_gate,
+       cc AS customers_clean, cp AS products_clean, co AS orders_clean, ce AS web_events_clean
+FROM verdict"""
+
 # Statement per job name, for tests and tooling.
 BY_QUERY = {name[:-4].lower(): sql for name, sql in list(globals().items())
             if name.endswith("_SQL") and isinstance(sql, str)}

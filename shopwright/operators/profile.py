@@ -1,9 +1,10 @@
 """Column profiles of raw feeds: missing share, distinct values, padding,
 dollar prefixes and date layouts.
 
-Each feed is unpivoted to (table_name, column_name, value) and
-aggregated per column. Distinct counts are grouped on the value itself,
-so that shuffle spreads by value rather than by column.
+Per feed, one aggregate over the wide table computes every count for
+every column in a single scan; its one result row is then exploded into
+one row per column. Exact distinct counts come from a separate
+(column, value) distinct, which spreads the shuffle by value.
 """
 
 from __future__ import annotations
@@ -14,41 +15,61 @@ from pyspark.sql import functions as F
 from shopwright.functions.dates import date_format_index
 from shopwright.functions.text import NA_TOKENS, is_padded, trim_ws
 
+METRICS = ("missing", "padded", "dollar", "iso_dates", "us_dates", "mon_dates",
+           "dayfirst_dates")
+
+
+def _missing(v, csv_rule: bool):
+    return (v.isNull() | v.isin(*NA_TOKENS)) if csv_rule else v.isNull()
+
+
+def _text(df: DataFrame, columns: list[str]) -> DataFrame:
+    return df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+
 
 def long_form(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
     """(table_name, column_name, value) with every value as text."""
-    texts = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
-    return (texts.unpivot([], columns, "column_name", "value")
+    return (_text(df, columns).unpivot([], columns, "column_name", "value")
             .withColumn("table_name", F.lit(table_name)))
 
 
-def _missing(csv_rule: bool):
-    v = F.col("value")
-    return (v.isNull() | v.isin(*NA_TOKENS)) if csv_rule else v.isNull()
+def _wide_counts(df: DataFrame, columns: list[str], csv_rule: bool, exact: bool,
+                 rsd: float) -> DataFrame:
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for c in columns:
+        v = F.col(c)
+        missing = _missing(v, csv_rule)
+        aggs.append(F.count_if(missing).alias(f"{c}__missing"))
+        if not exact:
+            aggs.append(F.approx_count_distinct(F.when(~missing, v), rsd)
+                        .alias(f"{c}__distinct_est"))
+            continue
+        fmt = date_format_index(v)
+        aggs += [F.count_if(is_padded(v)).alias(f"{c}__padded"),
+                 F.count_if(trim_ws(v).startswith("$")).alias(f"{c}__dollar")]
+        aggs += [F.count_if(fmt == i).alias(f"{c}__{name}")
+                 for i, name in enumerate(METRICS[3:], start=1)]
+    return _text(df, columns).agg(*aggs)
 
 
-def profile(values: DataFrame, csv_rule: bool, exact: bool = True, rsd: float = 0.01) -> DataFrame:
-    """Aggregate a long-form feed into one profile row per column."""
-    missing = _missing(csv_rule)
-    present = F.when(~missing, F.col("value"))
-    fmt = date_format_index(F.col("value"))
-    aggs = [
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(missing).alias("missing"),
-    ]
-    if exact:
-        aggs += [
-            F.count_distinct(present).alias("distinct_values"),
-            F.count_if(is_padded(F.col("value"))).alias("padded"),
-            F.count_if(trim_ws(F.col("value")).startswith("$")).alias("dollar"),
-            F.count_if(fmt == 1).alias("iso_dates"),
-            F.count_if(fmt == 2).alias("us_dates"),
-            F.count_if(fmt == 3).alias("mon_dates"),
-            F.count_if(fmt == 4).alias("dayfirst_dates"),
-        ]
-    else:
-        aggs.append(F.approx_count_distinct(present, rsd).cast("double").alias("distinct_est"))
-    g = values.groupBy("table_name", "column_name").agg(*aggs)
-    if exact:
-        g = g.withColumn("missing_share", (F.col("missing") / F.col("rows")).cast("double"))
-    return g
+def profile_table(df: DataFrame, table_name: str, columns: list[str], csv_rule: bool,
+                  exact: bool = True, rsd: float = 0.01) -> DataFrame:
+    """One profile row per column of ``df``."""
+    wide = _wide_counts(df, columns, csv_rule, exact, rsd)
+    metrics = METRICS if exact else ("missing", "distinct_est")
+    per_column = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 *[F.col(f"{c}__{m}").alias(m) for m in metrics])
+        for c in columns]))
+    rows = (wide.select("rows", per_column.alias("p"))
+            .select(F.lit(table_name).alias("table_name"), "p.column_name", "rows",
+                    *[F.col(f"p.{m}").alias(m) for m in metrics]))
+    if not exact:
+        return rows.withColumn("distinct_est", F.col("distinct_est").cast("double"))
+    values = long_form(df, table_name, columns)
+    distinct = (values.where(~_missing(F.col("value"), csv_rule))
+                .select("column_name", "value").distinct()
+                .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values")))
+    return (rows.join(distinct, "column_name", "left")
+            .withColumn("distinct_values", F.coalesce(F.col("distinct_values"), F.lit(0)))
+            .withColumn("missing_share", (F.col("missing") / F.col("rows")).cast("double")))

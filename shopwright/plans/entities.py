@@ -17,7 +17,7 @@ matters and follows the shop's conventions:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwright import schemas
@@ -57,6 +57,15 @@ UNKNOWN_STATUS = "unknown status"
 MISSING_AMOUNT = "missing amount after recompute"
 UNKNOWN_USER_ID = "unknown user_id"
 
+# Reject reasons of each entity, in rule order.
+REASONS = {
+    "customers": (MALFORMED_EMAIL, UNKNOWN_COUNTRY, DUPLICATE_CUSTOMER_ID, DUPLICATE_EMAIL),
+    "products": (INVALID_PRICE, UNRECOGNISED_CATEGORY, DUPLICATE_PRODUCT_ID),
+    "orders": (DUPLICATE_ORDER_ID, INVALID_QUANTITY, UNKNOWN_CUSTOMER_ID, UNKNOWN_PRODUCT_ID,
+               UNKNOWN_STATUS, MISSING_AMOUNT),
+    "web_events": (UNKNOWN_USER_ID,),
+}
+
 # An address: non-'@', non-blank characters, '@', the same, '.', the same.
 EMAIL_SHAPE = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+$"
 
@@ -171,7 +180,7 @@ def product_prices(clean_products: DataFrame) -> DataFrame:
         .withColumnRenamed("price", "__price")
 
 
-def imputed_amount() -> "F.Column":
+def imputed_amount() -> Column:
     """Exact amount: the parsed one, else clean price times exact quantity."""
     return F.coalesce(F.col("amount").cast("decimal(38,12)"),
                       (F.col("__price") * F.col("quantity")).cast("decimal(38,12)"))

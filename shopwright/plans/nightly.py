@@ -157,12 +157,6 @@ def staged_inputs(spark: SparkSession, state: RunState):
             spark.read.parquet(state.staging("web_events")))
 
 
-def _outcomes(entity: str, tagged: DataFrame) -> DataFrame:
-    return (tagged.groupBy(F.coalesce(F.col(REASON), F.lit("clean")).alias("outcome"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(entity).alias("entity"), "outcome", "rows"))
-
-
 def transform_all(spark: SparkSession, state: RunState, rejected_at: dt.datetime) -> Cleaned:
     """Clean dimensions, then facts against them; rebuild every reject table.
 
@@ -176,9 +170,13 @@ def transform_all(spark: SparkSession, state: RunState, rejected_at: dt.datetime
     def finish(entity, tagged, clean, rejects):
         tagged = tagged.persist()
         clean_rows[entity] = write_counted(clean(tagged), state.clean(entity))
-        write_counted(quarantine(rejects(tagged), rejected_at),
-                      state.rejects(REJECT_TABLES[entity]))
-        outcome_parts.append(_outcomes(entity, tagged).collect())
+        obs = Observation()
+        counted = rejects(tagged).observe(
+            obs, *[F.count_if(F.col(REASON) == label).alias(label)
+                   for label in entities.REASONS[entity]])
+        write_counted(quarantine(counted, rejected_at), state.rejects(REJECT_TABLES[entity]))
+        outcome_parts.append([(entity, "clean", clean_rows[entity])] +
+                             [(entity, label, int(n)) for label, n in obs.get.items() if n])
         tagged.unpersist()
         return spark.read.parquet(state.clean(entity))
 
@@ -196,7 +194,7 @@ def transform_all(spark: SparkSession, state: RunState, rejected_at: dt.datetime
            entities.clean_web_events_of,
            lambda t: t.where(F.col(REASON).isNotNull())
            .select("rec_no", "user_id", "event", "event_ts", "page", REASON))
-    rows = [tuple(r) for part in outcome_parts for r in part]
+    rows = [r for part in outcome_parts for r in part]
     counts = spark.createDataFrame(rows, "entity string, outcome string, rows bigint")
     return Cleaned(counts, clean_rows)
 
@@ -232,7 +230,7 @@ def previous_warehouse(spark: SparkSession, state: RunState, prior: Prior | None
 
 
 def load_all(spark: SparkSession, state: RunState, prior: Prior | None, run: str,
-             publish: bool = True) -> Loaded:
+             publish: bool = True, clean_rows: dict[str, int] | None = None) -> Loaded:
     """Merge this run's clean tables into the previous warehouse.
 
     Dimensions are merged before facts. The merged candidates are written
@@ -258,7 +256,10 @@ def load_all(spark: SparkSession, state: RunState, prior: Prior | None, run: str
     ok = contract.where(~F.col("ok")).isEmpty()
     batch_rows = {"dim_customers": "customers", "dim_products": "products",
                   "fact_orders": "orders", "fct_web_events": "web_events"}
-    rows_written = {t: int(batch[e].count()) for t, e in batch_rows.items()}
+    rows_written = {t: (clean_rows or {}).get(e) for t, e in batch_rows.items()}
+    missing = [t for t, n in rows_written.items() if n is None]
+    for t in missing:
+        rows_written[t] = int(batch[batch_rows[t]].count())
     counts = spark.createDataFrame(
         [(t, rows_written[t], rows_after[t]) for t in warehouse.TABLES],
         "table_name string, rows_written bigint, rows_after bigint")
@@ -311,7 +312,7 @@ def run_nightly(spark: SparkSession, feeds: Feeds, state: RunState, prior: Prior
         empty = [e for e in ENTITIES if clean_rows[e] == 0]
         if empty:
             raise RuntimeError(f"pre-load gate: no clean rows for {', '.join(empty)}")
-        loaded = load_all(spark, state, prior, run, publish=False)
+        loaded = load_all(spark, state, prior, run, publish=False, clean_rows=clean_rows)
         record["load_counts"] = dict(loaded.rows_written)
         if not loaded.contract_ok:
             warehouse.check_contract(loaded.contract)

@@ -11,6 +11,11 @@ from shopwright import schemas
 from shopwright.functions import null_na_tokens
 
 
+def trim_headers(df: DataFrame) -> DataFrame:
+    """Strip outer white space from column names (' order_id' -> 'order_id')."""
+    return df.toDF(*[c.strip() for c in df.columns])
+
+
 def scan_csv_text(df: DataFrame, text_columns: Iterable[str]) -> DataFrame:
     """Apply the CSV missing-value rule to ``text_columns``; others unchanged.
 

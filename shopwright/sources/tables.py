@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwright import schemas
+from shopwright.sources.feeds import trim_headers
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,7 +21,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Columns the schema does not know are dropped; a column the file lacks
     fails the read, so a renamed column never slips through as nulls.
     """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = trim_headers(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
     schema = schemas.TABLES.get(name)
     if schema is None:
         return df

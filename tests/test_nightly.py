@@ -1,6 +1,5 @@
 """Whole runs over the sf0.01 tables in a fresh state folder."""
 
-from pyspark.sql import functions as F
 
 from shopwright.plans import nightly
 from shopwright.plans.state import RunState

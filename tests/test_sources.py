@@ -69,3 +69,9 @@ def test_json_array_reads_fields_by_name(spark, scratch):
                          "user_id string, event string, ts_ms bigint, page string")
     got = sorted(tuple(r) for r in df.select("rec_no", "user_id", "ts_ms").collect())
     assert got == [(0, "C1", 1688400000000), (1, "anon-1", None), (2, "C2", 5)]
+
+
+def test_header_names_are_trimmed(spark):
+    from shopwright.sources.feeds import trim_headers
+    df = spark.createDataFrame([("O1", "5")], "` order_id` string, `amount ` string")
+    assert trim_headers(df).columns == ["order_id", "amount"]
