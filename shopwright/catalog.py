@@ -70,16 +70,16 @@ def clean_product_rows(t: Tables) -> DataFrame:
 
 
 def clean_dimensions(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """This run's clean customers and products, each computed once.
+    """This run's clean customers (computed once) and clean products.
 
-    Both feed several joins of one plan (key checks, imputation, merges);
-    a reliable checkpoint in the session's checkpoint folder computes each
-    once and cuts its lineage, instead of re-running the dedup chain in
-    every branch.
+    Clean customers feed several joins of one plan (order and event key
+    checks, the customer merge); a reliable checkpoint in the session's
+    checkpoint folder computes the dedup chain once and cuts its lineage
+    instead of re-running it in every branch. The product catalogue is
+    bounded in size, so recomputing it is cheaper than writing it.
     """
     checkpoint_dir(t.spark)
-    return (clean_customer_rows(t).checkpoint(eager=True),
-            clean_product_rows(t).checkpoint(eager=True))
+    return clean_customer_rows(t).checkpoint(eager=True), clean_product_rows(t)
 
 
 def tagged_orders(t: Tables) -> DataFrame:
@@ -343,7 +343,7 @@ def run_rejects(t: Tables) -> dict[str, DataFrame]:
     checkpoint_dir(t.spark)
     cust = entities.tag_customers(t.customer_feed).checkpoint(eager=True)
     clean_c = entities.clean_customers_of(cust)
-    prod = entities.tag_products(t.product_feed).checkpoint(eager=True)
+    prod = entities.tag_products(t.product_feed)
     clean_p = entities.clean_products_of(prod)
     orders = entities.tag_orders(staged_orders(t.order_feed, t.file_ledger), clean_c, clean_p)
     events = entities.tag_web_events(t.web_event_feed, clean_c)

@@ -35,26 +35,44 @@ def long_form(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
 
 def _wide_counts(df: DataFrame, columns: list[str], csv_rule: bool, exact: bool,
                  rsd: float) -> DataFrame:
+    """One row of counts for every column; each per-value test is computed
+    once per row in a projection, then only counted."""
+    flags = []
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in columns:
         v = F.col(c)
         missing = _missing(v, csv_rule)
-        aggs.append(F.count_if(missing).alias(f"{c}__missing"))
+        flags.append(missing.alias(f"{c}__is_missing"))
+        aggs.append(F.count_if(F.col(f"{c}__is_missing")).alias(f"{c}__missing"))
         if not exact:
-            aggs.append(F.approx_count_distinct(F.when(~missing, v), rsd)
+            aggs.append(F.approx_count_distinct(F.when(~F.col(f"{c}__is_missing"), v), rsd)
                         .alias(f"{c}__distinct_est"))
             continue
-        fmt = date_format_index(v)
-        aggs += [F.count_if(is_padded(v)).alias(f"{c}__padded"),
-                 F.count_if(trim_ws(v).startswith("$")).alias(f"{c}__dollar")]
-        aggs += [F.count_if(fmt == i).alias(f"{c}__{name}")
+        flags += [is_padded(v).alias(f"{c}__is_padded"),
+                  trim_ws(v).startswith("$").alias(f"{c}__is_dollar"),
+                  date_format_index(v).alias(f"{c}__fmt")]
+        aggs += [F.count_if(F.col(f"{c}__is_padded")).alias(f"{c}__padded"),
+                 F.count_if(F.col(f"{c}__is_dollar")).alias(f"{c}__dollar")]
+        aggs += [F.count_if(F.col(f"{c}__fmt") == i).alias(f"{c}__{name}")
                  for i, name in enumerate(METRICS[3:], start=1)]
-    return _text(df, columns).agg(*aggs)
+    text = _text(df, columns)
+    return text.select(*columns, *flags).agg(*aggs)
 
 
 def profile_table(df: DataFrame, table_name: str, columns: list[str], csv_rule: bool,
                   exact: bool = True, rsd: float = 0.01) -> DataFrame:
-    """One profile row per column of ``df``."""
+    """One profile row per column of ``df``.
+
+    The estimate-only profile groups the long form by column, which keeps
+    one HyperLogLog sketch per group instead of many in a single buffer.
+    """
+    if not exact:
+        values = long_form(df, table_name, columns)
+        missing = _missing(F.col("value"), csv_rule)
+        return (values.groupBy("table_name", "column_name")
+                .agg(F.count(F.lit(1)).alias("rows"), F.count_if(missing).alias("missing"),
+                     F.approx_count_distinct(F.when(~missing, F.col("value")), rsd)
+                     .cast("double").alias("distinct_est")))
     wide = _wide_counts(df, columns, csv_rule, exact, rsd)
     metrics = METRICS if exact else ("missing", "distinct_est")
     per_column = F.explode(F.array(*[
