@@ -11,10 +11,21 @@ NA_TOKENS = (
     "nan", "null",
 )
 
-# White space in the Unicode sense (Java's (?U)\s) plus the four ASCII
-# information separators, which general-purpose string stripping also drops.
-_WS = r"[\s\x{1C}-\x{1F}]"
-_OUTER_WS = rf"(?U)^{_WS}+|{_WS}+$"
+# Characters stripped from both ends of a value: Unicode white space plus
+# the four ASCII information separators, which general-purpose string
+# stripping also drops.
+# In order: tab, line feed, vertical tab, form feed, carriage return; the
+# file, group, record and unit separators; space, next line, no-break
+# space, ogham space mark; en quad through hair space; line separator,
+# paragraph separator, narrow no-break space, medium mathematical space,
+# ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r"
+    "\x1c\x1d\x1e\x1f"
+    " \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def null_na_tokens(c: Column) -> Column:
@@ -27,12 +38,12 @@ def trim_ws(c: Column) -> Column:
 
     Null stays null and an all-blank value becomes the empty string.
     """
-    return F.regexp_replace(c, _OUTER_WS, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def is_padded(c: Column) -> Column:
     """True when the value starts or ends with white space."""
-    return c.rlike(rf"(?U)^{_WS}|{_WS}$")
+    return c != trim_ws(c)
 
 
 def normalize_email(c: Column) -> Column:

@@ -11,17 +11,18 @@ _FOUND = "__key_found"
 
 
 def key_set(dim: DataFrame, key: str, as_name: str | None = None,
-            carry: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct non-null keys of a dimension, renamed to ``as_name``.
+            carry: tuple[str, ...] = (), unique: bool = False) -> DataFrame:
+    """Non-null keys of a dimension, renamed to ``as_name``, each once.
 
-    ``carry`` columns come along (the dimension must then be unique on
-    ``key``, as clean dimensions are), so one join can both check the key
-    and fetch attributes such as a price.
+    With ``unique`` (a clean dimension, unique on ``key`` by construction)
+    no distinct -- and so no shuffle -- is added. ``carry`` columns come
+    along and require a unique dimension, so one join can both check the
+    key and fetch attributes such as a price.
     """
     name = as_name or key
     cols = [F.col(key).alias(name)] + [F.col(c) for c in carry]
     keys = dim.where(F.col(key).isNotNull()).select(*cols)
-    return keys if carry else keys.distinct()
+    return keys if (carry or unique) else keys.distinct()
 
 
 def check_foreign_key(df: DataFrame, fk: str, keys: DataFrame, label: str,

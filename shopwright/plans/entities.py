@@ -171,7 +171,7 @@ def status_check(df: DataFrame) -> DataFrame:
 
 
 def customer_keys(clean_customers: DataFrame) -> DataFrame:
-    return key_set(clean_customers, "customer_id")
+    return key_set(clean_customers, "customer_id", unique=True)
 
 
 def product_prices(clean_products: DataFrame) -> DataFrame:
@@ -240,7 +240,8 @@ def tag_web_events(web_event_feed: DataFrame, clean_customers: DataFrame) -> Dat
         "rec_no", "user_id", "event",
         epoch_ms_to_ts(F.col("ts_ms")).alias("event_ts"), "page")
     return check_foreign_key(e.withColumn(REASON, F.lit(None).cast("string")),
-                             "user_id", key_set(clean_customers, "customer_id", "user_id"),
+                             "user_id", key_set(clean_customers, "customer_id", "user_id",
+                                                unique=True),
                              UNKNOWN_USER_ID)
 
 

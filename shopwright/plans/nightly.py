@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -57,6 +58,21 @@ class Prior:
     ledger: DataFrame
 
 
+def in_parallel(*steps):
+    """Run independent Spark jobs concurrently; results in argument order.
+
+    Each step is a no-argument callable that submits its own jobs. Jobs of
+    one session may run concurrently, which overlaps their scheduling and
+    commit latency; steps that depend on each other are never put in the
+    same call.
+    """
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
@@ -121,19 +137,21 @@ def extract_all(spark: SparkSession, feeds: Feeds, state: RunState, run: str,
                 loaded_at: dt.datetime, reset: bool = False,
                 prior_ledger: DataFrame | None = None) -> DataFrame:
     """Stage all four sources; one row per source with rows and files staged."""
-    counts = {
-        "customers": stage_snapshot(staged_customers(feeds.customers), state.staging("customers")),
-        "products": stage_snapshot(staged_products(feeds.products), state.staging("products")),
-        "web_events": stage_snapshot(staged_web_events(feeds.web_events),
-                                     state.staging("web_events")),
-    }
-    gen = None if reset else state.generation(spark)
-    if gen is None:
-        if reset or prior_ledger is None:
-            gen = state.start_generation(spark)
-        else:
-            gen = adopt_orders(spark, state, feeds.orders, prior_ledger)
-    files, rows = stage_new_order_files(spark, state, gen, feeds.orders, run, loaded_at)
+    def orders():
+        gen = None if reset else state.generation(spark)
+        if gen is None:
+            if reset or prior_ledger is None:
+                gen = state.start_generation(spark)
+            else:
+                gen = adopt_orders(spark, state, feeds.orders, prior_ledger)
+        return stage_new_order_files(spark, state, gen, feeds.orders, run, loaded_at)
+
+    cust, prod, events, (files, rows) = in_parallel(
+        lambda: stage_snapshot(staged_customers(feeds.customers), state.staging("customers")),
+        lambda: stage_snapshot(staged_products(feeds.products), state.staging("products")),
+        lambda: stage_snapshot(staged_web_events(feeds.web_events), state.staging("web_events")),
+        orders)
+    counts = {"customers": cust, "products": prod, "web_events": events}
     data = [("customers", counts["customers"], None), ("products", counts["products"], None),
             ("orders", rows, files), ("web_events", counts["web_events"], None)]
     return spark.createDataFrame(data, "source string, rows_staged bigint, files_staged bigint")
@@ -164,7 +182,7 @@ def transform_all(spark: SparkSession, state: RunState, rejected_at: dt.datetime
     outcome counts are written, so it is computed once.
     """
     customers, products, orders, events = staged_inputs(spark, state)
-    outcome_parts = []
+    outcome_parts = {}
     clean_rows = {}
 
     def finish(entity, tagged, clean, rejects):
@@ -175,26 +193,28 @@ def transform_all(spark: SparkSession, state: RunState, rejected_at: dt.datetime
             obs, *[F.count_if(F.col(REASON) == label).alias(label)
                    for label in entities.REASONS[entity]])
         write_counted(quarantine(counted, rejected_at), state.rejects(REJECT_TABLES[entity]))
-        outcome_parts.append([(entity, "clean", clean_rows[entity])] +
-                             [(entity, label, int(n)) for label, n in obs.get.items() if n])
+        outcome_parts[entity] = ([(entity, "clean", clean_rows[entity])] +
+                                 [(entity, label, int(n)) for label, n in obs.get.items() if n])
         tagged.unpersist()
         return spark.read.parquet(state.clean(entity))
 
     cust_cols = [f.name for f in schemas.DIM_CUSTOMERS.fields] + ["line_no"]
-    clean_c = finish("customers", entities.tag_customers(customers),
-                     entities.clean_customers_of,
-                     lambda t: t.where(F.col(REASON).isNotNull()).select(*cust_cols, REASON))
     prod_cols = [f.name for f in schemas.DIM_PRODUCTS.fields] + ["line_no"]
-    clean_p = finish("products", entities.tag_products(products),
-                     entities.clean_products_of,
-                     lambda t: t.where(F.col(REASON).isNotNull()).select(*prod_cols, REASON))
-    finish("orders", entities.tag_orders(orders, clean_c, clean_p),
-           entities.clean_orders_of, entities.order_rejects_of)
-    finish("web_events", entities.tag_web_events(events, clean_c),
-           entities.clean_web_events_of,
-           lambda t: t.where(F.col(REASON).isNotNull())
-           .select("rec_no", "user_id", "event", "event_ts", "page", REASON))
-    rows = [r for part in outcome_parts for r in part]
+    clean_c, clean_p = in_parallel(
+        lambda: finish("customers", entities.tag_customers(customers),
+                       entities.clean_customers_of,
+                       lambda t: t.where(F.col(REASON).isNotNull()).select(*cust_cols, REASON)),
+        lambda: finish("products", entities.tag_products(products),
+                       entities.clean_products_of,
+                       lambda t: t.where(F.col(REASON).isNotNull()).select(*prod_cols, REASON)))
+    in_parallel(
+        lambda: finish("orders", entities.tag_orders(orders, clean_c, clean_p),
+                       entities.clean_orders_of, entities.order_rejects_of),
+        lambda: finish("web_events", entities.tag_web_events(events, clean_c),
+                       entities.clean_web_events_of,
+                       lambda t: t.where(F.col(REASON).isNotNull())
+                       .select("rec_no", "user_id", "event", "event_ts", "page", REASON)))
+    rows = [r for entity in ENTITIES for r in outcome_parts[entity]]
     counts = spark.createDataFrame(rows, "entity string, outcome string, rows bigint")
     return Cleaned(counts, clean_rows)
 
@@ -248,9 +268,15 @@ def load_all(spark: SparkSession, state: RunState, prior: Prior | None, run: str
     }
     store = state.warehouse
     version = run
-    rows_after = {}
-    for name in warehouse.TABLES:
-        rows_after[name] = write_counted(candidates[name], store.table_path(version, name))
+    def write(name):
+        return write_counted(candidates[name], store.table_path(version, name))
+
+    rows_after = dict(zip(("dim_customers", "dim_products"),
+                          in_parallel(lambda: write("dim_customers"),
+                                      lambda: write("dim_products"))))
+    rows_after.update(zip(("fact_orders", "fct_web_events"),
+                          in_parallel(lambda: write("fact_orders"),
+                                      lambda: write("fct_web_events"))))
     written = {t: spark.read.parquet(store.table_path(version, t)) for t in warehouse.TABLES}
     contract = warehouse.schema_contract(written)
     ok = contract.where(~F.col("ok")).isEmpty()
@@ -385,9 +411,9 @@ def report_tables(spark: SparkSession, state: RunState, orders: DataFrame, custo
     cached = [df.persist() for df in (orders, customers, products)]
     try:
         frames = report_frames(*cached, rejects)
-        rows = []
-        for pos, name in enumerate(REPORTS, 1):
-            rows.append((pos, name, write_counted(frames[name], state.report(name))))
+        counts = in_parallel(*[(lambda n=name: write_counted(frames[n], state.report(n)))
+                               for name in REPORTS])
+        rows = [(pos, name, n) for pos, (name, n) in enumerate(zip(REPORTS, counts), 1)]
     finally:
         for df in cached:
             df.unpersist()
