@@ -42,6 +42,7 @@ from shopwright.sources.feeds import (
 )
 from shopwright.sources.lineage import (
     SEQ,
+    file_versions,
     pending_files as _pending_files,
     scan_with_lineage as _scan_with_lineage,
     staged_orders,
@@ -625,3 +626,28 @@ def revenue_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     the feeds cleaned and merged into the previous warehouse, unpublished."""
     c = candidate_tables(_t(spark, tables_dir))
     return analytics.revenue_by_category(c["fact_orders"], c["dim_products"])
+
+
+# ------------------------------------------------------------ feed health
+
+def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order files that landed more than a day after the date in their name.
+
+    One row per file name whose earliest version landed at least two UTC
+    calendar days after its file date: source_file, file_date,
+    first_mtime, lag_days and the rows of that version.
+    """
+    versions = file_versions(_t(spark, tables_dir).order_feed)
+    file_date = F.try_to_date(F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1),
+                              "yyyy-MM-dd")
+    out = versions.select("source_file", file_date.alias("file_date"), "first_mtime",
+                          F.datediff(F.to_date("first_mtime"), file_date).alias("lag_days"),
+                          F.col("data_rows").alias("rows"))
+    return out.where(F.col("lag_days") > 1).orderBy(F.desc("lag_days"), "source_file")
+
+
+def rejects_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected staged order rows per standardised order date and reason."""
+    rejected = tagged_orders(_t(spark, tables_dir)).where(F.col(REASON).isNotNull())
+    return (rejected.groupBy("order_date", REASON).agg(F.count(F.lit(1)).alias("rows"))
+            .orderBy("order_date", REASON))

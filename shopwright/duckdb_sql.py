@@ -639,6 +639,22 @@ SELECT status,
        cc AS customers_clean, cp AS products_clean, co AS orders_clean, ce AS web_events_clean
 FROM verdict"""
 
+LATE_FILES_SQL = """
+SELECT source_file, file_date, first_mtime, lag_days, rows FROM (
+  SELECT v.source_file, CAST(try_strptime(regexp_extract(v.source_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1),
+                                     '%Y-%m-%d') AS DATE) AS file_date,
+         v.fm AS first_mtime,
+         date_diff('day', CAST(try_strptime(regexp_extract(v.source_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1),
+                                     '%Y-%m-%d') AS DATE), CAST(timezone('UTC', v.fm) AS DATE)) AS lag_days,
+         (SELECT count(*) FROM order_feed f WHERE f.source_file = v.source_file
+                                               AND f.file_mtime = v.fm) AS rows
+  FROM (SELECT source_file, min(file_mtime) AS fm FROM order_feed GROUP BY source_file) v)
+WHERE lag_days > 1"""
+
+REJECTS_BY_DAY_SQL = _with(_CUSTOMERS_CTE, _PRODUCTS_CTE, _STAGED_CTE, _ORDERS_CTE) + """
+SELECT order_date, reason, count(*) AS rows FROM o3 WHERE reason IS NOT NULL
+GROUP BY order_date, reason"""
+
 # Statement per job name, for tests and tooling.
 BY_QUERY = {name[:-4].lower(): sql for name, sql in list(globals().items())
             if name.endswith("_SQL") and isinstance(sql, str)}

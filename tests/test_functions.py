@@ -12,7 +12,7 @@ def one_col(spark, values, expr, ddl="v string"):
     return [r[0] for r in df.select(expr(F.col("v"))).collect()]
 
 
-def test_dates_reference_cases(spark):
+def test_dates_basic_formats(spark):
     got = one_col(spark, ["2023-06-18", "03/28/2023", "03-May-2023", "not-a-date", "", None],
                   fn.parse_date)
     assert got == [dt.date(2023, 6, 18), dt.date(2023, 3, 28), dt.date(2023, 5, 3),
@@ -33,7 +33,7 @@ def test_date_format_index(spark):
     assert got == [1, 2, 3, 4, None, None]
 
 
-def test_prices_reference_cases(spark):
+def test_prices_basic_forms(spark):
     got = one_col(spark, ["30.05", "$98.97", "100", "free", None], fn.parse_price)
     assert got == [Decimal("30.05"), Decimal("98.97"), Decimal("100"), None, None]
 

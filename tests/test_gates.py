@@ -11,6 +11,7 @@ from shopwright.plans import gates
 
 @pytest.fixture()
 def wh(spark):
+    # A made-up one-row warehouse: one customer, product, order and event.
     c = spark.createDataFrame([("C001", "Ann", "ann@example.test", "Canada", None)],
                               schemas.DIM_CUSTOMERS)
     p = spark.createDataFrame([("P001", "Lamp", "Home", Decimal("9.99"))], schemas.DIM_PRODUCTS)

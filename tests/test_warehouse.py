@@ -29,6 +29,7 @@ def test_upsert_replaces_inserts_and_keeps(spark):
 
 
 def test_customer_email_match_evicts_old_row(spark):
+    # Made-up customers and addresses.
     current = cust(spark, [("C1", "Ann", "ann@example.test", "Canada", None),
                            ("C2", "Bob", "bob@example.test", "India", None)])
     batch = cust(spark, [("C3", "Cat", "ann@example.test", "Germany", None),
