@@ -28,9 +28,24 @@ WHITE_SPACE = (
 )
 
 
+def sql_string(value: str) -> str:
+    """``value`` as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def string_array(values) -> Column:
+    """A literal array of strings, built as one expression."""
+    return F.expr("array(" + ", ".join(sql_string(v) for v in values) + ")")
+
+
+def is_na_token(c: Column) -> Column:
+    """True when the value is one of ``NA_TOKENS`` (exact, untrimmed)."""
+    return F.array_contains(string_array(NA_TOKENS), c)
+
+
 def null_na_tokens(c: Column) -> Column:
     """Null when the value is one of ``NA_TOKENS``; otherwise unchanged."""
-    return F.when(c.isin(*NA_TOKENS), F.lit(None).cast("string")).otherwise(c)
+    return F.when(is_na_token(c), F.lit(None).cast("string")).otherwise(c)
 
 
 def trim_ws(c: Column) -> Column:

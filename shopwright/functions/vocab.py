@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopwright.functions.text import trim_ws
+from shopwright.functions.text import sql_string, trim_ws
 
 # Country spellings accepted in the customers feed (trimmed, lower case)
 # and the canonical country each one stands for.
@@ -48,10 +48,8 @@ def lookup(c: Column, vocab: Mapping[str, str]) -> Column:
     The vocabulary is folded into a literal map, so the lookup is a
     constant-time expression inside generated code, not a join.
     """
-    pairs = []
-    for key, label in vocab.items():
-        pairs += [F.lit(key), F.lit(label)]
-    return F.try_element_at(F.create_map(*pairs), F.lower(trim_ws(c)))
+    pairs = ", ".join(f"{sql_string(k)}, {sql_string(v)}" for k, v in vocab.items())
+    return F.try_element_at(F.expr(f"map({pairs})"), F.lower(trim_ws(c)))
 
 
 def normalize_country(c: Column) -> Column:

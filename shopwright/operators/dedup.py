@@ -16,7 +16,7 @@ task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.operators.rules import REASON, flag
+from shopwright.operators.rules import REASON, with_reason
 
 _FIRST = "__first_in_group"
 _KEY = "__dedup_key"
@@ -37,11 +37,11 @@ def keep_first(df: DataFrame, key: str, order: str, label: str,
     competes: Column = F.col(reason).isNull() if among_valid else F.lit(True)
     # A non-null join key plus a null marker: null keys form one group and
     # both sides of the join hash on the same plain columns.
-    keyed = (df.withColumn(_KEY, F.coalesce(F.col(key), F.lit("")))
-               .withColumn(_KEY_NULL, F.col(key).isNull()))
+    keyed = df.withColumns({_KEY: F.coalesce(F.col(key), F.lit("")),
+                            _KEY_NULL: F.col(key).isNull()})
     firsts = (keyed.where(competes)
                    .groupBy(_KEY, _KEY_NULL)
                    .agg(F.min(order).alias(_FIRST)))
     joined = keyed.join(firsts, [_KEY, _KEY_NULL], "left")
     loses = competes & (F.col(order) != F.col(_FIRST))
-    return flag(joined, loses, label, reason).drop(_KEY, _KEY_NULL, _FIRST)
+    return with_reason(joined, loses, label, reason, drop=(_KEY, _KEY_NULL, _FIRST))

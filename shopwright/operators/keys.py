@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.operators.rules import REASON, flag
+from shopwright.operators.rules import REASON, with_reason
 
 _FOUND = "__key_found"
 
@@ -34,6 +34,8 @@ def check_foreign_key(df: DataFrame, fk: str, keys: DataFrame, label: str,
     side when its measured size is under the broadcast threshold and
     otherwise sort-merges, splitting skewed key partitions adaptively.
     """
-    marked = keys.withColumn(_FOUND, F.lit(True))
+    if reason not in df.columns:
+        df = df.withColumn(reason, F.lit(None).cast("string"))
+    marked = keys.select("*", F.lit(True).alias(_FOUND))
     joined = df.join(marked, on=fk, how="left")
-    return flag(joined, F.col(_FOUND).isNull(), label, reason).drop(_FOUND)
+    return with_reason(joined, F.col(_FOUND).isNull(), label, reason, drop=(_FOUND,))

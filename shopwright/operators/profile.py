@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.functions.dates import date_format_index
-from shopwright.functions.text import NA_TOKENS, is_padded, trim_ws
+from shopwright.functions.text import is_na_token, is_padded, trim_ws
 
 METRICS = ("missing", "padded", "dollar", "iso_dates", "us_dates", "mon_dates",
            "dayfirst_dates")
 
 
 def _missing(v, csv_rule: bool):
-    return (v.isNull() | v.isin(*NA_TOKENS)) if csv_rule else v.isNull()
+    return (v.isNull() | is_na_token(v)) if csv_rule else v.isNull()
 
 
 def _text(df: DataFrame, columns: list[str]) -> DataFrame:

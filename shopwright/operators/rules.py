@@ -23,6 +23,21 @@ def flag(df: DataFrame, failed: Column, label: str, reason: str = REASON) -> Dat
         reason, F.coalesce(F.col(reason), F.when(failed, F.lit(label))))
 
 
+def first_reason(*rules: tuple[Column, str], reason: str = REASON) -> Column:
+    """The reason column after applying ``(failed, label)`` rules in order.
+
+    Equivalent to a chain of ``flag`` calls, as one expression.
+    """
+    return F.coalesce(F.col(reason), *[F.when(failed, F.lit(label)) for failed, label in rules])
+
+
+def with_reason(df: DataFrame, failed: Column, label: str, reason: str = REASON,
+                drop: tuple[str, ...] = ()) -> DataFrame:
+    """``flag`` and drop helper columns in one projection."""
+    cols = [F.col(c) for c in df.columns if c != reason and c not in drop]
+    return df.select(*cols, first_reason((failed, label), reason=reason).alias(reason))
+
+
 def kept(df: DataFrame, reason: str = REASON) -> DataFrame:
     """Rows that passed every rule, without the reason column."""
     return df.where(F.col(reason).isNull()).drop(reason)

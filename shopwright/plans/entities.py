@@ -37,7 +37,7 @@ from shopwright.functions import (
 )
 from shopwright.operators.dedup import keep_first
 from shopwright.operators.keys import check_foreign_key, key_set
-from shopwright.operators.rules import REASON, flag, kept
+from shopwright.operators.rules import REASON, first_reason, flag, kept
 from shopwright.sources.feeds import staged_customers, staged_products
 from shopwright.sources.lineage import SEQ
 
@@ -79,18 +79,23 @@ def trim_columns(df: DataFrame, columns) -> DataFrame:
 
 def standardize_customers(customer_feed: DataFrame) -> DataFrame:
     """Staged customers with trimmed text, lower-case email, canonical
-    country and a parsed signup date."""
-    c = trim_columns(staged_customers(customer_feed), schemas.CUSTOMER_COLUMNS)
-    return c.withColumns({
-        "email": normalize_email(F.col("email")),
-        "country": normalize_country(F.col("country")),
-        "signup_date": parse_date(F.col("signup_date")),
-    })
+    country and a parsed signup date (one projection)."""
+    c = staged_customers(customer_feed)
+    return c.select(
+        trim_ws(F.col("customer_id")).alias("customer_id"),
+        trim_ws(F.col("name")).alias("name"),
+        normalize_email(F.col("email")).alias("email"),
+        normalize_country(F.col("country")).alias("country"),
+        parse_date(F.col("signup_date")).alias("signup_date"),
+        "line_no")
+
+
+def email_failed() -> Column:
+    return ~F.coalesce(F.col("email").rlike(EMAIL_SHAPE), F.lit(False))
 
 
 def email_check(df: DataFrame) -> DataFrame:
-    ok = F.coalesce(F.col("email").rlike(EMAIL_SHAPE), F.lit(False))
-    return flag(df, ~ok, MALFORMED_EMAIL)
+    return flag(df, email_failed(), MALFORMED_EMAIL)
 
 
 def country_check(df: DataFrame) -> DataFrame:
@@ -106,26 +111,32 @@ def dedup_customer_emails(df: DataFrame) -> DataFrame:
 
 
 def tag_customers(customer_feed: DataFrame, until: str = DUPLICATE_EMAIL) -> DataFrame:
-    """Customers with their first failed rule; ``until`` stops the chain early."""
-    steps = [(MALFORMED_EMAIL, email_check), (UNKNOWN_COUNTRY, country_check),
-             (DUPLICATE_CUSTOMER_ID, dedup_customer_ids),
-             (DUPLICATE_EMAIL, dedup_customer_emails)]
-    df = standardize_customers(customer_feed).withColumn(REASON, F.lit(None).cast("string"))
-    for label, step in steps:
-        df = step(df)
-        if label == until:
-            break
-    return df
+    """Customers with their first failed rule; ``until`` stops the chain early.
+
+    The two row rules are one projection; each dedup step is a join.
+    """
+    c = standardize_customers(customer_feed)
+    df = c.select("*", F.coalesce(F.when(email_failed(), F.lit(MALFORMED_EMAIL)),
+                                  F.when(F.col("country").isNull(), F.lit(UNKNOWN_COUNTRY)))
+                  .alias(REASON))
+    if until in (MALFORMED_EMAIL, UNKNOWN_COUNTRY):
+        return df
+    df = dedup_customer_ids(df)
+    if until == DUPLICATE_CUSTOMER_ID:
+        return df
+    return dedup_customer_emails(df)
 
 
 # ----------------------------------------------------------------- products
 
 def standardize_products(product_feed: DataFrame) -> DataFrame:
-    p = trim_columns(staged_products(product_feed), schemas.PRODUCT_COLUMNS)
-    return p.withColumns({
-        "category": normalize_category(F.col("category")),
-        "price": parse_price(F.col("price")),
-    })
+    p = staged_products(product_feed)
+    return p.select(
+        trim_ws(F.col("product_id")).alias("product_id"),
+        trim_ws(F.col("product_name")).alias("product_name"),
+        normalize_category(F.col("category")).alias("category"),
+        parse_price(trim_ws(F.col("price"))).alias("price"),
+        "line_no")
 
 
 def price_check(df: DataFrame) -> DataFrame:
@@ -137,15 +148,14 @@ def category_check(df: DataFrame) -> DataFrame:
 
 
 def tag_products(product_feed: DataFrame, until: str = DUPLICATE_PRODUCT_ID) -> DataFrame:
-    steps = [(INVALID_PRICE, price_check), (UNRECOGNISED_CATEGORY, category_check),
-             (DUPLICATE_PRODUCT_ID,
-              lambda d: keep_first(d, "product_id", "line_no", DUPLICATE_PRODUCT_ID))]
-    df = standardize_products(product_feed).withColumn(REASON, F.lit(None).cast("string"))
-    for label, step in steps:
-        df = step(df)
-        if label == until:
-            break
-    return df
+    """Products with their first failed rule (row rules in one projection)."""
+    p = standardize_products(product_feed)
+    df = p.select("*", F.coalesce(
+        F.when(F.coalesce(F.col("price") <= 0, F.lit(True)), F.lit(INVALID_PRICE)),
+        F.when(F.col("category").isNull(), F.lit(UNRECOGNISED_CATEGORY))).alias(REASON))
+    if until != DUPLICATE_PRODUCT_ID:
+        return df
+    return keep_first(df, "product_id", "line_no", DUPLICATE_PRODUCT_ID)
 
 
 # ------------------------------------------------------------------- orders
@@ -153,13 +163,16 @@ def tag_products(product_feed: DataFrame, until: str = DUPLICATE_PRODUCT_ID) ->
 def standardize_orders(staged: DataFrame) -> DataFrame:
     """Staged orders with trimmed text, canonical status, parsed date and
     exact (untruncated) quantity and amount."""
-    o = trim_columns(staged, schemas.ORDER_COLUMNS)
-    return o.withColumns({
+    parsed = {
         "status": normalize_status(F.col("status")),
         "order_date": parse_date(F.col("order_date")),
         "quantity": parse_quantity(F.col("quantity")),
         "amount": parse_amount(F.col("amount")),
-    })
+    }
+    cols = [parsed[c].alias(c) if c in parsed
+            else (trim_ws(F.col(c)).alias(c) if c in schemas.ORDER_COLUMNS else F.col(c))
+            for c in staged.columns]
+    return staged.select(*cols)
 
 
 def quantity_check(df: DataFrame) -> DataFrame:
@@ -202,13 +215,15 @@ def tag_orders(staged: DataFrame, clean_customers: DataFrame,
                            UNKNOWN_CUSTOMER_ID)
     df = check_foreign_key(df, "product_id", product_prices(clean_products),
                            UNKNOWN_PRODUCT_ID)
-    df = status_check(df)
-    df = df.withColumn("amount_exact", imputed_amount())
-    df = flag(df, F.col("amount_exact").isNull(), MISSING_AMOUNT)
-    return df.withColumns({
-        "quantity_units": F.when(F.col(REASON).isNull(), truncate_units(F.col("quantity"))),
-        "amount_cents": F.when(F.col(REASON).isNull(), round_cents(F.col("amount_exact"))),
-    }).drop("__price")
+    reason = first_reason((F.col("status").isNull(), UNKNOWN_STATUS),
+                          (imputed_amount().isNull(), MISSING_AMOUNT))
+    clean = reason.isNull()
+    keep = [c for c in df.columns if c not in (REASON, "__price")]
+    return df.select(
+        *keep, reason.alias(REASON),
+        imputed_amount().alias("amount_exact"),
+        F.when(clean, truncate_units(F.col("quantity"))).alias("quantity_units"),
+        F.when(clean, round_cents(imputed_amount())).alias("amount_cents"))
 
 
 def clean_orders_of(tagged: DataFrame) -> DataFrame:
