@@ -36,3 +36,15 @@ def test_clean_orders_independent_of_partition_count(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert base == other
+
+
+def test_join_keys_filter_reaches_the_scan(spark, sf001):
+    plan = plan_text(catalog.star_join(spark, sf001))
+    assert "PushedFilters: [IsNotNull(customer_id), IsNotNull(product_id)]" in plan
+
+
+def test_reports_aggregate_before_joining(spark, sf001):
+    plan = plan_text(catalog.revenue_by_country(spark, sf001))
+    join_at = plan.find("Join")
+    per_customer = plan.find("partial_count(order_id")
+    assert join_at != -1 and per_customer > join_at, "orders are aggregated below the join"
