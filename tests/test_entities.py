@@ -138,3 +138,20 @@ def test_every_input_row_has_one_outcome(spark, sf001):
     clean = E.clean_customers_of(tagged)
     assert clean.select("customer_id").distinct().count() == clean.count()
     assert clean.select("email").distinct().count() == clean.count()
+
+
+def test_file_from_an_earlier_run_wins_over_an_earlier_name(spark):
+    import datetime as dt
+    late_name = R.orders(spark, [("O1", "C1", "P1", "1", "2024-01-05", "5", "shipped")],
+                         source_file="orders_2024-01-05_000-00.csv")
+    early_name = R.orders(spark, [("O1", "C1", "P1", "2", "2024-01-01", "9", "shipped")],
+                          source_file="orders_2024-01-01_000-00.csv")
+    ledger = R.ledger(spark, [("orders_2024-01-05_000-00.csv", dt.datetime(2024, 1, 6, 6))])
+    staged = staged_orders(late_name.unionByName(early_name), ledger)
+    c = R.customers(spark, [("C1", "Ann", "ann@example.test", "us", None)])
+    p = R.products(spark, [("P1", "Lamp", "home", "10")])
+    t = E.tag_orders(staged, E.clean_customers_of(E.tag_customers(c)),
+                     E.clean_products_of(E.tag_products(p)))
+    got = {r["source_file"]: r["reason"] for r in t.collect()}
+    assert got == {"orders_2024-01-05_000-00.csv": None,
+                   "orders_2024-01-01_000-00.csv": "duplicate order_id"}

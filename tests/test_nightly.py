@@ -1,5 +1,6 @@
-"""Whole runs over the sf0.01 tables in a fresh state folder."""
+"""Whole runs in a fresh state folder, over the sf0.01 tables or made-up feeds."""
 
+from pyspark.sql import functions as F
 
 from shopwright.plans import nightly
 from shopwright.plans.state import RunState
@@ -110,3 +111,25 @@ def test_failed_gate_keeps_previous_warehouse(spark, scratch):
     audit = spark.read.parquet(state.audit).orderBy("started_at").collect()
     assert [r["status"] for r in audit][-1] == "failed_quality_gate"
     assert "amounts_positive" not in audit[-1]["gates_passed"]
+
+
+def test_customer_arriving_later_rescues_earlier_order(spark, scratch):
+    from tests import rows as R
+    state = RunState(scratch)
+    order = [("orders_2024-07-01_000-00.csv",
+              [("O001", "C001", "P001", "1", "2024-07-01", "9.99", "shipped"),
+               ("O002", "C003", "P001", "1", "2024-07-01", "9.99", "shipped")])]
+    first = nightly.run_nightly(spark, tiny_feeds(spark, order), state, None,
+                                rejects_gate=False, minimums=MIN)
+    assert first.status == "success", first.record["error"]
+    assert first.clean_rows["orders"] == 1
+    feeds = tiny_feeds(spark, order)
+    # A made-up customer who joins the feed one night later.
+    newcomer = R.customers(spark, [("C003", "Cy Example", "cy@example.test", "uk", None)])
+    feeds.customers = feeds.customers.unionByName(
+        newcomer.withColumn("line_no", F.lit(10).cast("bigint")))
+    second = nightly.run_nightly(spark, feeds, state, None, rejects_gate=False, minimums=MIN)
+    assert second.status == "success", second.record["error"]
+    assert second.clean_rows["orders"] == 2
+    ids = {r["order_id"] for r in state.warehouse.read(spark, "fact_orders").collect()}
+    assert ids == {"O001", "O002"}
