@@ -169,10 +169,10 @@ def staged_inputs(spark: SparkSession, state: RunState):
     gen = state.generation(spark)
     orders = state.read_order_staging(spark, gen)
     ledger = state.read_ledger(spark, gen)
-    return (spark.read.parquet(state.staging("customers")),
-            spark.read.parquet(state.staging("products")),
+    return (spark.read.schema(schemas.STAGING["customers"]).parquet(state.staging("customers")),
+            spark.read.schema(schemas.STAGING["products"]).parquet(state.staging("products")),
             staged_orders(orders, ledger),
-            spark.read.parquet(state.staging("web_events")))
+            spark.read.schema(schemas.STAGING["web_events"]).parquet(state.staging("web_events")))
 
 
 def transform_all(spark: SparkSession, state: RunState, rejected_at: dt.datetime) -> Cleaned:
@@ -196,7 +196,7 @@ def transform_all(spark: SparkSession, state: RunState, rejected_at: dt.datetime
         outcome_parts[entity] = ([(entity, "clean", clean_rows[entity])] +
                                  [(entity, label, int(n)) for label, n in obs.get.items() if n])
         tagged.unpersist()
-        return spark.read.parquet(state.clean(entity))
+        return read_clean(spark, state, entity)
 
     cust_cols = [f.name for f in schemas.DIM_CUSTOMERS.fields] + ["line_no"]
     prod_cols = [f.name for f in schemas.DIM_PRODUCTS.fields] + ["line_no"]
@@ -219,6 +219,10 @@ def transform_all(spark: SparkSession, state: RunState, rejected_at: dt.datetime
     return Cleaned(counts, clean_rows)
 
 
+def read_clean(spark: SparkSession, state: RunState, entity: str) -> DataFrame:
+    return spark.read.schema(schemas.CLEAN[entity]).parquet(state.clean(entity))
+
+
 def read_rejects(spark: SparkSession, state: RunState) -> dict[str, DataFrame]:
     return {t: spark.read.parquet(state.rejects(t)) for t in REJECT_TABLES.values()}
 
@@ -258,7 +262,7 @@ def load_all(spark: SparkSession, state: RunState, prior: Prior | None, run: str
     the version is published (all four tables at once) only if it holds.
     """
     before = previous_warehouse(spark, state, prior)
-    batch = {e: spark.read.parquet(state.clean(e)) for e in ENTITIES}
+    batch = {e: read_clean(spark, state, e) for e in ENTITIES}
     candidates = {
         "dim_customers": warehouse.load_customers(before["dim_customers"], batch["customers"]),
         "dim_products": warehouse.load_products(before["dim_products"], batch["products"]),
@@ -277,7 +281,8 @@ def load_all(spark: SparkSession, state: RunState, prior: Prior | None, run: str
     rows_after.update(zip(("fact_orders", "fct_web_events"),
                           in_parallel(lambda: write("fact_orders"),
                                       lambda: write("fct_web_events"))))
-    written = {t: spark.read.parquet(store.table_path(version, t)) for t in warehouse.TABLES}
+    written = {t: spark.read.schema(schemas.WAREHOUSE[t]).parquet(store.table_path(version, t))
+               for t in warehouse.TABLES}
     contract = warehouse.schema_contract(written)
     ok = contract.where(~F.col("ok")).isEmpty()
     batch_rows = {"dim_customers": "customers", "dim_products": "products",
@@ -296,7 +301,8 @@ def load_all(spark: SparkSession, state: RunState, prior: Prior | None, run: str
 
 def candidate_warehouse(spark: SparkSession, state: RunState, version: str) -> gates.Warehouse:
     store = state.warehouse
-    t = {name: spark.read.parquet(store.table_path(version, name)) for name in warehouse.TABLES}
+    t = {name: spark.read.schema(schemas.WAREHOUSE[name]).parquet(store.table_path(version, name))
+         for name in warehouse.TABLES}
     return gates.Warehouse(t["dim_customers"], t["dim_products"], t["fact_orders"],
                            t["fct_web_events"])
 

@@ -37,6 +37,7 @@ LEDGER_SCHEMA = "filename string, loaded_at timestamp, run string"
 @dataclass
 class RunState:
     root: str
+    _generation: str | None = None
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -64,15 +65,20 @@ class RunState:
 
     # order generations
     def generation(self, spark: SparkSession) -> str | None:
+        """The live order generation (remembered once read or started)."""
+        if self._generation is not None:
+            return self._generation
         if not path_exists(spark, self.path("order_generation")):
             return None
-        row = spark.read.parquet(self.path("order_generation")).first()
-        return row["generation"] if row else None
+        row = spark.read.schema("generation string").parquet(self.path("order_generation")).first()
+        self._generation = row["generation"] if row else None
+        return self._generation
 
     def start_generation(self, spark: SparkSession) -> str:
         gen = f"g{uuid.uuid4().hex[:12]}"
         (spark.createDataFrame([(gen,)], "generation string").coalesce(1)
          .write.mode("overwrite").parquet(self.path("order_generation")))
+        self._generation = gen
         return gen
 
     def order_staging(self, gen: str) -> str:
@@ -84,13 +90,13 @@ class RunState:
     def read_ledger(self, spark: SparkSession, gen: str) -> DataFrame:
         if not path_exists(spark, self.ledger(gen)):
             return spark.createDataFrame([], LEDGER_SCHEMA)
-        return spark.read.parquet(self.ledger(gen)).select("filename", "loaded_at", "run")
+        return spark.read.schema(schemas.LEDGER).parquet(self.ledger(gen))
 
     def read_order_staging(self, spark: SparkSession, gen: str) -> DataFrame:
         cols = [f.name for f in schemas.ORDER_FEED.fields]
         if not path_exists(spark, self.order_staging(gen)):
             return spark.createDataFrame([], schemas.ORDER_FEED)
-        return spark.read.parquet(self.order_staging(gen)).select(*cols)
+        return spark.read.schema(schemas.ORDER_STAGING).parquet(self.order_staging(gen)).select(*cols)
 
 
 def write_run_partition(df: DataFrame, path: str, run: str) -> None:

@@ -110,7 +110,7 @@ class WarehouseStore:
     def current_version(self, spark: SparkSession) -> str | None:
         if not path_exists(spark, self._pointer()):
             return None
-        row = spark.read.parquet(self._pointer()).first()
+        row = spark.read.schema("version string").parquet(self._pointer()).first()
         return row["version"] if row else None
 
     def table_path(self, version: str, table: str) -> str:
@@ -120,7 +120,7 @@ class WarehouseStore:
         version = self.current_version(spark)
         if version is None:
             return None
-        return spark.read.parquet(self.table_path(version, table))
+        return spark.read.schema(schemas.WAREHOUSE[table]).parquet(self.table_path(version, table))
 
     def publish(self, spark: SparkSession, version: str, tables: dict[str, DataFrame]) -> None:
         """Write the tables of ``version`` and make it the live version."""

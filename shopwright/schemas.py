@@ -90,3 +90,26 @@ TABLES = {
     "wh_orders": FACT_ORDERS,
     "wh_web_events": FCT_WEB_EVENTS,
 }
+
+
+# Tables the nightly run writes and reads back; reading them with their
+# schema skips a schema-inference pass over the files just written.
+CLEAN = {
+    "customers": DIM_CUSTOMERS,
+    "products": DIM_PRODUCTS,
+    "orders": _struct(
+        "order_id string, customer_id string, product_id string, quantity bigint, "
+        "order_date date, amount decimal(18,2), status string, source_file string"),
+    "web_events": _struct(
+        "rec_no bigint, user_id string, event string, event_ts timestamp, page string"),
+}
+STAGING = {
+    "customers": CUSTOMER_FEED,
+    "products": PRODUCT_FEED,
+    "web_events": WEB_EVENT_FEED,
+}
+ORDER_STAGING = _struct(
+    "order_id string, customer_id string, product_id string, quantity string, "
+    "order_date string, amount string, status string, source_file string, "
+    "file_mtime timestamp, line_no bigint, run string")
+LEDGER = _struct("filename string, loaded_at timestamp, run string")
