@@ -25,6 +25,7 @@ from shopwright.functions import (
     trim_ws,
     truncate_units,
     epoch_ms_to_ts,
+    utc_day,
 )
 from shopwright.operators.dedup import keep_first
 from shopwright.operators.keys import check_foreign_key, key_set
@@ -641,7 +642,7 @@ def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     file_date = F.try_to_date(F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1),
                               "yyyy-MM-dd")
     out = versions.select("source_file", file_date.alias("file_date"), "first_mtime",
-                          F.datediff(F.to_date("first_mtime"), file_date).alias("lag_days"),
+                          F.datediff(utc_day(F.col("first_mtime")), file_date).alias("lag_days"),
                           F.col("data_rows").alias("rows"))
     return out.where(F.col("lag_days") > 1).orderBy(F.desc("lag_days"), "source_file")
 

@@ -28,12 +28,12 @@ from shopwright.functions.numbers import (
     round_cents,
     truncate_units,
 )
-from shopwright.functions.times import epoch_ms_to_ts
+from shopwright.functions.times import epoch_ms_to_ts, utc_day
 
 __all__ = [
     "NA_TOKENS", "normalize_email", "null_na_tokens", "trim_ws",
     "CATEGORIES", "COUNTRIES", "STATUSES", "lookup", "normalize_category",
     "normalize_country", "normalize_status", "DATE_FORMATS", "date_format_index",
     "parse_date", "finite_number", "parse_amount", "parse_price", "parse_quantity",
-    "round_cents", "truncate_units", "epoch_ms_to_ts",
+    "round_cents", "truncate_units", "epoch_ms_to_ts", "utc_day",
 ]

@@ -227,11 +227,6 @@ def read_rejects(spark: SparkSession, state: RunState) -> dict[str, DataFrame]:
     return {t: spark.read.parquet(state.rejects(t)) for t in REJECT_TABLES.values()}
 
 
-def clean_counts_frame(spark: SparkSession, cleaned: Cleaned) -> DataFrame:
-    return spark.createDataFrame([(e, cleaned.clean_rows[e]) for e in ENTITIES],
-                                 "entity string, rows bigint")
-
-
 # --------------------------------------------------------------------- load
 
 @dataclass

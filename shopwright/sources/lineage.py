@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopwright.functions.times import utc_day
 from shopwright.operators.numbering import number_rows
 from shopwright.schemas import ORDER_FEED
 from shopwright.sources.feeds import order_text
@@ -49,7 +50,7 @@ def staged_orders(order_feed: DataFrame, ledger: DataFrame) -> DataFrame:
     ``min(_seq)`` without numbering the rows.
     """
     loaded = (ledger.select(F.col("filename").alias("source_file"),
-                            F.to_date(F.col("loaded_at")).alias("__load_day"))
+                            utc_day(F.col("loaded_at")).alias("__load_day"))
               .groupBy("source_file").agg(F.min("__load_day").alias("__load_day")))
     cols = [f.name for f in ORDER_FEED.fields] + ["__load_day"]
     rows = (earliest_versions(order_text(order_feed))

@@ -104,3 +104,16 @@ def test_email_shape(spark, text, ok):
     from shopwright.plans.entities import EMAIL_SHAPE
     df = spark.createDataFrame([(text,)], "v string")
     assert df.select(F.col("v").rlike(EMAIL_SHAPE)).first()[0] is ok
+
+
+def test_utc_day_ignores_session_time_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 23, 30, tzinfo=dt.timezone.utc),)],
+                               "t timestamp")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert df.select(fn.utc_day(F.col("t"))).first()[0] == dt.date(2024, 1, 1)
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert df.select(fn.utc_day(F.col("t"))).first()[0] == dt.date(2024, 1, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
