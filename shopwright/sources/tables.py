@@ -10,6 +10,7 @@ and the warehouse left by the previous run (``wh_customers``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopwright import schemas
 from shopwright.sources.feeds import trim_headers
@@ -18,14 +19,20 @@ from shopwright.sources.feeds import trim_headers
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder, columns bound by name to the known schema.
 
-    Columns the schema does not know are dropped; a column the file lacks
-    fails the read, so a renamed column never slips through as nulls.
+    Column names are matched after stripping outer spaces. Columns the
+    schema does not know are dropped; a column the file lacks fails the
+    read, so a renamed column never slips through as nulls.
     """
-    df = trim_headers(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     schema = schemas.TABLES.get(name)
     if schema is None:
-        return df
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        return trim_headers(df)
+    by_name = {c.strip(): c for c in df.columns}
+    missing = [f.name for f in schema.fields if f.name not in by_name]
+    if missing:
+        raise ValueError(f"table {name} lacks column(s) {missing}")
+    return df.select(*[F.col(f"`{by_name[f.name]}`").cast(f.dataType).alias(f.name)
+                       for f in schema.fields])
 
 
 class Tables:

@@ -75,3 +75,16 @@ def test_header_names_are_trimmed(spark):
     from shopwright.sources.feeds import trim_headers
     df = spark.createDataFrame([("O1", "5")], "` order_id` string, `amount ` string")
     assert trim_headers(df).columns == ["order_id", "amount"]
+
+
+def test_table_reader_binds_by_name_and_refuses_missing_columns(spark, scratch):
+    from shopwright.sources.tables import read_table
+    df = spark.createDataFrame([("/", "u", 1, "view", 0)],
+                               "` page ` string, user_id string, ts_ms bigint, event string, rec_no bigint")
+    df.write.parquet(f"{scratch}/web_event_feed.parquet")
+    got = read_table(spark, scratch, "web_event_feed")
+    assert got.columns == ["user_id", "event", "ts_ms", "page", "rec_no"]
+    assert got.first()["page"] == "/"
+    df.drop("rec_no").write.parquet(f"{scratch}/other/web_event_feed.parquet")
+    with pytest.raises(ValueError, match="rec_no"):
+        read_table(spark, f"{scratch}/other", "web_event_feed")
