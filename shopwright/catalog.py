@@ -29,12 +29,13 @@ from shopwright.functions import (
 )
 from shopwright.operators.dedup import keep_first
 from shopwright.operators.keys import check_foreign_key, key_set
+from shopwright.operators.materialize import materialize
 from shopwright.operators.profile import profile_table
 from shopwright.operators.rules import REASON, flag
 from shopwright.operators.upsert import upsert as _upsert
 from shopwright.plans import analytics, entities, gates, nightly, warehouse
 from shopwright.plans.state import RunState
-from shopwright.session import checkpoint_dir, run_folder
+from shopwright.session import run_folder
 from shopwright.sources.feeds import (
     order_text,
     staged_customers,
@@ -75,13 +76,12 @@ def clean_dimensions(t: Tables) -> tuple[DataFrame, DataFrame]:
     """This run's clean customers (computed once) and clean products.
 
     Clean customers feed several joins of one plan (order and event key
-    checks, the customer merge); a reliable checkpoint in the session's
-    checkpoint folder computes the dedup chain once and cuts its lineage
+    checks, the customer merge); writing them once to the checkpoint
+    folder computes the dedup chain a single time and cuts its lineage
     instead of re-running it in every branch. The product catalogue is
     bounded in size, so recomputing it is cheaper than writing it.
     """
-    checkpoint_dir(t.spark)
-    return clean_customer_rows(t).checkpoint(eager=True), clean_product_rows(t)
+    return materialize(clean_customer_rows(t), "clean-customers"), clean_product_rows(t)
 
 
 def tagged_orders(t: Tables) -> DataFrame:
@@ -342,8 +342,7 @@ def order_status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_rejects(t: Tables) -> dict[str, DataFrame]:
     """This run's four reject sets, keyed by reject table name."""
-    checkpoint_dir(t.spark)
-    cust = entities.tag_customers(t.customer_feed).checkpoint(eager=True)
+    cust = materialize(entities.tag_customers(t.customer_feed), "tagged-customers")
     clean_c = entities.clean_customers_of(cust)
     prod = entities.tag_products(t.product_feed)
     clean_p = entities.clean_products_of(prod)
