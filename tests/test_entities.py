@@ -155,3 +155,16 @@ def test_file_from_an_earlier_run_wins_over_an_earlier_name(spark):
     got = {r["source_file"]: r["reason"] for r in t.collect()}
     assert got == {"orders_2024-01-05_000-00.csv": None,
                    "orders_2024-01-01_000-00.csv": "duplicate order_id"}
+
+
+def test_keep_first_hot_key_path_gives_same_answer(spark):
+    from shopwright.operators.dedup import keep_first
+    rows = [("HOT" if i % 3 == 0 else f"K{i % 7}", i, None if i % 5 else "bad")
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, pos bigint, reason string")
+    plain = {r["pos"]: r["reason"] for r in keep_first(df, "k", "pos", "dup").collect()}
+    salted = {r["pos"]: r["reason"] for r in keep_first(df, "k", "pos", "dup",
+                                                        hot_key_rows=20).collect()}
+    assert salted == plain
+    firsts = {pos for pos, reason in plain.items() if reason is None}
+    assert len(firsts) == 8
