@@ -63,3 +63,4 @@ def test_dedup_join_shuffles_on_salt(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     join_line = next(line for line in plan.splitlines() if "SortMergeJoin" in line)
     assert "__dedup_salt" in join_line.split("LeftOuter")[0]
+
