@@ -29,6 +29,9 @@ HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1000
 # Partitions a hot key's rows are spread over.
 SALT_BUCKETS = 64
+# Inputs estimated below this size cannot hold a key too big for one task,
+# so they skip the hot-key machinery.
+SALT_MIN_BYTES = 1 << 30
 
 _FIRST = "__first_in_group"
 _HOT = "__hot_group"
@@ -40,13 +43,16 @@ _SALT = "__dedup_salt"
 
 def keep_first(df: DataFrame, key: str, order: str, label: str,
                reason: str = REASON, among_valid: bool = True,
-               hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+               hot_key_rows: int = HOT_KEY_ROWS,
+               salt_min_bytes: int = SALT_MIN_BYTES) -> DataFrame:
     """Flag every competing row but the first per ``key`` with ``label``.
 
     With ``among_valid`` only rows whose ``reason`` is still null compete,
     so an invalid first copy does not block a valid later one. Otherwise
     every row competes and an earlier invalid copy still wins the key.
-    Null keys form one group. ``order`` must be unique per row.
+    Null keys form one group. ``order`` must be unique per row. Hot keys
+    are salted only when the optimizer's size estimate of the input reaches
+    ``salt_min_bytes``.
     """
     if reason not in df.columns:
         df = df.withColumn(reason, F.lit(None).cast("string"))
@@ -58,6 +64,10 @@ def keep_first(df: DataFrame, key: str, order: str, label: str,
     stats = (keyed.groupBy(_KEY, _KEY_NULL)
              .agg(F.min(F.when(competes, F.col(order))).alias(_FIRST),
                   F.count(F.lit(1)).alias(_ROWS)))
+    if estimated_bytes(df) < salt_min_bytes:
+        joined = keyed.join(stats.drop(_ROWS), [_KEY, _KEY_NULL], "left")
+        loses = competes & (F.col(order) != F.col(_FIRST))
+        return with_reason(joined, loses, label, reason, drop=(_KEY, _KEY_NULL, _FIRST))
     hot = F.broadcast(stats.where(F.col(_ROWS) >= hot_key_rows)
                       .orderBy(F.desc(_ROWS)).limit(MAX_HOT_KEYS)
                       .select(_KEY, _KEY_NULL, F.lit(True).alias(_HOT)))
@@ -77,3 +87,8 @@ def keep_first(df: DataFrame, key: str, order: str, label: str,
     loses = competes & (F.col(order) != F.col(_FIRST))
     return with_reason(joined, loses, label, reason,
                        drop=(_KEY, _KEY_NULL, _FIRST, _SALT))
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes; no job)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

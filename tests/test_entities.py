@@ -164,7 +164,8 @@ def test_keep_first_hot_key_path_gives_same_answer(spark):
     df = spark.createDataFrame(rows, "k string, pos bigint, reason string")
     plain = {r["pos"]: r["reason"] for r in keep_first(df, "k", "pos", "dup").collect()}
     salted = {r["pos"]: r["reason"] for r in keep_first(df, "k", "pos", "dup",
-                                                        hot_key_rows=20).collect()}
+                                                        hot_key_rows=20,
+                                                        salt_min_bytes=0).collect()}
     assert salted == plain
     firsts = {pos for pos, reason in plain.items() if reason is None}
     assert len(firsts) == 8

@@ -58,7 +58,7 @@ def test_dedup_join_shuffles_on_salt(spark):
     try:
         df = spark.range(1000).select((F.col("id") % 10).cast("string").alias("k"),
                                       F.col("id").alias("pos"))
-        plan = plan_text(keep_first(df, "k", "pos", "dup"))
+        plan = plan_text(keep_first(df, "k", "pos", "dup", salt_min_bytes=0))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     join_line = next(line for line in plan.splitlines() if "SortMergeJoin" in line)
