@@ -19,6 +19,7 @@ null prompt is empty. Repeated rows are packed as often as they occur.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -28,38 +29,69 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.llm.texts import pieces, raw_texts
+from shopwright.llm.texts import byte_letters, pieces, raw_texts
 
 MAX_TOKENS = 4096
 MAX_SEGMENTS = 256
 #: Tokens waiting in the pool before sequences are filled; gives the heuristic a choice.
 POOL_TOKENS = 64 * MAX_TOKENS
-#: Distinct pieces of text whose ids a worker remembers.
-REMEMBERED = 300_000
+#: Distinct chunks and distinct words whose ids a worker remembers, each.
+REMEMBERED = 600_000
+
+# Text in these letters needs no Unicode normalisation, and the tokenizer's own
+# rule for cutting it into words reads as below.
+_PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+_WORD = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]"
+                   "|[^a-z0-9\u00df-\u00f6\u00f8-\u00ff]+")
 
 PIECE = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
          "loss_tokens long, ids binary")
 
 
+class Words(dict):
+    """Ids, as little-endian 32-bit bytes, of single words in plain lower-case letters."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.model = tokenizer.model
+        self.letters = byte_letters()
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        # The model alone, without the steps that plain words do not need, is much faster.
+        tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
+        self[word] = data = np.array([t.id for t in tokens], "<u4").tobytes()
+        return data
+
+
 class Encoder(dict):
-    """Ids, as little-endian 32-bit bytes, of text without white space.
+    """Ids of chunks, which are text between white space.
 
-    The tokenizer drops white space before it looks for tokens, so what lies
-    between white space can be encoded once and remembered.
+    The tokenizer drops white space before it looks for tokens, so each chunk can
+    be encoded once and remembered. Most chunks not seen before, like a known word
+    with another full stop or capital, are put together from known words.
     """
 
     def __init__(self, path: str):
         super().__init__()
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.tokenizer = tokenizer
+        self.words = Words(tokenizer)
 
     def __missing__(self, chunk: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids
-        self[chunk] = data = np.array(ids, "<u4").tobytes()
+        text = chunk.decode()
+        if _PLAIN.fullmatch(text) and "<|" not in text:
+            data = b"".join(map(self.words.__getitem__, _WORD.findall(text.lower())))
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            data = np.array(ids, "<u4").tobytes()
+        self[chunk] = data
         return data
 
     def ids(self, text: bytes) -> bytes:

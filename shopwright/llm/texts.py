@@ -97,3 +97,14 @@ def per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of ``values`` (one per word) over each text."""
     sums = np.concatenate([[0], np.cumsum(values)])
     return sums[bounds[1:]] - sums[bounds[:-1]]
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte.
+
+    Visible Latin-1 characters stand for themselves; the other bytes, in
+    order, get the characters from U+0100 on.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
