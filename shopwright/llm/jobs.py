@@ -13,11 +13,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwright.llm import packing, pii, repeats, simhash, target_ratio
-from shopwright.llm.labelled import sample
+from shopwright.llm import (bpe, cross_entropy, language_id, line_quality, packing, pii, repeats, simhash,
+                            target_ratio, vector_search)
+from shopwright.llm.labelled import held_out, sample
 
 #: Labelled documents that serve as trusted text, at most.
 TRUSTED_ROWS = 20_000
+#: Labelled documents that the line model is fitted on, at most.
+TRAINING_ROWS = 4_000
+#: Documents with at least this score count as good.
+GOOD_SCORE = 0.3
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +86,42 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.pack(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset", "loss_tokens")
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; a fifth of the labelled ones is kept from learning."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = language_id.fit(documents.where(~held_out()))
+    found = language_id.identify(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def line_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The line model's quality score of every document; a fifth of the labels is kept from learning."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    known = table(spark, tables_dir, "labels").where(~held_out() & F.col("quality").isin(0, 1))
+    model = line_quality.fit(documents, sample(known, TRAINING_ROWS))
+    return line_quality.score(documents, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest rows of every twentieth embedding."""
+    return vector_search.search(table(spark, tables_dir, "embeddings"), "vec_id", "embedding",
+                                F.col("vec_id") % 20 == 0)
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded and decoded again, as digests."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    coded = bpe.encode(documents, tokenizer_file("byte_bpe_50k.json"), decode=True)
+    commas = F.length("ids") - F.length(F.replace("ids", F.lit(",")))
+    return coded.select("doc_id", F.when(F.col("ids") == "", 0).otherwise(commas + 1).cast("long").alias("n_tokens"),
+                        F.sha2(F.col("ids").cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def cross_entropy_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more every document is like trusted text than like the corpus."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return cross_entropy.score(mark_trusted(documents, table(spark, tables_dir, "labels")), "__trusted")
