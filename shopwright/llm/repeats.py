@@ -37,7 +37,7 @@ from shopwright.llm.texts import covered, hashed_words, mixed, pieces, raw_texts
 
 WINDOW = 20
 #: Text hashed as one block.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 4 << 20
 
 _WORD = re.compile(rb"[^ \t-\r]+")
 
