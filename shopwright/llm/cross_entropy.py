@@ -10,7 +10,7 @@ interpolated with word probabilities (Dirichlet smoothing), and those with an ev
 spread. Word counts take one number per id and model and are broadcast. Bigram
 counts grow with the corpus, so they stay in Spark: every document's bigrams go,
 packed many to a row, to a task chosen by hash, which counts them over all
-documents and sends back the loss differences summed by document. A bigram that is
+documents and sums the loss differences by document; these sums are gathered last. A bigram that is
 frequent in one document travels once. Counts leave out the document that is being
 scored, so that target documents do not look good for having been learned.
 
@@ -114,14 +114,28 @@ def score(documents: DataFrame, target: str) -> DataFrame:
             prior, total = PRIOR * share[model][word], context[model][before] + PRIOR
             losses.append(np.log(total[where] - own) - np.log(others + prior[where]))
         starts = np.cumsum(entries) - entries
-        return pa.table({"doc_id": pa.array([d for r in rows for d in r["docs"]], pa.int64()),
-                         "n": np.add.reduceat(times, starts),
-                         "loss": np.add.reduceat((losses[0] - losses[1]) * times, starts)})
+        names = [d for r in rows for d in r["docs"]]
+        known = np.array([d is not None for d in names])
+        ids = np.array([d or 0 for d in names], np.int64)
+        columns = [ids, np.add.reduceat(times, starts), np.add.reduceat((losses[0] - losses[1]) * times, starts)]
+        part = (mixed(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        order = order[known[order]]
+        groups = np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []
+        return pa.table([pa.array([int(part[g[0]]) for g in groups], pa.int64()),
+                         *(pa.array([c[g].tobytes() for g in groups], pa.binary()) for c in columns)],
+                        names=["part", "ids", "n", "loss"])
+
+    def gathered(group: pa.Table) -> pa.Table:
+        ids, n, loss = (np.frombuffer(b"".join(group[c].to_pylist()), kind)
+                        for c, kind in (("ids", np.int64), ("n", np.int64), ("loss", np.float64)))
+        ids, where = np.unique(ids, return_inverse=True)
+        return pa.table({"__id": ids, "n": np.bincount(where, weights=n).astype(np.int64),
+                         "loss": np.bincount(where, weights=loss)})
 
     sums = (rows.mapInArrow(paired, "bucket long, docs array<long>, marks binary, entries binary, keys binary, times binary")
-            .groupBy("bucket").applyInArrow(summed, "doc_id long, n long, loss double")
-            .where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("__id"))
-            .agg(F.sum("n").alias("n"), F.sum("loss").alias("loss")))
+            .groupBy("bucket").applyInArrow(summed, "part long, ids binary, n binary, loss binary")
+            .groupBy("part").applyInArrow(gathered, "__id long, n long, loss double"))
     return (documents.select("doc_id").join(sums, F.col("doc_id") == F.col("__id"), "left")
             .select("doc_id", F.coalesce("n", F.lit(0)).alias("n_words"), (F.col("loss") / F.col("n")).alias("score")))
 

@@ -11,8 +11,8 @@ one block only the first is sent on, the others are known to be repeats. So a
 passage that a third of all documents share sends one entry per block, not
 one per document. Entries go, many per row and with their bytes laid out in
 planes that compress well, to a task chosen by hash, which marks all but the
-first of equal windows. What comes back is one list of repeated positions per
-document and task.
+first of equal windows. The repeated positions, packed again, are then gathered by
+document.
 
 Equal words always give equal hashes. Different windows get the same 64-bit
 hash with a chance of n * n / 2**65 for n windows in all.
@@ -57,10 +57,16 @@ def _steps(values: np.ndarray) -> np.ndarray:
     return np.diff(values, prepend=values.dtype.type(0))
 
 
+def _positions(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and word positions of windows packed into many rows."""
+    return (np.concatenate([np.cumsum(_from_planes(r["ids"], np.int64)) for r in rows]),
+            np.concatenate([np.cumsum(_from_planes(r["starts"], np.uint32), dtype=np.uint32) for r in rows]))
+
+
 def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """(doc_id, starts): word positions of repeated windows, as packed 32-bit numbers.
 
-    A document has several rows, in no order.
+    Documents without repeated windows have no row.
     """
     spark = documents.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -95,9 +101,7 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def marked(group: pa.Table) -> pa.Table:
         rows = group.to_pylist()
-        ids = np.concatenate([np.cumsum(_from_planes(r["ids"], np.int64)) for r in rows])
-        starts = np.concatenate([np.cumsum(_from_planes(r["starts"], np.uint32), dtype=np.uint32)
-                                 for r in rows])
+        ids, starts = _positions(rows)
         known = np.repeat([r["known"] for r in rows], [len(r["starts"]) // 4 for r in rows])
         repeat = known.copy()
         new = np.flatnonzero(~known)
@@ -114,17 +118,25 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
             at = new[order]
             repeat[at[(ids[at] != ids[lead]) | (starts[at] != starts[lead])]] = True
         ids, starts = ids[repeat], starts[repeat]
+        part = (mixed(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((starts, ids, part))
+        groups = np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []
+        return pa.table({"part": pa.array([int(part[g[0]]) for g in groups], pa.int64()),
+                         "ids": pa.array([_planes(_steps(ids[g])) for g in groups], pa.binary()),
+                         "starts": pa.array([_planes(_steps(starts[g])) for g in groups], pa.binary())})
+
+    def gathered(group: pa.Table) -> pa.Table:
+        ids, starts = _positions(group.to_pylist())
         order = np.lexsort((starts, ids))
         ids, starts = ids[order], starts[order]
         cuts = np.flatnonzero(np.diff(ids)) + 1
-        heads = np.concatenate([[0], cuts]) if len(ids) else cuts
-        return pa.table({"doc_id": pa.array(ids[heads.astype(np.int64)], pa.int64()),
-                         "starts": pa.array([s.tobytes() for s in np.split(starts, cuts)] if len(ids) else [],
-                                            pa.binary())})
+        return pa.table({"doc_id": ids[np.concatenate([[0], cuts])],
+                         "starts": pa.array([s.tobytes() for s in np.split(starts, cuts)], pa.binary())})
 
     return (documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
             .mapInArrow(hashed, "bucket long, known boolean, ids binary, starts binary, keys binary")
-            .groupBy("bucket").applyInArrow(marked, "doc_id long, starts binary"))
+            .groupBy("bucket").applyInArrow(marked, "part long, ids binary, starts binary")
+            .groupBy("part").applyInArrow(gathered, "doc_id long, starts binary"))
 
 
 def cut(text: bytes, starts: np.ndarray, window: int = WINDOW) -> tuple[bytes, int, int]:
@@ -150,9 +162,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     names are replaced.
     """
     rest = documents.drop("n_words", "n_removed")
-    found = (repeated_windows(documents, window).groupBy("doc_id")
-             .agg(F.collect_list("starts").alias("__starts"))
-             .withColumnRenamed("doc_id", "__doc_id"))
+    found = repeated_windows(documents, window).toDF("__doc_id", "__starts")
     joined = rest.join(found, F.col("doc_id") == F.col("__doc_id"), "left").drop("__doc_id")
     schema = T.StructType([*rest.schema.fields, T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType())])
@@ -163,7 +173,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
             texts, counts = [], []
             for text, starts in zip(piece["text"].cast(pa.binary()).to_pylist(), piece["__starts"].to_pylist()):
                 if starts:
-                    text, total, gone = cut(text, np.frombuffer(b"".join(starts), np.uint32).astype(np.int64), window)
+                    text, total, gone = cut(text, np.frombuffer(starts, np.uint32).astype(np.int64), window)
                 else:
                     total, gone = len((text or b"").split()), 0
                 texts.append(text)
