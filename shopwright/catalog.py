@@ -474,13 +474,13 @@ def profile_columns_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order fact merged with this run's clean orders on order_id."""
     t = _t(spark, tables_dir)
-    batch = entities.clean_orders_of(tagged_orders(t)).drop("source_file")
+    batch = materialize(entities.clean_orders_of(tagged_orders(t)).drop("source_file"), "batch")
     return _upsert(t.wh_orders, batch, "order_id")
 
 
 def load_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return warehouse.load_customers(t.wh_customers, clean_customer_rows(t))
+    return warehouse.load_customers(t.wh_customers, materialize(clean_customer_rows(t), "batch"))
 
 
 def load_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -490,7 +490,8 @@ def load_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return warehouse.load_orders(t.wh_orders, entities.clean_orders_of(tagged_orders(t)))
+    batch = materialize(entities.clean_orders_of(tagged_orders(t)), "batch")
+    return warehouse.load_orders(t.wh_orders, batch)
 
 
 def _clean_events(t: Tables) -> DataFrame:
@@ -500,7 +501,7 @@ def _clean_events(t: Tables) -> DataFrame:
 
 def load_web_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return warehouse.load_web_events(t.wh_web_events, _clean_events(t))
+    return warehouse.load_web_events(t.wh_web_events, materialize(_clean_events(t), "batch"))
 
 
 def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -512,8 +513,8 @@ def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candidate_tables(t: Tables) -> dict[str, DataFrame]:
     """The four merged tables of a load, before any check."""
     clean_c, clean_p = clean_dimensions(t)
-    orders = entities.clean_orders_of(entities.tag_orders(
-        staged_orders(t.order_feed, t.file_ledger), clean_c, clean_p))
+    orders = materialize(entities.clean_orders_of(entities.tag_orders(
+        staged_orders(t.order_feed, t.file_ledger), clean_c, clean_p)), "batch")
     events = entities.clean_web_events_of(entities.tag_web_events(t.web_event_feed, clean_c))
     return {
         "dim_customers": warehouse.load_customers(t.wh_customers, clean_c),

@@ -45,5 +45,8 @@ def truncate_units(c: Column) -> Column:
 
 
 def round_cents(c: Column) -> Column:
-    """Round half to even on the exact decimal value, to two places."""
-    return F.bround(c, 2).cast("decimal(18,2)")
+    """Round half to even on the exact decimal value, to two places.
+
+    An amount too large for the warehouse column becomes null.
+    """
+    return F.bround(c, 2).try_cast("decimal(18,2)")

@@ -5,17 +5,11 @@ explicit order column (a file line, a staged position or a struct of
 them). ``dropDuplicates`` keeps an arbitrary row and cannot report the
 losers, so it is not used.
 
-Plan shape: per key, a grouped ``min`` of the order column and a row
-count, partially aggregated before the shuffle so a key holding a large
-share of rows collapses on the map side. The result is joined back to the
-rows on the key. A ranking window would sort a hot key's rows in one task,
-and adaptive skew splitting cannot split this join (its right side is an
-aggregate), so hot keys are handled explicitly: the hottest keys -- at
-most ``MAX_HOT_KEYS`` rows, so a bounded broadcast -- are marked on the
-rows map-side; their rows get a salt that spreads them over
-``SALT_BUCKETS`` partitions of the shuffle join, and their per-key row is
-repeated once per salt value (at most ``MAX_HOT_KEYS * SALT_BUCKETS``
-extra rows).
+Plan shape, the same for every input size: a grouped ``min`` finds the
+position of the first row per key. It is partially aggregated before the
+shuffle, so a key holding a large share of the rows collapses on the map
+side. The winning positions are then joined back to the rows on the
+position itself. Positions are unique, so that join has no hot key.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,72 +17,22 @@ from pyspark.sql import functions as F
 
 from shopwright.operators.rules import REASON, with_reason
 
-# Keys with at least this many rows are spread by salting.
-HOT_KEY_ROWS = 100_000
-# At most this many keys are treated as hot (the broadcast bound).
-MAX_HOT_KEYS = 1000
-# Partitions a hot key's rows are spread over.
-SALT_BUCKETS = 64
-# Inputs estimated below this size cannot hold a key too big for one task,
-# so they skip the hot-key machinery.
-SALT_MIN_BYTES = 1 << 30
-
 _FIRST = "__first_in_group"
-_HOT = "__hot_group"
-_ROWS = "__rows_in_group"
-_KEY = "__dedup_key"
-_KEY_NULL = "__dedup_key_null"
-_SALT = "__dedup_salt"
 
 
 def keep_first(df: DataFrame, key: str, order: str, label: str,
-               reason: str = REASON, among_valid: bool = True,
-               hot_key_rows: int = HOT_KEY_ROWS,
-               salt_min_bytes: int = SALT_MIN_BYTES) -> DataFrame:
+               reason: str = REASON, among_valid: bool = True) -> DataFrame:
     """Flag every competing row but the first per ``key`` with ``label``.
 
     With ``among_valid`` only rows whose ``reason`` is still null compete,
     so an invalid first copy does not block a valid later one. Otherwise
     every row competes and an earlier invalid copy still wins the key.
-    Null keys form one group. ``order`` must be unique per row. Hot keys
-    are salted only when the optimizer's size estimate of the input reaches
-    ``salt_min_bytes``.
+    Null keys form one group. ``order`` must be unique per row.
     """
     if reason not in df.columns:
         df = df.withColumn(reason, F.lit(None).cast("string"))
     competes: Column = F.col(reason).isNull() if among_valid else F.lit(True)
-    # A non-null join key plus a null marker: null keys form one group and
-    # both sides of the join hash on the same plain columns.
-    keyed = df.withColumns({_KEY: F.coalesce(F.col(key), F.lit("")),
-                            _KEY_NULL: F.col(key).isNull()})
-    stats = (keyed.groupBy(_KEY, _KEY_NULL)
-             .agg(F.min(F.when(competes, F.col(order))).alias(_FIRST),
-                  F.count(F.lit(1)).alias(_ROWS)))
-    if estimated_bytes(df) < salt_min_bytes:
-        joined = keyed.join(stats.drop(_ROWS), [_KEY, _KEY_NULL], "left")
-        loses = competes & (F.col(order) != F.col(_FIRST))
-        return with_reason(joined, loses, label, reason, drop=(_KEY, _KEY_NULL, _FIRST))
-    hot = F.broadcast(stats.where(F.col(_ROWS) >= hot_key_rows)
-                      .orderBy(F.desc(_ROWS)).limit(MAX_HOT_KEYS)
-                      .select(_KEY, _KEY_NULL, F.lit(True).alias(_HOT)))
-    # Rows of hot keys get a salt in [0, SALT_BUCKETS); other rows salt 0.
-    salted = (keyed.join(hot, [_KEY, _KEY_NULL], "left")
-              .withColumn(_SALT, F.when(F.col(_HOT).isNotNull(),
-                                        F.pmod(F.xxhash64(F.col(order)), F.lit(SALT_BUCKETS)))
-                          .otherwise(F.lit(0)).cast("long"))
-              .drop(_HOT))
-    # The per-key row of a hot key is repeated once per salt value.
-    salts = F.when(F.col(_HOT).isNotNull(),
-                   F.sequence(F.lit(0).cast("long"), F.lit(SALT_BUCKETS - 1).cast("long"))) \
-        .otherwise(F.array(F.lit(0).cast("long")))
-    firsts = (stats.join(hot, [_KEY, _KEY_NULL], "left")
-              .select(_KEY, _KEY_NULL, _FIRST, F.explode(salts).alias(_SALT)))
-    joined = salted.join(firsts, [_KEY, _KEY_NULL, _SALT], "left")
-    loses = competes & (F.col(order) != F.col(_FIRST))
-    return with_reason(joined, loses, label, reason,
-                       drop=(_KEY, _KEY_NULL, _FIRST, _SALT))
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (from file sizes; no job)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    firsts = (df.where(competes).groupBy(key).agg(F.min(order).alias(_FIRST))
+              .select(_FIRST))
+    joined = df.join(firsts, F.col(order) == F.col(_FIRST), "left")
+    return with_reason(joined, competes & F.col(_FIRST).isNull(), label, reason, drop=(_FIRST,))

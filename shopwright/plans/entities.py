@@ -216,7 +216,7 @@ def tag_orders(staged: DataFrame, clean_customers: DataFrame,
     df = check_foreign_key(df, "product_id", product_prices(clean_products),
                            UNKNOWN_PRODUCT_ID)
     reason = first_reason((F.col("status").isNull(), UNKNOWN_STATUS),
-                          (imputed_amount().isNull(), MISSING_AMOUNT))
+                          (round_cents(imputed_amount()).isNull(), MISSING_AMOUNT))
     clean = reason.isNull()
     keep = [c for c in df.columns if c not in (REASON, "__price")]
     return df.select(

@@ -25,7 +25,7 @@ from shopwright.sources.feeds import (
     staged_products,
     staged_web_events,
 )
-from shopwright.sources.lineage import earliest_versions, staged_orders
+from shopwright.sources.lineage import ADOPTED, earliest_versions, staged_orders
 
 ENTITIES = ("customers", "products", "orders", "web_events")
 REJECT_TABLES = {"customers": "rej_customers", "products": "rej_products",
@@ -106,8 +106,8 @@ def adopt_orders(spark: SparkSession, state: RunState, landing: DataFrame,
     gen = state.start_generation(spark)
     known = ledger.select(F.col("filename").alias("source_file")).distinct()
     rows = earliest_versions(landing).join(known, "source_file", "left_semi")
-    write_run_partition(rows, state.order_staging(gen), "adopted")
-    write_run_partition(ledger.select("filename", "loaded_at"), state.ledger(gen), "adopted")
+    write_run_partition(rows, state.order_staging(gen), ADOPTED)
+    write_run_partition(ledger.select("filename", "loaded_at"), state.ledger(gen), ADOPTED)
     return gen
 
 

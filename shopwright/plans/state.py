@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright import schemas
-from shopwright.plans.warehouse import WarehouseStore
+from shopwright.plans.warehouse import WarehouseStore, append_record, latest_record
 from shopwright.session import path_exists
 
 LEDGER_SCHEMA = "filename string, loaded_at timestamp, run string"
@@ -70,14 +70,12 @@ class RunState:
             return self._generation
         if not path_exists(spark, self.path("order_generation")):
             return None
-        row = spark.read.schema("generation string").parquet(self.path("order_generation")).first()
-        self._generation = row["generation"] if row else None
+        self._generation = latest_record(spark, self.path("order_generation"))
         return self._generation
 
     def start_generation(self, spark: SparkSession) -> str:
         gen = f"g{uuid.uuid4().hex[:12]}"
-        (spark.createDataFrame([(gen,)], "generation string").coalesce(1)
-         .write.mode("overwrite").parquet(self.path("order_generation")))
+        append_record(spark, self.path("order_generation"), gen)
         self._generation = gen
         return gen
 

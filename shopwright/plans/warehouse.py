@@ -92,14 +92,31 @@ def check_contract(contract: DataFrame) -> None:
         raise SchemaContractError(f"null values in required columns: {detail}")
 
 
+RECORD = "number bigint, value string"
+
+
+def latest_record(spark: SparkSession, path: str) -> str | None:
+    """The value appended last to the table of records at ``path``."""
+    row = spark.read.schema(RECORD).parquet(path).orderBy(F.desc("number")).first()
+    return row["value"] if row else None
+
+
+def append_record(spark: SparkSession, path: str, value: str) -> None:
+    """Append ``value`` as the latest record; earlier records stay."""
+    last = (spark.read.schema(RECORD).parquet(path).agg(F.max("number")).first()[0]
+            if path_exists(spark, path) else None)
+    (spark.createDataFrame([((last or 0) + 1, value)], RECORD)
+     .coalesce(1).write.mode("append").parquet(path))
+
+
 @dataclass
 class WarehouseStore:
     """Versioned warehouse folder.
 
     Each publish writes the four tables under ``versions/<version>/`` and
-    then overwrites the one-row ``current`` table that names the live
-    version, so readers switch to all four tables at once and a failed
-    run never leaves a half-published warehouse.
+    then appends a record that names the version; the latest record counts.
+    Readers so switch to all four tables at once. Nothing is overwritten, so
+    a publish that fails at any point leaves the previous version live.
     """
 
     root: str
@@ -110,8 +127,7 @@ class WarehouseStore:
     def current_version(self, spark: SparkSession) -> str | None:
         if not path_exists(spark, self._pointer()):
             return None
-        row = spark.read.schema("version string").parquet(self._pointer()).first()
-        return row["version"] if row else None
+        return latest_record(spark, self._pointer())
 
     def table_path(self, version: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/versions/{version}/{table}"
@@ -130,5 +146,4 @@ class WarehouseStore:
 
     def publish_version(self, spark: SparkSession, version: str) -> None:
         """Point readers at an already written version."""
-        (spark.createDataFrame([(version,)], "version string")
-         .coalesce(1).write.mode("overwrite").parquet(self._pointer()))
+        append_record(spark, self._pointer(), version)

@@ -4,8 +4,8 @@ A landing folder can hold several versions of one file name (a file
 rewritten after it was loaded). Only the earliest version of each name is
 staged; later versions are ignored. Keep-first rules need the order in
 which rows were staged: files loaded by earlier runs come first, by the
-calendar day (UTC) of the run that loaded them and then by name; files
-new in this run follow, by name; within a file, by line.
+calendar day (UTC) of the run that loaded them, by run and then by name;
+files new in this run follow, by name; within a file, by line.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from shopwright.schemas import ORDER_FEED
 from shopwright.sources.feeds import order_text
 
 SEQ = "_seq"
+# The run that holds files taken over from an earlier ledger.
+ADOPTED = "adopted"
 
 
 def file_versions(order_feed: DataFrame) -> DataFrame:
@@ -45,27 +47,38 @@ def earliest_versions(order_feed: DataFrame) -> DataFrame:
 def staged_orders(order_feed: DataFrame, ledger: DataFrame) -> DataFrame:
     """Staged order rows (text after the NA rule) with a ``_seq`` order key.
 
-    ``_seq`` is a struct (new_in_run, load_day, source_file, line_no);
+    ``ledger`` may name the ``run`` that loaded each file. Runs of one day then
+    follow each other by time; files adopted from an older ledger form one run
+    that comes before them.
+
+    ``_seq`` is a struct (new_in_run, load_day, load_time, source_file, line_no);
     comparing it gives the staged order, so keep-first rules can take
     ``min(_seq)`` without numbering the rows.
     """
+    time = F.lit(None).cast("timestamp")
+    if "run" in ledger.columns:
+        time = F.when(F.col("run") != ADOPTED, F.col("loaded_at"))
     loaded = (ledger.select(F.col("filename").alias("source_file"),
-                            utc_day(F.col("loaded_at")).alias("__load_day"))
-              .groupBy("source_file").agg(F.min("__load_day").alias("__load_day")))
-    cols = [f.name for f in ORDER_FEED.fields] + ["__load_day"]
+                            F.struct(utc_day(F.col("loaded_at")).alias("day"),
+                                     time.alias("time")).alias("__load"))
+              .groupBy("source_file").agg(F.min("__load").alias("__load"))
+              .select("source_file", F.col("__load.day").alias("__load_day"),
+                      F.col("__load.time").alias("__load_time")))
+    cols = [f.name for f in ORDER_FEED.fields] + ["__load_day", "__load_time"]
     rows = (earliest_versions(order_text(order_feed))
             .join(loaded, "source_file", "left").select(*cols))
     seq = F.struct(F.col("__load_day").isNull().alias("new_in_run"),
                    F.col("__load_day").alias("load_day"),
+                   F.col("__load_time").alias("load_time"),
                    F.col("source_file").alias("source_file"),
                    F.col("line_no").alias("line_no"))
-    return rows.withColumn(SEQ, seq).drop("__load_day")
+    return rows.withColumn(SEQ, seq).drop("__load_day", "__load_time")
 
 
 def scan_with_lineage(order_feed: DataFrame, ledger: DataFrame) -> DataFrame:
     """Staged rows numbered 1, 2, 3, ... in staged order as ``staged_pos``."""
     staged = staged_orders(order_feed, ledger)
-    order = [F.col(f"{SEQ}.new_in_run"), F.col(f"{SEQ}.load_day"),
+    order = [F.col(f"{SEQ}.new_in_run"), F.col(f"{SEQ}.load_day"), F.col(f"{SEQ}.load_time"),
              F.col(f"{SEQ}.source_file"), F.col(f"{SEQ}.line_no")]
     cols = [f.name for f in ORDER_FEED.fields] + ["staged_pos"]
     return number_rows(staged, order, "staged_pos").select(*cols)

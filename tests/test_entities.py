@@ -157,15 +157,26 @@ def test_file_from_an_earlier_run_wins_over_an_earlier_name(spark):
                    "orders_2024-01-01_000-00.csv": "duplicate order_id"}
 
 
-def test_keep_first_hot_key_path_gives_same_answer(spark):
+def test_keep_first_with_one_key_on_a_third_of_the_rows(spark):
     from shopwright.operators.dedup import keep_first
-    rows = [("HOT" if i % 3 == 0 else f"K{i % 7}", i, None if i % 5 else "bad")
+    rows = [("HOT" if i % 3 == 0 else None if i % 3 == 1 else f"K{i % 7}", i, None if i % 5 else "bad")
             for i in range(300)]
     df = spark.createDataFrame(rows, "k string, pos bigint, reason string")
-    plain = {r["pos"]: r["reason"] for r in keep_first(df, "k", "pos", "dup").collect()}
-    salted = {r["pos"]: r["reason"] for r in keep_first(df, "k", "pos", "dup",
-                                                        hot_key_rows=20,
-                                                        salt_min_bytes=0).collect()}
-    assert salted == plain
-    firsts = {pos for pos, reason in plain.items() if reason is None}
-    assert len(firsts) == 8
+    got = {r["pos"]: r["reason"] for r in keep_first(df, "k", "pos", "dup").collect()}
+    seen, want = set(), {}
+    for key, pos, reason in rows:
+        want[pos] = reason or ("dup" if key in seen else None)
+        if reason is None:
+            seen.add(key)
+    assert got == want
+
+
+def test_oversized_amount_is_rejected(spark):
+    staged = staged_orders(R.orders(spark, [
+        ("O1", "C1", "P1", "99999999999", "2024-01-05", None, "shipped"),
+        ("O2", "C1", "P1", "2", "2024-01-05", None, "shipped")]), R.ledger(spark))
+    c = R.customers(spark, [("C1", "Ann", "ann@example.test", "us", None)])
+    p = R.products(spark, [("P1", "Lamp", "home", "9999999")])
+    tagged = E.tag_orders(staged, E.clean_customers_of(E.tag_customers(c)),
+                          E.clean_products_of(E.tag_products(p)))
+    assert {r["order_id"]: r["reason"] for r in tagged.collect()} == {"O1": E.MISSING_AMOUNT, "O2": None}

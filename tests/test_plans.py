@@ -50,7 +50,7 @@ def test_reports_aggregate_before_joining(spark, sf001):
     assert join_at != -1 and per_customer > join_at, "orders are aggregated below the join"
 
 
-def test_dedup_join_shuffles_on_salt(spark):
+def test_dedup_joins_back_on_the_unique_position(spark):
     from pyspark.sql import functions as F
     from shopwright.operators.dedup import keep_first
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -58,9 +58,8 @@ def test_dedup_join_shuffles_on_salt(spark):
     try:
         df = spark.range(1000).select((F.col("id") % 10).cast("string").alias("k"),
                                       F.col("id").alias("pos"))
-        plan = plan_text(keep_first(df, "k", "pos", "dup", salt_min_bytes=0))
+        plan = plan_text(keep_first(df, "k", "pos", "dup"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     join_line = next(line for line in plan.splitlines() if "SortMergeJoin" in line)
-    assert "__dedup_salt" in join_line.split("LeftOuter")[0]
-
+    assert "[pos" in join_line and "[k" not in join_line

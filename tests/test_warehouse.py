@@ -80,3 +80,21 @@ def test_products_upsert_without_history(spark):
     bat = spark.createDataFrame([("P1", "Lamp", "Home", Decimal("11.50"))], schemas.DIM_PRODUCTS)
     got = {r["product_id"]: r["price"] for r in W.load_products(cur, bat).collect()}
     assert got == {"P1": Decimal("11.50"), "P2": Decimal("5")}
+
+
+def test_failed_publish_keeps_the_previous_version_live(spark, scratch, monkeypatch):
+    import pytest
+    from pyspark.sql.readwriter import DataFrameWriter
+    from shopwright.plans.warehouse import WarehouseStore
+    store = WarehouseStore(scratch)
+    store.publish_version(spark, "v1")
+    store.publish_version(spark, "v2")
+
+    def fails(*args, **kwargs):
+        raise OSError("storage is away")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", fails)
+        with pytest.raises(OSError):
+            store.publish_version(spark, "v3")
+    assert store.current_version(spark) == "v2"
