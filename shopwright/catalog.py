@@ -27,13 +27,14 @@ from shopwright.functions import (
     epoch_ms_to_ts,
     utc_day,
 )
+from shopwright.operators.changes import merge_changes
 from shopwright.operators.dedup import keep_first
 from shopwright.operators.keys import check_foreign_key, key_set
 from shopwright.operators.materialize import materialize
 from shopwright.operators.profile import profile_table
 from shopwright.operators.rules import REASON, flag
 from shopwright.operators.upsert import upsert as _upsert
-from shopwright.plans import analytics, entities, gates, nightly, warehouse
+from shopwright.plans import analytics, audit, entities, gates, identities, nightly, warehouse
 from shopwright.plans.state import RunState
 from shopwright.session import run_folder
 from shopwright.sources.feeds import (
@@ -652,3 +653,46 @@ def rejects_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected = tagged_orders(_t(spark, tables_dir)).where(F.col(REASON).isNotNull())
     return (rejected.groupBy("order_date", REASON).agg(F.count(F.lit(1)).alias("rows"))
             .orderBy("order_date", REASON))
+
+
+# ------------------------------------------- following runs and customers
+
+def audit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status, first failing gate, clean counts and failure streak of every audited run."""
+    return audit.audit_history(_t(spark, tables_dir).run_log)
+
+
+def browse_to_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often customers who viewed a product later ordered it, per category."""
+    t = _t(spark, tables_dir)
+    return analytics.browse_to_order(t.wh_web_events, t.wh_orders, t.wh_products)
+
+
+def customer_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids that share email addresses, with their joint order value."""
+    t = _t(spark, tables_dir)
+    records = (t.wh_customers.select("customer_id", "email")
+               .unionByName(entities.standardize_customers(t.customer_feed)
+                            .select("customer_id", "email")))
+    return identities.customer_identities(records, t.wh_orders)
+
+
+def stale_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse orders that this run rejects or no longer finds, with the cause."""
+    t = _t(spark, tables_dir)
+    return analytics.stale_orders(t.wh_orders, tagged_orders(t))
+
+
+def warehouse_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer, product and order that this run's load adds, changes or removes."""
+    t = _t(spark, tables_dir)
+    clean_c, clean_p = clean_dimensions(t)
+    orders = materialize(entities.clean_orders_of(entities.tag_orders(
+        staged_orders(t.order_feed, t.file_ledger), clean_c, clean_p)), "batch")
+    changes = {
+        "dim_customers": merge_changes(t.wh_customers, clean_c, "customer_id", ("email",)),
+        "dim_products": merge_changes(t.wh_products, clean_p, "product_id"),
+        "fact_orders": merge_changes(t.wh_orders, orders, "order_id"),
+    }
+    parts = [df.select(F.lit(name).alias("table_name"), "*") for name, df in changes.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -629,12 +629,12 @@ ETL_END_TO_END_SQL = _ALL + "," + _REJECTS + _CANDIDATES + _gates_over(
 counts AS (SELECT (SELECT count(*) FROM clean_c) AS cc, (SELECT count(*) FROM clean_p) AS cp,
                   (SELECT count(*) FROM clean_o) AS co, (SELECT count(*) FROM clean_e) AS ce),
 verdict AS (
-  SELECT CASE WHEN least(cc, cp, co, ce) = 0 THEN 'failed'
+  SELECT CASE WHEN least(cc, cp, co, ce) = 0 THEN 'failed_quality_gate'
               WHEN ({_CONTRACT_NULLS}) > 0 THEN 'failed'
               WHEN EXISTS (SELECT 1 FROM cg WHERE NOT passed) THEN 'failed_quality_gate'
               ELSE 'success' END AS status, * FROM counts)
 SELECT status,
-       CASE WHEN status = 'failed_quality_gate'
+       CASE WHEN status = 'failed_quality_gate' AND least(cc, cp, co, ce) > 0
             THEN (SELECT gate FROM cg WHERE NOT passed ORDER BY position LIMIT 1) END AS failed_gate,
        cc AS customers_clean, cp AS products_clean, co AS orders_clean, ce AS web_events_clean
 FROM verdict"""
@@ -655,6 +655,85 @@ REJECTS_BY_DAY_SQL = _with(_CUSTOMERS_CTE, _PRODUCTS_CTE, _STAGED_CTE, _ORDERS_C
 SELECT order_date, reason, count(*) AS rows FROM o3 WHERE reason IS NOT NULL
 GROUP BY order_date, reason"""
 
+# Post-load gates in the order they run.
+_GATES = ("min_rows_customers", "min_rows_products", "min_rows_orders", "no_null_primary_keys",
+          "no_orphan_foreign_keys", "amounts_positive", "quantity_positive",
+          "no_duplicate_order_ids", "status_values", "totals_reconcile", "rejects_have_rows")
+
+AUDIT_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT *, count(*) FILTER (WHERE status = 'success') OVER (ORDER BY started_at, run_id) AS successes
+  FROM run_log)
+SELECT run_id, started_at, status,
+       CASE WHEN status = 'failed_quality_gate' AND load_counts IS NOT NULL
+            THEN list_filter([{", ".join(f"'{g}'" for g in _GATES)}],
+                             lambda g: NOT list_contains(gates_passed, g))[1] END AS failed_gate,
+       transform_counts.customers AS customers_clean, transform_counts.products AS products_clean,
+       transform_counts.orders AS orders_clean, transform_counts.web_events AS web_events_clean,
+       count(*) FILTER (WHERE status <> 'success')
+         OVER (PARTITION BY successes ORDER BY started_at, run_id) AS failures_in_row
+FROM r"""
+
+BROWSE_TO_ORDER_SQL = f"""
+WITH interest AS (
+  SELECT e.user_id, p.product_id, p.category,
+         min(CAST(timezone('UTC', e.event_ts) AS DATE)) AS first_day
+  FROM wh_web_events e JOIN wh_products p ON e.page = '/product/' || p.product_id
+  WHERE lower({_tr('e.event')}) = 'view' GROUP BY ALL),
+outcome AS (
+  SELECT i.category, count(o.customer_id) > 0 AS converted, sum(o.amount) AS revenue
+  FROM interest i LEFT JOIN wh_orders o ON o.customer_id = i.user_id
+   AND o.product_id = i.product_id AND o.order_date >= i.first_day
+  GROUP BY i.user_id, i.product_id, i.category)
+SELECT category, count(*) AS interests, count(*) FILTER (WHERE converted) AS converted,
+       count(*) FILTER (WHERE converted) / count(*) AS conversion,
+       coalesce(sum(revenue), 0) AS revenue
+FROM outcome GROUP BY category"""
+
+CUSTOMER_IDENTITIES_SQL = _with(_CUSTOMERS_CTE).replace("WITH", "WITH RECURSIVE", 1) + f""",
+records AS (SELECT customer_id, email FROM wh_customers WHERE customer_id IS NOT NULL
+            UNION SELECT customer_id, email FROM c0 WHERE customer_id IS NOT NULL),
+linked AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b
+           FROM records a JOIN records b ON a.email = b.email
+           WHERE regexp_full_match(a.email, '{_EMAIL}')),
+reach AS (SELECT DISTINCT customer_id AS id, customer_id AS other FROM records
+          UNION SELECT r.id, l.b FROM reach r JOIN linked l ON l.a = r.other),
+ids AS (SELECT id, min(other) AS identity_id, count(*) AS n FROM reach GROUP BY id),
+spent AS (SELECT i.identity_id, sum(o.amount) AS v FROM ids i JOIN wh_orders o
+          ON o.customer_id = i.id GROUP BY i.identity_id)
+SELECT id AS customer_id, identity_id, n AS id_count, coalesce(v, 0) AS identity_value
+FROM ids LEFT JOIN spent USING (identity_id)"""
+
+STALE_ORDERS_SQL = _with(_CUSTOMERS_CTE, _PRODUCTS_CTE, _STAGED_CTE, _ORDERS_CTE) + """
+SELECT w.order_id, w.customer_id, w.order_date, w.amount, w.status,
+       coalesce(o.reason, 'not in the files') AS cause
+FROM wh_orders w LEFT JOIN o3 o ON o.order_id = w.order_id AND o.rn = 1
+WHERE w.order_id IS NOT NULL
+  AND w.order_id NOT IN (SELECT order_id FROM clean_o WHERE order_id IS NOT NULL)"""
+
+
+def _changes(table: str, before: str, after: str, key: str, columns: tuple) -> str:
+    differing = ", ".join(f"CASE WHEN b.{c} IS DISTINCT FROM a.{c} THEN '{c}' END" for c in columns)
+    return f"""
+SELECT * FROM (
+  SELECT '{table}' AS table_name, coalesce(a.{key}, b.{key}) AS row_key,
+         CASE WHEN b.{key} IS NULL THEN 'added' WHEN a.{key} IS NULL THEN 'removed'
+              ELSE 'changed' END AS change,
+         CASE WHEN a.{key} IS NULL OR b.{key} IS NULL THEN []
+              ELSE list_filter([{differing}], lambda c: c IS NOT NULL) END AS changed_columns
+  FROM (SELECT * FROM {before} WHERE {key} IS NOT NULL) b
+  FULL JOIN (SELECT * FROM {after} WHERE {key} IS NOT NULL) a ON a.{key} = b.{key})
+WHERE change <> 'changed' OR len(changed_columns) > 0"""
+
+
+WAREHOUSE_CHANGES_SQL = _ALL + _CANDIDATES + " UNION ALL ".join((
+    _changes("dim_customers", "wh_customers", "cand_c", "customer_id",
+             ("name", "email", "country", "signup_date")),
+    _changes("dim_products", "wh_products", "cand_p", "product_id",
+             ("product_name", "category", "price")),
+    _changes("fact_orders", "wh_orders", "cand_o", "order_id",
+             ("customer_id", "product_id", "quantity", "order_date", "amount", "status"))))
+
 # Statement per job name, for tests and tooling.
 BY_QUERY = {name[:-4].lower(): sql for name, sql in list(globals().items())
             if name.endswith("_SQL") and isinstance(sql, str)}

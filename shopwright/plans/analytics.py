@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopwright.functions import trim_ws, utc_day
+from shopwright.plans.entities import DUPLICATE_ORDER_ID
+
 MONEY = "decimal(38,2)"
 
 
@@ -138,3 +141,49 @@ def star_join(orders: DataFrame, customers: DataFrame, products: DataFrame) -> D
             .join(products.select("product_id", "category"), "product_id", "inner")
             .select("order_id", "customer_id", "product_id", "order_date", "amount",
                     "status", "country", "category"))
+
+
+def browse_to_order(events: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category, how often customers who viewed a product later ordered it.
+
+    All views of one product page by one user are one interest. Orders of that
+    product by that user on or after the UTC day of the first view convert it,
+    whatever their status. Columns: category, interests, converted, conversion
+    (their ratio) and revenue, the total amount of the converting orders.
+    """
+    pages = products.where(F.col("product_id").isNotNull()).select(
+        F.concat(F.lit("/product/"), "product_id").alias("page"), "product_id", "category")
+    views = (events.where(F.lower(trim_ws(F.col("event"))) == "view")
+             .groupBy("user_id", "page").agg(F.min(utc_day(F.col("event_ts"))).alias("__first")))
+    interests = views.join(pages, "page").drop("page")
+    bought = (orders.groupBy(F.col("customer_id").alias("user_id"), "product_id", "order_date")
+              .agg(F.sum("amount").alias("__amount")))
+    later = F.col("order_date") >= F.col("__first")
+    per_interest = (interests.join(bought, ["user_id", "product_id"], "left")
+                    .groupBy("user_id", "product_id", "category")
+                    .agg(F.coalesce(F.bool_or(later), F.lit(False)).alias("__converted"),
+                         F.sum(F.when(later, F.col("__amount"))).alias("__revenue")))
+    g = per_interest.groupBy("category").agg(
+        F.count(F.lit(1)).alias("interests"),
+        F.count_if("__converted").alias("converted"),
+        F.coalesce(money(F.sum("__revenue")), F.lit(0).cast("decimal(38,2)")).alias("revenue"))
+    return g.select("category", "interests", "converted",
+                    (F.col("converted") / F.col("interests")).cast("double").alias("conversion"),
+                    "revenue").orderBy("category")
+
+
+def stale_orders(orders: DataFrame, tagged: DataFrame) -> DataFrame:
+    """Warehouse orders that this run's cleaning no longer supports, with the cause.
+
+    ``tagged`` holds the staged orders with their reject reason. The cause is that
+    of the first staged row of the order id, or 'not in the files'. Orders that
+    come out clean, even with other values, are not stale.
+    """
+    first = (tagged.where(F.col("order_id").isNotNull()
+                          & ~F.col("reason").eqNullSafe(DUPLICATE_ORDER_ID))
+             .select("order_id", F.coalesce("reason", F.lit("")).alias("__reason")))
+    return (orders.where(F.col("order_id").isNotNull())
+            .join(first, "order_id", "left")
+            .where(~F.col("__reason").eqNullSafe(""))
+            .select("order_id", "customer_id", "order_date", "amount", "status",
+                    F.coalesce("__reason", F.lit("not in the files")).alias("cause")))

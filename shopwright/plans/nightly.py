@@ -318,8 +318,9 @@ def run_nightly(spark: SparkSession, feeds: Feeds, state: RunState, prior: Prior
     """Extract, transform, pre-load gate, load, gates, publish; always audit.
 
     Nothing is published when the pre-load gate, the schema contract or a
-    quality gate fails. The audit record is appended in every case and the
-    outcome returned; the failure itself is reported in ``status`` and
+    quality gate fails. ``failed_gate`` names a failed gate of the suite after the
+    load, so it is None for the pre-load gate. The audit record is appended in every
+    case and the outcome returned; the failure itself is reported in ``status`` and
     ``error`` rather than raised.
     """
     run = f"r{now_utc():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -338,7 +339,7 @@ def run_nightly(spark: SparkSession, feeds: Feeds, state: RunState, prior: Prior
         record["transform_counts"] = dict(clean_rows)
         empty = [e for e in ENTITIES if clean_rows[e] == 0]
         if empty:
-            raise RuntimeError(f"pre-load gate: no clean rows for {', '.join(empty)}")
+            raise gates.QualityGateError("non_empty", f"no clean rows for {', '.join(empty)}")
         loaded = load_all(spark, state, prior, run, publish=False, clean_rows=clean_rows)
         record["load_counts"] = dict(loaded.rows_written)
         if not loaded.contract_ok:
