@@ -696,3 +696,8 @@ def warehouse_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     parts = [df.select(F.lit(name).alias("table_name"), "*") for name, df in changes.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def replay_nights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each night's run ended and what it published, from a new branch's raw files."""
+    return nightly.replay_nights(spark, _t(spark, tables_dir).raw_drops, _state(spark, "replay"))

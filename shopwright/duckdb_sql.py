@@ -528,6 +528,9 @@ cand_e AS (
   UNION ALL
   SELECT user_id, event, event_ts, page FROM wh_web_events WHERE NOT EXISTS (SELECT 1 FROM clean_e))"""
 
+# The four merged tables of a load: cand_c, cand_p, cand_o and cand_e.
+MERGED = _ALL + _CANDIDATES
+
 LOAD_ALL_SQL = _ALL + _CANDIDATES + """
 SELECT 'dim_customers' AS table_name, (SELECT count(*) FROM clean_c) AS rows_written,
        (SELECT count(*) FROM cand_c) AS rows_after

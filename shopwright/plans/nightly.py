@@ -11,6 +11,7 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from shopwright.sources.feeds import (
     staged_web_events,
 )
 from shopwright.sources.lineage import ADOPTED, earliest_versions, staged_orders
+from shopwright.sources.raw_files import Feeds, feeds_from_texts
 
 ENTITIES = ("customers", "products", "orders", "web_events")
 REJECT_TABLES = {"customers": "rej_customers", "products": "rej_products",
@@ -34,18 +36,6 @@ REPORTS = ("revenue_by_category", "top_customers", "daily_order_trend",
            "revenue_by_country", "order_status_breakdown", "rejects_summary")
 
 
-@dataclass
-class Feeds:
-    """This run's raw inputs: three snapshots and the order landing listing
-    (one row per data line of each landed file version, with
-    ``source_file``, ``file_mtime`` and ``line_no``)."""
-
-    customers: DataFrame
-    products: DataFrame
-    orders: DataFrame
-    web_events: DataFrame
-
-
 @dataclass
 class Prior:
     """What earlier runs left: the published warehouse and the ledger of
@@ -112,9 +102,13 @@ def adopt_orders(spark: SparkSession, state: RunState, landing: DataFrame,
 
 
 def stage_new_order_files(spark: SparkSession, state: RunState, gen: str, landing: DataFrame,
-                          run: str, loaded_at: dt.datetime) -> tuple[int, int]:
+                          run: str, loaded_at: dt.datetime,
+                          listing: DataFrame | None = None) -> tuple[int, int]:
     """Append the earliest version of every file name the ledger lacks.
 
+    ``listing`` names the landed files (``source_file``); without it only files
+    with data rows are known.
+
     Rows are written first, then the ledger entries, each as this run's
     partition: a replay of the run replaces both, and a crash between the
     two leaves rows that the replay overwrites. Returns (files, rows).
@@ -126,7 +120,8 @@ def stage_new_order_files(spark: SparkSession, state: RunState, gen: str, landin
     write_run_partition(fresh.observe(obs, F.count(F.lit(1)).alias("rows")),
                         state.order_staging(gen), run)
     rows = int(obs.get["rows"])
-    names = (fresh.select(F.col("source_file").alias("filename")).distinct()
+    landed = fresh if listing is None else listing.join(known, "source_file", "left_anti")
+    names = (landed.select(F.col("source_file").alias("filename")).distinct()
              .withColumn("loaded_at", F.lit(loaded_at).cast("timestamp")))
     files = write_counted_partition(names, state.ledger(gen), run)
     fresh.unpersist()
@@ -144,7 +139,8 @@ def extract_all(spark: SparkSession, feeds: Feeds, state: RunState, run: str,
                 gen = state.start_generation(spark)
             else:
                 gen = adopt_orders(spark, state, feeds.orders, prior_ledger)
-        return stage_new_order_files(spark, state, gen, feeds.orders, run, loaded_at)
+        return stage_new_order_files(spark, state, gen, feeds.orders, run, loaded_at,
+                                     feeds.order_files)
 
     cust, prod, events, (files, rows) = in_parallel(
         lambda: stage_snapshot(staged_customers(feeds.customers), state.staging("customers")),
@@ -310,6 +306,7 @@ class RunResult:
     failed_gate: str | None
     clean_rows: dict[str, int | None]
     record: dict
+    files_staged: int = 0
 
 
 def run_nightly(spark: SparkSession, feeds: Feeds, state: RunState, prior: Prior | None = None,
@@ -330,10 +327,12 @@ def run_nightly(spark: SparkSession, feeds: Feeds, state: RunState, prior: Prior
               "load_counts": None, "gates_passed": [], "error": None}
     clean_rows: dict[str, int | None] = {e: None for e in ENTITIES}
     failed_gate = None
+    files_staged = 0
     try:
         extracted = extract_all(spark, feeds, state, run, started, reset,
-                                prior.ledger if prior is not None else None)
-        record["extract_counts"] = {r["source"]: r["rows_staged"] for r in extracted.collect()}
+                                prior.ledger if prior is not None else None).collect()
+        record["extract_counts"] = {r["source"]: r["rows_staged"] for r in extracted}
+        files_staged = sum(r["files_staged"] or 0 for r in extracted)
         cleaned = transform_all(spark, state, started)
         clean_rows = dict(cleaned.clean_rows)
         record["transform_counts"] = dict(clean_rows)
@@ -361,7 +360,7 @@ def run_nightly(spark: SparkSession, feeds: Feeds, state: RunState, prior: Prior
         record["error"] = f"{type(err).__name__}: {err}"
     record["finished_at"] = now_utc()
     append_audit(spark, state, record)
-    return RunResult(record["status"], failed_gate, clean_rows, record)
+    return RunResult(record["status"], failed_gate, clean_rows, record, files_staged)
 
 
 AUDIT_SCHEMA = ("run_id string, started_at timestamp, finished_at timestamp, reset boolean, "
@@ -390,6 +389,36 @@ def outcome_frame(spark: SparkSession, result: RunResult) -> DataFrame:
         "orders_clean bigint, web_events_clean bigint")
 
 
+def replay_nights(spark: SparkSession, drops: DataFrame, state: RunState) -> DataFrame:
+    """Run the nightly job once per night on the landing folder as it then stood.
+
+    ``drops`` holds the files put into the folder before each night's run:
+    ``run_date``, ``file_name`` and ``content``. A file replaces an earlier one
+    of its name. Everything carries over in ``state``. One row per night: how the
+    run ended, the order files newly entered in the ledger, the clean counts, and
+    the orders and revenue published after it.
+    """
+    outcomes = []
+    for (night,) in drops.select("run_date").distinct().orderBy("run_date").collect():
+        latest = (drops.where(F.col("run_date") <= F.lit(night))
+                  .groupBy("file_name").agg(F.max("run_date").alias("run_date")))
+        gen = state.generation(spark)
+        if gen is not None:  # loaded order files need no second reading
+            loaded = state.read_ledger(spark, gen).select(F.col("filename").alias("file_name"))
+            latest = latest.join(loaded, "file_name", "left_anti")
+        files = (drops.join(latest, ["file_name", "run_date"], "left_semi")
+                 .select("file_name", "content", F.col("run_date").cast("timestamp").alias("landed")))
+        result = run_nightly(spark, feeds_from_texts(files), state)
+        live = state.warehouse.read(spark, "fact_orders")
+        orders, revenue = (0, None) if live is None else live.agg(F.count("*"), F.sum("amount")).first()
+        outcomes.append((night, result.status, result.failed_gate, result.files_staged,
+                         *[result.clean_rows[e] for e in ENTITIES], orders, revenue or Decimal(0)))
+    return spark.createDataFrame(
+        outcomes, "run_date date, status string, failed_gate string, files_staged bigint, "
+        "customers_clean bigint, products_clean bigint, orders_clean bigint, web_events_clean bigint, "
+        "published_orders bigint, published_revenue decimal(38,2)")
+
+
 # ------------------------------------------------------------------ reports
 
 def report_frames(orders: DataFrame, customers: DataFrame, products: DataFrame,

@@ -36,6 +36,15 @@ ORDER_COLUMNS = ("order_id", "customer_id", "product_id", "quantity",
                  "order_date", "amount", "status")
 EVENT_COLUMNS = ("user_id", "event", "ts_ms", "page")
 
+# Data columns of each feed, without the columns that place a row in its file.
+FEED_COLUMNS = {
+    "customer_feed": CUSTOMER_COLUMNS,
+    "product_feed": PRODUCT_COLUMNS,
+    "order_feed": ORDER_COLUMNS,
+    "web_event_feed": EVENT_COLUMNS,
+}
+CSV_FEEDS = ("customer_feed", "product_feed", "order_feed")
+
 CUSTOMER_FEED = _struct(
     "customer_id string, name string, email string, country string, "
     "signup_date string, line_no bigint")

@@ -19,20 +19,26 @@ from shopwright.sources.feeds import trim_headers
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder, columns bound by name to the known schema.
 
-    Column names are matched after stripping outer spaces. Columns the
-    schema does not know are dropped; a column the file lacks fails the
-    read, so a renamed column never slips through as nulls.
+    Column names are matched after stripping outer spaces. In a feed, a data
+    column that the table lacks is null, and an unknown column of a CSV feed
+    fails the read. Any other missing column fails the read too, so that a
+    warehouse column never slips through as nulls.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     schema = schemas.TABLES.get(name)
     if schema is None:
         return trim_headers(df)
     by_name = {c.strip(): c for c in df.columns}
-    missing = [f.name for f in schema.fields if f.name not in by_name]
+    optional = schemas.FEED_COLUMNS.get(name, ())
+    missing = [c for c in schema.names if c not in by_name and c not in optional]
     if missing:
         raise ValueError(f"table {name} lacks column(s) {missing}")
-    return df.select(*[F.col(f"`{by_name[f.name]}`").cast(f.dataType).alias(f.name)
-                       for f in schema.fields])
+    unknown = [c for c in by_name if c not in schema.names]
+    if unknown and name in schemas.CSV_FEEDS:
+        raise ValueError(f"table {name} has unknown column(s) {unknown}")
+    return df.select(*[
+        (F.col(f"`{by_name[f.name]}`") if f.name in by_name else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schema.fields])
 
 
 class Tables:
