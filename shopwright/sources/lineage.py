@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.functions.times import utc_day
+from shopwright.operators.materialize import materialize
 from shopwright.operators.numbering import number_rows
 from shopwright.schemas import ORDER_FEED
 from shopwright.sources.feeds import order_text
@@ -33,14 +34,17 @@ def file_versions(order_feed: DataFrame) -> DataFrame:
                  F.min_by("rows", "file_mtime").alias("data_rows")))
 
 
+def _first_landed(order_feed: DataFrame) -> DataFrame:
+    return order_feed.groupBy("source_file").agg(F.min("file_mtime").alias("file_mtime"))
+
+
 def earliest_versions(order_feed: DataFrame) -> DataFrame:
     """Rows of each file name's earliest version only.
 
-    The per-name table has one row per file, so the join back is small on
-    one side; Spark broadcasts it when its measured size allows.
+    The table of files is written first, so that its real size is known when the
+    join is planned: it is broadcast and the order rows are not shuffled by file.
     """
-    first = (order_feed.groupBy("source_file")
-             .agg(F.min("file_mtime").alias("file_mtime")))
+    first = materialize(_first_landed(order_feed), "order-files")
     return order_feed.join(first, ["source_file", "file_mtime"], "left_semi")
 
 
@@ -53,7 +57,8 @@ def staged_orders(order_feed: DataFrame, ledger: DataFrame) -> DataFrame:
 
     ``_seq`` is a struct (new_in_run, load_day, load_time, source_file, line_no);
     comparing it gives the staged order, so keep-first rules can take
-    ``min(_seq)`` without numbering the rows.
+    ``min(_seq)`` without numbering the rows. As in ``earliest_versions``, the
+    table of files is written first.
     """
     time = F.lit(None).cast("timestamp")
     if "run" in ledger.columns:
@@ -64,9 +69,9 @@ def staged_orders(order_feed: DataFrame, ledger: DataFrame) -> DataFrame:
               .groupBy("source_file").agg(F.min("__load").alias("__load"))
               .select("source_file", F.col("__load.day").alias("__load_day"),
                       F.col("__load.time").alias("__load_time")))
-    cols = [f.name for f in ORDER_FEED.fields] + ["__load_day", "__load_time"]
-    rows = (earliest_versions(order_text(order_feed))
-            .join(loaded, "source_file", "left").select(*cols))
+    files = materialize(_first_landed(order_feed).join(loaded, "source_file", "left"), "order-files")
+    rows = (order_text(order_feed).join(files, ["source_file", "file_mtime"])
+            .select(*ORDER_FEED.names, "__load_day", "__load_time"))
     seq = F.struct(F.col("__load_day").isNull().alias("new_in_run"),
                    F.col("__load_day").alias("load_day"),
                    F.col("__load_time").alias("load_time"),

@@ -63,3 +63,18 @@ def test_dedup_joins_back_on_the_unique_position(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     join_line = next(line for line in plan.splitlines() if "SortMergeJoin" in line)
     assert "[pos" in join_line and "[k" not in join_line
+
+
+def test_order_rows_are_not_shuffled_by_file(spark, sf001):
+    from shopwright.sources.lineage import earliest_versions, staged_orders
+    from shopwright.sources.tables import Tables
+    t = Tables(spark, sf001)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")
+    try:
+        plans = [plan_text(staged_orders(t.order_feed, t.file_ledger)),
+                 plan_text(earliest_versions(t.order_feed))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    for plan in plans:
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
