@@ -32,6 +32,7 @@ from shopwright.operators.dedup import keep_first
 from shopwright.operators.keys import check_foreign_key, key_set
 from shopwright.operators.materialize import materialize
 from shopwright.operators.profile import profile_table
+from shopwright.operators.quarantine import quarantine as _quarantine, write_rejects
 from shopwright.operators.rules import REASON, flag
 from shopwright.operators.upsert import upsert as _upsert
 from shopwright.plans import analytics, audit, entities, gates, identities, nightly, warehouse
@@ -282,22 +283,33 @@ def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- entities
 
-def clean_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_customer_rows(_t(spark, tables_dir))
+def _clean(spark: SparkSession, entity: str, tagged: DataFrame, state: RunState | None) -> DataFrame:
+    """Clean rows of an entity; its rejects go to the reject table of ``state``."""
+    state = state or _state(spark, f"clean-{entity}")
+    tagged = materialize(tagged, f"tagged-{entity}")
+    write_rejects(_quarantine(entities.rejects_of(entity, tagged), nightly.now_utc()),
+                  state.rejects(nightly.REJECT_TABLES[entity]))
+    return entities.CLEAN_OF[entity](tagged)
 
 
-def clean_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_product_rows(_t(spark, tables_dir))
+def clean_customers(spark: SparkSession, tables_dir: str, state: RunState | None = None) -> DataFrame:
+    tagged = entities.tag_customers(_t(spark, tables_dir).customer_feed)
+    return _clean(spark, "customers", tagged, state)
 
 
-def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return entities.clean_orders_of(tagged_orders(_t(spark, tables_dir)))
+def clean_products(spark: SparkSession, tables_dir: str, state: RunState | None = None) -> DataFrame:
+    tagged = entities.tag_products(_t(spark, tables_dir).product_feed)
+    return _clean(spark, "products", tagged, state)
 
 
-def clean_web_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_orders(spark: SparkSession, tables_dir: str, state: RunState | None = None) -> DataFrame:
+    return _clean(spark, "orders", tagged_orders(_t(spark, tables_dir)), state)
+
+
+def clean_web_events(spark: SparkSession, tables_dir: str, state: RunState | None = None) -> DataFrame:
     t = _t(spark, tables_dir)
-    return entities.clean_web_events_of(
-        entities.tag_web_events(t.web_event_feed, clean_customer_rows(t)))
+    tagged = entities.tag_web_events(t.web_event_feed, clean_customer_rows(t))
+    return _clean(spark, "web_events", tagged, state)
 
 
 # -------------------------------------------------------------- lineage

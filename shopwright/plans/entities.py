@@ -37,7 +37,7 @@ from shopwright.functions import (
 )
 from shopwright.operators.dedup import keep_first
 from shopwright.operators.keys import check_foreign_key, key_set
-from shopwright.operators.rules import REASON, first_reason, flag, kept
+from shopwright.operators.rules import REASON, first_reason, flag, kept, rejected
 from shopwright.sources.feeds import staged_customers, staged_products
 from shopwright.sources.lineage import SEQ
 
@@ -236,13 +236,6 @@ def clean_orders_of(tagged: DataFrame) -> DataFrame:
         "status", "source_file")
 
 
-def order_rejects_of(tagged: DataFrame) -> DataFrame:
-    """Rejected orders with standardised (never imputed) values."""
-    return tagged.where(F.col(REASON).isNotNull()).select(
-        "source_file", "line_no", "order_id", "customer_id", "product_id",
-        "status", "order_date", "quantity", "amount", REASON)
-
-
 # --------------------------------------------------------------- web events
 
 def tag_web_events(web_event_feed: DataFrame, clean_customers: DataFrame) -> DataFrame:
@@ -272,3 +265,21 @@ def clean_products_of(tagged: DataFrame) -> DataFrame:
 
 def clean_web_events_of(tagged: DataFrame) -> DataFrame:
     return kept(tagged).select("rec_no", "user_id", "event", "event_ts", "page")
+
+
+CLEAN_OF = {"customers": clean_customers_of, "products": clean_products_of,
+            "orders": clean_orders_of, "web_events": clean_web_events_of}
+
+# What a reject table keeps of each rejected row: standardised, never imputed values.
+REJECT_COLUMNS = {
+    "customers": (*schemas.DIM_CUSTOMERS.names, "line_no"),
+    "products": (*schemas.DIM_PRODUCTS.names, "line_no"),
+    "orders": ("source_file", "line_no", "order_id", "customer_id", "product_id",
+               "status", "order_date", "quantity", "amount"),
+    "web_events": ("rec_no", "user_id", "event", "event_ts", "page"),
+}
+
+
+def rejects_of(entity: str, tagged: DataFrame) -> DataFrame:
+    """Rejected rows of an entity with their reason."""
+    return rejected(tagged).select(*REJECT_COLUMNS[entity], REASON)

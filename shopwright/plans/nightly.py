@@ -181,11 +181,11 @@ def transform_all(spark: SparkSession, state: RunState, rejected_at: dt.datetime
     outcome_parts = {}
     clean_rows = {}
 
-    def finish(entity, tagged, clean, rejects):
+    def finish(entity, tagged):
         tagged = tagged.persist()
-        clean_rows[entity] = write_counted(clean(tagged), state.clean(entity))
+        clean_rows[entity] = write_counted(entities.CLEAN_OF[entity](tagged), state.clean(entity))
         obs = Observation()
-        counted = rejects(tagged).observe(
+        counted = entities.rejects_of(entity, tagged).observe(
             obs, *[F.count_if(F.col(REASON) == label).alias(label)
                    for label in entities.REASONS[entity]])
         write_counted(quarantine(counted, rejected_at), state.rejects(REJECT_TABLES[entity]))
@@ -194,22 +194,12 @@ def transform_all(spark: SparkSession, state: RunState, rejected_at: dt.datetime
         tagged.unpersist()
         return read_clean(spark, state, entity)
 
-    cust_cols = [f.name for f in schemas.DIM_CUSTOMERS.fields] + ["line_no"]
-    prod_cols = [f.name for f in schemas.DIM_PRODUCTS.fields] + ["line_no"]
     clean_c, clean_p = in_parallel(
-        lambda: finish("customers", entities.tag_customers(customers),
-                       entities.clean_customers_of,
-                       lambda t: t.where(F.col(REASON).isNotNull()).select(*cust_cols, REASON)),
-        lambda: finish("products", entities.tag_products(products),
-                       entities.clean_products_of,
-                       lambda t: t.where(F.col(REASON).isNotNull()).select(*prod_cols, REASON)))
+        lambda: finish("customers", entities.tag_customers(customers)),
+        lambda: finish("products", entities.tag_products(products)))
     in_parallel(
-        lambda: finish("orders", entities.tag_orders(orders, clean_c, clean_p),
-                       entities.clean_orders_of, entities.order_rejects_of),
-        lambda: finish("web_events", entities.tag_web_events(events, clean_c),
-                       entities.clean_web_events_of,
-                       lambda t: t.where(F.col(REASON).isNotNull())
-                       .select("rec_no", "user_id", "event", "event_ts", "page", REASON)))
+        lambda: finish("orders", entities.tag_orders(orders, clean_c, clean_p)),
+        lambda: finish("web_events", entities.tag_web_events(events, clean_c)))
     rows = [r for entity in ENTITIES for r in outcome_parts[entity]]
     counts = spark.createDataFrame(rows, "entity string, outcome string, rows bigint")
     return Cleaned(counts, clean_rows)

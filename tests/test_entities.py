@@ -102,7 +102,7 @@ def test_negative_amount_and_bad_date_are_kept(spark):
 
 def test_reject_keeps_unimputed_values(spark):
     t = _orders(spark, [("O1", "C1", "P1", "2.7", "2024-01-01", None, "lost")])
-    rej = E.order_rejects_of(t).first()
+    rej = E.rejects_of("orders", t).first()
     assert (rej["reason"], rej["quantity"], rej["amount"]) == ("unknown status", Decimal("2.7"), None)
 
 

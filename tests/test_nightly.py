@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from shopwright import catalog
 from shopwright.plans import nightly
 from shopwright.plans.state import RunState
 from shopwright.sources.tables import Tables
@@ -133,3 +134,14 @@ def test_customer_arriving_later_rescues_earlier_order(spark, scratch):
     assert second.clean_rows["orders"] == 2
     ids = {r["order_id"] for r in state.warehouse.read(spark, "fact_orders").collect()}
     assert ids == {"O001", "O002"}
+
+
+def test_cleaning_an_entity_quarantines_its_rejects(spark, sf001, scratch):
+    state, t = RunState(scratch), Tables(spark, sf001)
+    staged = {"customers": t.customer_feed, "products": t.product_feed, "web_events": t.web_event_feed,
+              "orders": catalog.scan_with_lineage(spark, sf001)}
+    for entity, table in nightly.REJECT_TABLES.items():
+        clean = getattr(catalog, f"clean_{entity}")(spark, sf001, state)
+        rejects = spark.read.parquet(state.rejects(table))
+        assert rejects.where("reason IS NULL OR rejected_at IS NULL").isEmpty()
+        assert clean.count() + rejects.count() == staged[entity].count()

@@ -5,7 +5,7 @@ import pytest
 
 from shopwright import catalog
 
-HEAVY = ("clean_orders", "clean_customers", "clean_web_events", "revenue_by_category",
+HEAVY = ("rejects_by_day", "dedup_customer_email", "events_user_fk", "revenue_by_category",
          "top_customers", "reject_rate_by_file", "gate_orphan_foreign_keys", "load_customers",
          "profile_columns")
 
