@@ -4,7 +4,8 @@ Money sums are exact decimals rounded half away from zero to cents.
 Reports that join orders to a dimension first aggregate orders per
 dimension key (partial aggregation collapses a hot customer or product
 on the map side), then join the much smaller per-key table, then
-aggregate per attribute. No report filters on status: cancelled orders
+aggregate per attribute. A run that writes all reports sums the orders once
+(``order_totals``) and builds them from that. No report filters on status: cancelled orders
 count as revenue.
 """
 
@@ -36,12 +37,40 @@ def mean_cents(total: str, n: str) -> Column:
     return F.when(F.col(n) > 0, (signed / 100).cast(MONEY))
 
 
+def _measures(orders: DataFrame) -> DataFrame:
+    """What reports sum. A row of ``order_totals`` has it; an order row is a total of one."""
+    if "n_rows" in orders.columns:
+        return orders
+    return (orders.withColumn("n_rows", F.lit(1))
+            .withColumn("n_ids", F.col("order_id").isNotNull().cast("int"))
+            .withColumn("n_amounts", F.col("amount").isNotNull().cast("int")))
+
+
+def _totals() -> list[Column]:
+    return [F.sum("n_rows").alias("n_rows"), F.sum("n_ids").alias("n_ids"),
+            F.sum("n_amounts").alias("n_amounts"), F.sum("amount").alias("amount")]
+
+
+def order_totals(orders: DataFrame) -> DataFrame:
+    """Orders summed for all reports in one scan.
+
+    ``totals_by`` tells which rows hold totals by product, by customer and day, and
+    by status. Each report takes the rows of its kind in place of order rows.
+    """
+    keys = ["product_id", "customer_id", "order_date", "status"]
+    kind = (F.when(F.grouping("product_id") == 0, "product")
+            .when(F.grouping("status") == 0, "status").otherwise("customer_day"))
+    return (_measures(orders)
+            .groupingSets([["product_id"], ["customer_id", "order_date"], ["status"]], *keys)
+            .agg(kind.alias("totals_by"), *_totals()))
+
+
 def _per_key(orders: DataFrame, key: str) -> DataFrame:
-    return (orders.where(F.col(key).isNotNull())
+    return (_measures(orders).where(F.col(key).isNotNull())
             .groupBy(key)
-            .agg(F.count("order_id").alias("__orders"),
+            .agg(F.sum("n_ids").alias("__orders"),
                  F.sum("amount").alias("__revenue"),
-                 F.count("amount").alias("__amounts"),
+                 F.sum("n_amounts").alias("__amounts"),
                  F.max("order_date").alias("__last")))
 
 
@@ -82,8 +111,8 @@ def top_customers(orders: DataFrame, customers: DataFrame, n: int = 10) -> DataF
 
 def daily_order_trend(orders: DataFrame) -> DataFrame:
     """order_date, orders, revenue, unique_customers; by date ascending."""
-    return (orders.groupBy("order_date")
-            .agg(F.count(F.lit(1)).alias("orders"),
+    return (_measures(orders).groupBy("order_date")
+            .agg(F.sum("n_rows").alias("orders"),
                  money(F.sum("amount")).alias("revenue"),
                  F.count_distinct("customer_id").alias("unique_customers"))
             .orderBy("order_date"))
@@ -115,8 +144,8 @@ def revenue_by_country(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def order_status_breakdown(orders: DataFrame) -> DataFrame:
     """status, count, value; most frequent first."""
-    return (orders.groupBy("status")
-            .agg(F.count(F.lit(1)).alias("count"),
+    return (_measures(orders).groupBy("status")
+            .agg(F.sum("n_rows").alias("count"),
                  money(F.sum("amount")).alias("value"))
             .orderBy(F.desc("count"), F.asc("status")))
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright import schemas
+from shopwright.operators.materialize import materialize
 from shopwright.operators.quarantine import quarantine
 from shopwright.operators.rules import REASON
 from shopwright.plans import analytics, entities, gates, warehouse
@@ -411,14 +412,18 @@ def replay_nights(spark: SparkSession, drops: DataFrame, state: RunState) -> Dat
 
 # ------------------------------------------------------------------ reports
 
-def report_frames(orders: DataFrame, customers: DataFrame, products: DataFrame,
+def report_frames(totals: DataFrame, customers: DataFrame, products: DataFrame,
                   rejects: dict[str, DataFrame], n: int = 10) -> dict[str, DataFrame]:
+    """All reports, from orders summed by ``analytics.order_totals``."""
+    def by(kind: str) -> DataFrame:
+        return totals.where(F.col("totals_by") == kind)
+
     return {
-        "revenue_by_category": analytics.revenue_by_category(orders, products),
-        "top_customers": analytics.top_customers(orders, customers, n),
-        "daily_order_trend": analytics.daily_order_trend(orders),
-        "revenue_by_country": analytics.revenue_by_country(orders, customers),
-        "order_status_breakdown": analytics.order_status_breakdown(orders),
+        "revenue_by_category": analytics.revenue_by_category(by("product"), products),
+        "top_customers": analytics.top_customers(by("customer_day"), customers, n),
+        "daily_order_trend": analytics.daily_order_trend(by("customer_day")),
+        "revenue_by_country": analytics.revenue_by_country(by("customer_day"), customers),
+        "order_status_breakdown": analytics.order_status_breakdown(by("status")),
         "rejects_summary": analytics.rejects_summary(rejects),
     }
 
@@ -427,15 +432,16 @@ def report_tables(spark: SparkSession, state: RunState, orders: DataFrame, custo
                   products: DataFrame, rejects: dict[str, DataFrame]) -> DataFrame:
     """Write the six reports; one row per report with its row count.
 
-    The three warehouse tables are read once and cached for all reports.
+    Orders are read and summed once, and the sums written; the five sales
+    reports read those. Only the customers' report columns are cached.
     """
-    cached = [df.persist() for df in (orders, customers, products)]
+    totals = materialize(analytics.order_totals(orders), "order-totals")
+    people = customers.select("customer_id", "name", "country").persist()
     try:
-        frames = report_frames(*cached, rejects)
+        frames = report_frames(totals, people, products, rejects)
         counts = in_parallel(*[(lambda n=name: write_counted(frames[n], state.report(n)))
                                for name in REPORTS])
-        rows = [(pos, name, n) for pos, (name, n) in enumerate(zip(REPORTS, counts), 1)]
     finally:
-        for df in cached:
-            df.unpersist()
+        people.unpersist()
+    rows = [(pos, name, n) for pos, (name, n) in enumerate(zip(REPORTS, counts), 1)]
     return spark.createDataFrame(rows, "position int, report string, rows bigint")

@@ -46,7 +46,7 @@ def test_join_keys_filter_reaches_the_scan(spark, sf001):
 def test_reports_aggregate_before_joining(spark, sf001):
     plan = plan_text(catalog.revenue_by_country(spark, sf001))
     join_at = plan.find("Join")
-    per_customer = plan.find("partial_count(order_id")
+    per_customer = plan.find("partial_sum(n_ids")
     assert join_at != -1 and per_customer > join_at, "orders are aggregated below the join"
 
 

@@ -9,7 +9,8 @@ from shopwright import schemas
 from shopwright.catalog import outside_domain
 from shopwright.operators.changes import merge_changes
 from shopwright.plans import analytics, audit, entities, identities
-from shopwright.plans.nightly import AUDIT_SCHEMA
+from shopwright.plans.nightly import AUDIT_SCHEMA, report_tables
+from shopwright.plans.state import RunState
 
 DAY = dt.date
 
@@ -72,6 +73,25 @@ def test_order_status_breakdown(orders):
         ("Shipped", 3, D("31.01")), ("Cancelled", 1, D("10.01")), ("Pending", 1, D("4.00"))]
 
 
+def test_written_reports_equal_single_ones(spark, scratch, orders, customers, products):
+    blank = spark.createDataFrame([(None, None, None, None, None, None, None)], schemas.FACT_ORDERS)
+    orders = orders.union(blank).union(blank)
+    rejects = {"rej_a": spark.createDataFrame([("x",)], "reason string")}
+    single = {
+        "revenue_by_category": analytics.revenue_by_category(orders, products),
+        "top_customers": analytics.top_customers(orders, customers),
+        "daily_order_trend": analytics.daily_order_trend(orders),
+        "revenue_by_country": analytics.revenue_by_country(orders, customers),
+        "order_status_breakdown": analytics.order_status_breakdown(orders),
+        "rejects_summary": analytics.rejects_summary(rejects)}
+    state = RunState(scratch)
+    written = rows(report_tables(spark, state, orders, customers, products, rejects))
+    assert written == [(i, name, df.count()) for i, (name, df) in enumerate(single.items(), 1)]
+    for name, df in single.items():
+        found = spark.read.parquet(state.report(name))
+        assert found.dtypes == df.dtypes and sorted(map(repr, found.collect())) == sorted(map(repr, df.collect()))
+
+
 def test_rejects_summary(spark):
     a = spark.createDataFrame([("x",), ("x",), ("y",)], "reason string")
     assert rows(analytics.rejects_summary({"rej_b": a.limit(0), "rej_a": a})) == [
