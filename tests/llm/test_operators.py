@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -106,6 +107,48 @@ def test_personal_data():
     assert pii.redact("to a@b.c now", pii.find("to a@b.c now")) == "to <EMAIL> now"
 
 
+def scrambled(alphabet, n=1500, seed=5):
+    """Made-up strings of random characters, to reach cases that nobody thinks of."""
+    rng = np.random.default_rng(seed)
+    return ["".join(rng.choice(list(alphabet), rng.integers(0, 60))) for _ in range(n)]
+
+
+def test_certain_kinds_match_their_patterns():
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "card": r"[0-9]([ -]?[0-9])+",
+             "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
+
+    def valid(kind, found):
+        digits = re.sub("[^0-9]", "", found)
+        doubled = sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits)))
+        return {"email": True, "card": 14 <= len(digits) <= 19 and doubled % 10 == 0,
+                "ip": kind == "ip" and all(int(p) <= 255 for p in found.split(".")),
+                "phone": 10 <= len(digits) <= 15}[kind]
+
+    hits = dict.fromkeys(plain, 0)
+    for text in scrambled("@@.a1-") + scrambled("0123.. ") + scrambled("0123456789012345 -") + scrambled("+012345678901 (.٣"):
+        spans = pii.find(text)
+        for kind, pattern in plain.items():
+            wanted = [m.span() for m in re.finditer(pattern, text) if valid(kind, m[0])]
+            assert [(a, b) for k, a, b, _ in spans if k == kind] == wanted, text
+            hits[kind] += len(wanted)
+    assert min(hits.values()) > 20
+
+
+def test_rule_counts_match_a_plain_count(spark):
+    texts = TEXTS + scrambled("ab#| \n\n\té\u2003", 300)
+    ratios = np.zeros(target_ratio.BUCKETS, np.float32)
+    found = {r.doc_id: r for r in target_ratio.judge(documents(spark, texts), ratios).collect()}
+    for i, text in enumerate(texts):
+        text = text or ""
+        words, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]
+        runs = [tuple(words[k:k + 5]) for k in range(len(words) - 4)]
+        times = Counter(runs)
+        repeated = len({k + j for k, run in enumerate(runs) if times[run] > 1 for j in range(5)})
+        failed = len(words) < 10 or 100 * repeated > 20 * len(words)
+        assert tuple(found[i])[-8:] == (len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)),
+                                        len(lines) - len(set(lines)), repeated, failed, 0.0, not failed)
+
+
 def test_quality_rules_prefer_trusted_text(spark):
     good = [" ".join(f"good{(i * k) % 53}" for k in range(1, 40)) for i in range(1, 30)]
     bad = [" ".join(f"bad{(i * k) % 53}" for k in range(1, 40)) for i in range(1, 30)]
