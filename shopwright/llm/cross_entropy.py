@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.llm.texts import hashed_words, mixed, pieces, raw_texts
+from shopwright.llm.texts import groups, hashed_words, mixed, pieces, raw_texts
 
 #: Hashed word ids; the last one stands for the start of a text.
 WORDS = 1 << 18
@@ -68,10 +68,10 @@ def word_counts(documents: DataFrame) -> np.ndarray:
 
 def score(documents: DataFrame, target: str) -> DataFrame:
     """(doc_id, n_words, score) of every document; ``target`` names a boolean column."""
-    spark = documents.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(F.col(target), F.lit(False)).alias("target"))
-    context = word_counts(rows).astype(np.float32)
+    counts = word_counts(rows)
+    buckets = groups(documents.sparkSession, counts[0, :-1].sum())
+    context = counts.astype(np.float32)
     words = context[:, :-1] + np.float32(1)
     share = (words / words.sum(1, keepdims=True, dtype=np.float64)).astype(np.float32)
 
@@ -121,9 +121,9 @@ def score(documents: DataFrame, target: str) -> DataFrame:
         part = (mixed(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         order = order[known[order]]
-        groups = np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []
-        return pa.table([pa.array([int(part[g[0]]) for g in groups], pa.int64()),
-                         *(pa.array([c[g].tobytes() for g in groups], pa.binary()) for c in columns)],
+        parts = np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []
+        return pa.table([pa.array([int(part[g[0]]) for g in parts], pa.int64()),
+                         *(pa.array([c[g].tobytes() for g in parts], pa.binary()) for c in columns)],
                         names=["part", "ids", "n", "loss"])
 
     def gathered(group: pa.Table) -> pa.Table:

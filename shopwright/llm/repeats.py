@@ -11,8 +11,9 @@ one block only the first is sent on, the others are known to be repeats. So a
 passage that a third of all documents share sends one entry per block, not
 one per document. Entries go, many per row and with their bytes laid out in
 planes that compress well, to a task chosen by hash, which marks all but the
-first of equal windows. The repeated positions, packed again, are then gathered by
-document.
+first of equal windows. The number of groups that entries are dealt into grows with
+the corpus, so that each fits in memory. The repeated positions, packed again, are
+then gathered by document.
 
 Equal words always give equal hashes. Different windows get the same 64-bit
 hash with a chance of n * n / 2**65 for n windows in all.
@@ -33,11 +34,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopwright.llm.texts import covered, hashed_words, mixed, pieces, raw_texts, windows
+from shopwright.llm.texts import covered, groups, hashed_words, mixed, pieces, raw_texts, windows
 
 WINDOW = 20
 #: Text hashed as one block.
 BLOCK_BYTES = 4 << 20
+#: Low guess of a word's length with the space behind it; only sizes the groups.
+WORD_BYTES = 4
 
 _WORD = re.compile(rb"[^ \t-\r]+")
 
@@ -68,8 +71,8 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Documents without repeated windows have no row.
     """
-    spark = documents.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    buckets = groups(documents.sparkSession, size / WORD_BYTES)
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in pieces(batches, max_bytes=BLOCK_BYTES):
@@ -120,10 +123,10 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         ids, starts = ids[repeat], starts[repeat]
         part = (mixed(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
         order = np.lexsort((starts, ids, part))
-        groups = np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []
-        return pa.table({"part": pa.array([int(part[g[0]]) for g in groups], pa.int64()),
-                         "ids": pa.array([_planes(_steps(ids[g])) for g in groups], pa.binary()),
-                         "starts": pa.array([_planes(_steps(starts[g])) for g in groups], pa.binary())})
+        parts = np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []
+        return pa.table({"part": pa.array([int(part[g[0]]) for g in parts], pa.int64()),
+                         "ids": pa.array([_planes(_steps(ids[g])) for g in parts], pa.binary()),
+                         "starts": pa.array([_planes(_steps(starts[g])) for g in parts], pa.binary())})
 
     def gathered(group: pa.Table) -> pa.Table:
         ids, starts = _positions(group.to_pylist())

@@ -13,10 +13,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 #: Odd base of the rolling hash, and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
+#: Words that a group dealt by hash holds on average, at most; bounds a task's memory.
+GROUP_WORDS = 8_000_000
+
+
+def groups(spark: SparkSession, words: float) -> int:
+    """Into how many groups to deal ``words`` words.
+
+    There is at least one group for each shuffle partition. A task that gets
+    several works on them one after another.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-int(words) // GROUP_WORDS))
 
 
 def pieces(batches: Iterable[pa.RecordBatch], text: str = "text",

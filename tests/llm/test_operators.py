@@ -50,7 +50,9 @@ def test_odd_rows_and_empty_tables(spark, name):
     assert operators()[name](rows.where("doc_id > 1000")).count() == 0
 
 
-def test_repeats_match_a_plain_scan(spark):
+@pytest.mark.parametrize("group_words", [8_000_000, 300])
+def test_repeats_match_a_plain_scan(spark, monkeypatch, group_words):
+    monkeypatch.setattr("shopwright.llm.texts.GROUP_WORDS", group_words)
     other = " ".join(f"w{i}" for i in range(40))
     texts = [*TEXTS, other, f"start {other} end", f"{other} {other}", other]
     found = {r.doc_id: r for r in repeats.remove_repeats(documents(spark, texts)).collect()}
@@ -220,12 +222,15 @@ def test_vector_search(spark):
     assert vector_search.search(table.where("vec_id > 5000"), "vec_id", "v", F.lit(True)).count() == 0
 
 
-def test_cross_entropy_prefers_the_target(spark):
+def test_cross_entropy_prefers_the_target(spark, monkeypatch):
     texts = [f"alpha beta gamma {i} delta alpha beta" for i in range(20)] + [f"one two three {i} four one two" for i in range(20)]
     rows = documents(spark, texts).withColumn("good", F.col("doc_id") < 10)
     scores = {r.doc_id: r.score for r in cross_entropy.score(rows, "good").collect()}
     assert max(scores[i] for i in range(20)) < min(scores[i] for i in range(20, 40))
     assert scores[None] is None
+    monkeypatch.setattr("shopwright.llm.texts.GROUP_WORDS", 5)
+    for r in cross_entropy.score(rows, "good").collect():
+        assert r.score == pytest.approx(scores[r.doc_id])
 
 
 def test_jobs_hash_what_was_kept(spark, tables_root):
