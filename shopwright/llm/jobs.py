@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from shopwright.llm import (bpe, cross_entropy, language_id, line_quality, packing, pii, repeats, simhash,
                             target_ratio, vector_search)
 from shopwright.llm.labelled import held_out, sample
+from shopwright.operators.materialize import materialize
 
-#: Labelled documents that serve as trusted text, at most.
+#: Labelled documents that the quality rules learn trusted text from, at most.
 TRUSTED_ROWS = 20_000
 #: Labelled documents that the line model is fitted on, at most.
 TRAINING_ROWS = 4_000
@@ -34,16 +35,33 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _trusted(labels: DataFrame) -> DataFrame:
+    return labels.where("quality = 1 AND coalesce(toxic, 0) = 0")
+
+
 def mark_trusted(documents: DataFrame, labels: DataFrame, rows: int = TRUSTED_ROWS) -> DataFrame:
     """``documents`` with a boolean column ``__trusted``: labelled good and not toxic.
 
     At most ``rows`` labelled documents are marked, so their ids can be broadcast.
     """
-    good = (sample(labels.where("quality = 1 AND coalesce(toxic, 0) = 0"), rows)
+    good = (sample(_trusted(labels), rows)
             .select(F.col("doc_id").alias("__id")).distinct().withColumn("__trusted", F.lit(True)))
     return documents.join(F.broadcast(good), F.col("doc_id") == F.col("__id"), "left").drop("__id")
 
 
+def mark_all_trusted(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Like ``mark_trusted``, for any number of labelled documents.
+
+    One row holds the marks of 64 neighbouring ids as bits. The rows are written
+    first, so that Spark knows their size and moves the texts only if they are many.
+    """
+    marks = materialize(_trusted(labels).where("doc_id IS NOT NULL").groupBy(F.expr("doc_id >> 6").alias("__ids"))
+                        .agg(F.expr("bit_or(1L << int(doc_id & 63))").alias("__bits")), "trusted")
+    return (documents.join(marks, F.expr("doc_id >> 6") == F.col("__ids"), "left")
+            .withColumn("__trusted", F.expr("coalesce((__bits >> int(doc_id & 63)) & 1 = 1, false)"))
+            .drop("__ids", "__bits"))
+
+
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule counts and the verdict of the quality rules for every document."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -124,4 +142,4 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_entropy_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more every document is like trusted text than like the corpus."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
-    return cross_entropy.score(mark_trusted(documents, table(spark, tables_dir, "labels")), "__trusted")
+    return cross_entropy.score(mark_all_trusted(documents, table(spark, tables_dir, "labels")), "__trusted")

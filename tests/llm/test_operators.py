@@ -233,6 +233,16 @@ def test_cross_entropy_prefers_the_target(spark, monkeypatch):
         assert r.score == pytest.approx(scores[r.doc_id])
 
 
+def test_target_model_learns_from_all_trusted_documents(spark, scratch, monkeypatch):
+    from shopwright.llm import jobs
+    rows = spark.range(25_000).selectExpr("id AS doc_id", "'a b' AS text", "int(id % 25 > 0) AS quality", "0 AS toxic")
+    for name in ("documents", "labels"):
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+    monkeypatch.setattr(cross_entropy, "score", lambda documents, target: documents.where(target))
+    marked = jobs.cross_entropy_scores(spark, scratch)
+    assert {r.doc_id for r in marked.collect()} == {i for i in range(25_000) if i % 25}
+
+
 def test_jobs_hash_what_was_kept(spark, tables_root):
     from shopwright.llm import jobs
     folder = os.path.join(tables_root, "sf0.001")
