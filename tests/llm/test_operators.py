@@ -109,6 +109,16 @@ def test_personal_data():
     assert pii.redact("to a@b.c now", pii.find("to a@b.c now")) == "to <EMAIL> now"
 
 
+def test_every_iban_is_found():
+    # Published example numbers of the IBAN registry, none of them a real account.
+    ibans = ["DE89370400440532013000", "GB82WEST12345698765432", "LC55HEMM000100010012001200023015",
+             "SC18SSCB11010000000000001497USD", "EG380019000500000000263180002", "VA59001123000012345678",
+             "NO9386011117947", "RU0304452522540817810538091310419"]
+    for text in (" ".join(ibans), "".join(ibans), "DE00 " + " ".join(ibans)):
+        assert [text[a:b] for kind, a, b, _ in pii.find(text) if kind == "iban"] == ibans
+    assert pii.redact(" ".join(ibans[:2]), pii.find(" ".join(ibans[:2]))) == "<IBAN> <IBAN>"
+
+
 def scrambled(alphabet, n=1500, seed=5):
     """Made-up strings of random characters, to reach cases that nobody thinks of."""
     rng = np.random.default_rng(seed)
