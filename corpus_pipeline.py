@@ -47,10 +47,21 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    copies = (simhash.near_duplicates(docs).where("doc_id <> component_id")
-              .select(F.col("doc_id").alias("__copy")))
-    return docs.join(copies, F.col("doc_id") == F.col("__copy"), "left_anti")
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Every row counts for itself, whatever its id: of near duplicates that share an
+    id or have none, one stays, and different texts that share an id are judged
+    apart. A row without an id stays only if no row of its group has one.
+    """
+    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
+    groups = (simhash.near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"))
+              .select(F.col("doc_id").alias("__row"), "component_id"))
+    first = (rows.select("__row", "doc_id").join(groups, "__row").groupBy("component_id")
+             .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "__row")).alias("first"))
+             .select("first.__row"))
+    # Written first, so that Spark knows their size and moves the texts only if they are many.
+    copies = materialize(rows.select("__row").join(first, "__row", "left_anti"), "copies")
+    return rows.join(copies, "__row", "left_anti").drop("__row")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -91,6 +91,14 @@ def test_simhash_components(spark):
     assert simhash.fingerprint([b"Two  WORDS"])[0] == one
 
 
+def test_one_near_duplicate_stays_whatever_the_ids(spark):
+    import corpus_pipeline
+    other, third = "entirely different words stand here in this text", "and a third text that is like none of the others"
+    rows = [(5, SENTENCE), (5, SENTENCE), (None, SENTENCE), (3, SENTENCE), (3, other), (None, third), (None, third)]
+    kept = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, SENTENCE), (3, other), (None, third)], key=str)
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 102), (101, 102), (7, 7)], "a long, b long")
     roots = {r.node: r.root for r in components(links).collect()}
