@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwright.llm import (bpe, cross_entropy, language_id, line_quality, packing, pii, repeats, simhash,
-                            target_ratio, vector_search)
+from shopwright.llm import (bpe, chat, cross_entropy, language_id, line_quality, packing, periodic, pii, repeats,
+                            simhash, spelling, target_ratio, vector_search)
 from shopwright.llm.labelled import held_out, sample
 from shopwright.operators.materialize import materialize
 
@@ -143,3 +143,38 @@ def cross_entropy_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more every document is like trusted text than like the corpus."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
     return cross_entropy.score(mark_all_trusted(documents, table(spark, tables_dir, "labels")), "__trusted")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Conversations (``conv_id``, ``turn``, ``role``, ``text``) formatted for training, as digests.
+
+    Everything is read back from the training text and its loss mask.
+    """
+    formatted = chat.format_conversations(turns.withColumn("parts", chat.text_part(F.col("text"))))
+    read = (formatted.withColumn("written", chat.joined(F.col("segments")))
+            .withColumn("learned", chat.learned_text(F.col("segments")))
+            .withColumn("turns", chat.read_turns(F.col("written"))))
+    listed = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                       F.sha2(listed.cast("binary"), 256).alias("turns_sha256"),
+                       F.length("learned").cast("long").alias("loss_chars"),
+                       F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+                       F.length("written").cast("long").alias("formatted_chars"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Runs of every document, the one with most periods, and a hash of the text without repetitions."""
+    found = periodic.find_runs(documents.select("doc_id", "text"))
+    best = F.aggregate("runs", F.element_at(F.col("runs"), 1), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("best", F.when(F.size("runs") > 0, best))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+                    F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256")))
+
+
+def spelling_variants(documents: DataFrame) -> DataFrame:
+    """Frequent words of all documents with their more frequent spellings."""
+    return spelling.variants(documents)
