@@ -13,14 +13,16 @@ one per document. Entries go, many per row and with their bytes laid out in
 planes that compress well, to a task chosen by hash, which marks all but the
 first of equal windows. The number of groups that entries are dealt into grows with
 the corpus, so that each fits in memory. The repeated positions, packed again, are
-then gathered by document.
+gathered by document and merged into stretches of words to remove. These are written
+first, so that Spark knows their size and moves the texts only if there are many.
 
 Equal words always give equal hashes. Different windows get the same 64-bit
 hash with a chance of n * n / 2**65 for n windows in all.
 
 Edge cases: null texts and texts shorter than a window stay as they are. Rows
-without a ``doc_id`` are not compared and stay as they are. Ids are expected
-to be unique; rows that repeat an id count as one document.
+without a key are not compared and stay as they are. The key is expected to be
+unique; rows that repeat one count as one document, and a table in which that may
+happen needs another key column.
 """
 
 from __future__ import annotations
@@ -34,7 +36,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopwright.llm.texts import covered, groups, hashed_words, mixed, pieces, raw_texts, windows
+from shopwright.llm.texts import groups, hashed_words, mixed, pieces, raw_texts, windows
+from shopwright.operators.materialize import materialize
 
 WINDOW = 20
 #: Text hashed as one block.
@@ -66,10 +69,18 @@ def _positions(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([np.cumsum(_from_planes(r["starts"], np.uint32), dtype=np.uint32) for r in rows]))
 
 
-def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, starts): word positions of repeated windows, as packed 32-bit numbers.
+def merged(starts: np.ndarray, window: int) -> np.ndarray:
+    """First and end of every stretch of words that windows at ``starts`` (ascending) cover."""
+    new = np.flatnonzero(np.diff(starts, prepend=-window - 1) > window)
+    last = np.append(new[1:], len(starts)) - 1
+    return np.column_stack([starts[new], starts[last] + window])
 
-    Documents without repeated windows have no row.
+
+def repeated_stretches(documents: DataFrame, key: str = "doc_id", window: int = WINDOW) -> DataFrame:
+    """(doc_id, stretches): the words of each document that repeated windows cover.
+
+    ``doc_id`` is the value of ``key``; ``stretches`` holds the first word of each stretch
+    and the one behind it, as packed 32-bit numbers. Documents without repeats have no row.
     """
     size = documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = groups(documents.sparkSession, size / WORD_BYTES)
@@ -133,40 +144,37 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         order = np.lexsort((starts, ids))
         ids, starts = ids[order], starts[order]
         cuts = np.flatnonzero(np.diff(ids)) + 1
-        return pa.table({"doc_id": ids[np.concatenate([[0], cuts])],
-                         "starts": pa.array([s.tobytes() for s in np.split(starts, cuts)], pa.binary())})
+        found = [merged(s.astype(np.int64), window).astype(np.uint32).tobytes() for s in np.split(starts, cuts)]
+        return pa.table({"doc_id": ids[np.concatenate([[0], cuts])], "stretches": pa.array(found, pa.binary())})
 
-    return (documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+    return (documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc_id"), "text")
             .mapInArrow(hashed, "bucket long, known boolean, ids binary, starts binary, keys binary")
             .groupBy("bucket").applyInArrow(marked, "part long, ids binary, starts binary")
-            .groupBy("part").applyInArrow(gathered, "doc_id long, starts binary"))
+            .groupBy("part").applyInArrow(gathered, "doc_id long, stretches binary"))
 
 
-def cut(text: bytes, starts: np.ndarray, window: int = WINDOW) -> tuple[bytes, int, int]:
-    """``text`` without the words that windows at ``starts`` cover; words before, words removed.
+def cut(text: bytes, stretches: np.ndarray) -> tuple[bytes, int, int]:
+    """``text`` without the words of ``stretches``; words before, words removed.
 
     A removed word takes the white space behind it along.
     """
     places = np.array([m.start() for m in _WORD.finditer(text)] + [len(text)])
-    total = len(places) - 1
-    gone = covered(starts[starts + window <= total], window, total)
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
     kept, at = [], 0
-    for begin, end in edges.reshape(-1, 2):
+    for begin, end in stretches:
         kept.append(text[at:places[begin]])
         at = places[end]
-    return b"".join([*kept, text[at:]]), total, int(gone.sum())
+    return b"".join([*kept, text[at:]]), len(places) - 1, int(np.diff(stretches).sum())
 
 
-def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeats(documents: DataFrame, key: str = "doc_id", window: int = WINDOW) -> DataFrame:
     """``documents`` with repeated passages cut from ``text``, plus ``n_words`` and ``n_removed``.
 
-    ``n_words`` counts the words before the cut. Existing columns of these two
-    names are replaced.
+    ``key`` names the column that tells documents apart and puts them in order. ``n_words``
+    counts the words before the cut. Existing columns of these two names are replaced.
     """
     rest = documents.drop("n_words", "n_removed")
-    found = repeated_windows(documents, window).toDF("__doc_id", "__starts")
-    joined = rest.join(found, F.col("doc_id") == F.col("__doc_id"), "left").drop("__doc_id")
+    found = materialize(repeated_stretches(documents, key, window).toDF("__doc_id", "__stretches"), "repeats")
+    joined = rest.join(found, F.col(key) == F.col("__doc_id"), "left").drop("__doc_id")
     schema = T.StructType([*rest.schema.fields, T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType())])
     at = rest.columns.index("text")
@@ -174,9 +182,9 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     def cleaned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             texts, counts = [], []
-            for text, starts in zip(piece["text"].cast(pa.binary()).to_pylist(), piece["__starts"].to_pylist()):
-                if starts:
-                    text, total, gone = cut(text, np.frombuffer(starts, np.uint32).astype(np.int64), window)
+            for text, found in zip(piece["text"].cast(pa.binary()).to_pylist(), piece["__stretches"].to_pylist()):
+                if found:
+                    text, total, gone = cut(text, np.frombuffer(found, np.uint32).astype(np.int64).reshape(-1, 2))
                 else:
                     total, gone = len((text or b"").split()), 0
                 texts.append(text)

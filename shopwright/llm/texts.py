@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Words that a group dealt by hash holds on average, at most; bounds a task's memory.
-GROUP_WORDS = 8_000_000
+GROUP_WORDS = 1_000_000
 
 
 def groups(spark: SparkSession, words: float) -> int:
