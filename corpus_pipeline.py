@@ -46,27 +46,48 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return _on_texts(docs, lambda d: target_ratio.judge(d, ratios).where("kept"))
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__key``, different for every row and the same whenever it is read.
+
+    An id that no other row has is its row's key. Rows that share an id or have none are
+    written to a table of their own first, with random keys above all usual ids.
+    """
+    shared = materialize(docs.groupBy(F.col("doc_id").alias("__id")).count()
+                         .where("count > 1 OR __id IS NULL").select("__id"), "shared-ids")
+    if shared.isEmpty():
+        return docs.withColumn("__key", F.col("doc_id").cast("long"))
+    same = F.col("doc_id").eqNullSafe(F.col("__id"))
+    random = F.xxhash64(F.lit("row"), F.monotonically_increasing_id())
+    others = docs.join(shared, same, "left_semi") \
+        .withColumn("__key", F.shiftrightunsigned(random, 2) + F.lit(1 << 62))
+    return (docs.join(shared, same, "left_anti").withColumn("__key", F.col("doc_id").cast("long"))
+            .union(materialize(others, "shared-id-rows")))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one document of each group of near duplicates, the one with the smallest id.
 
-    Every row counts for itself, whatever its id: of near duplicates that share an
-    id or have none, one stays, and different texts that share an id are judged
-    apart. A row without an id stays only if no row of its group has one.
+    Every row counts for itself: of near duplicates that share an id or have none, one
+    stays, and different texts that share an id are judged apart. A row without an id
+    stays only if no row of its group has one.
     """
-    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
-    groups = (simhash.near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"))
-              .select(F.col("doc_id").alias("__row"), "component_id"))
-    first = (rows.select("__row", "doc_id").join(groups, "__row").groupBy("component_id")
-             .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "__row")).alias("first"))
-             .select("first.__row"))
+    rows = _with_keys(docs)
+    groups = (simhash.near_duplicates(rows.select(F.col("__key").alias("doc_id"), "text"))
+              .select(F.col("doc_id").alias("__key"), "component_id"))
+    first = (rows.select("__key", "doc_id").join(groups, "__key").groupBy("component_id")
+             .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "__key")).alias("first"))
+             .select("first.__key"))
     # Written first, so that Spark knows their size and moves the texts only if they are many.
-    copies = materialize(rows.select("__row").join(first, "__row", "left_anti"), "copies")
-    return rows.join(copies, "__row", "left_anti").drop("__row")
+    copies = materialize(rows.select("__key").join(first, "__key", "left_anti"), "copies")
+    return rows.join(copies, "__key", "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occurred in an earlier document or earlier in the same one."""
-    return _on_texts(docs, repeats.remove_repeats)
+    """Cut passages that occurred in a document with a smaller id, or earlier in the same one.
+
+    Rows that share an id or have none are compared like any others, after them.
+    """
+    return _on_texts(docs, lambda d: repeats.remove_repeats(_with_keys(d), "__key"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
