@@ -1,4 +1,4 @@
-"""Byte-pair encoding with an automaton built from the merge rules.
+"""Byte-pair encoding with an automaton compiled from the merge rules.
 
 The automaton reads tokens. It starts with one state in which every byte is an
 arc. Merge rules are applied in their order, each as a small change (a "gadget"):
@@ -7,12 +7,16 @@ that had the left arc gains an arc for the merged token, which leads to a copy o
 the state behind the right one. In the end, the automaton accepts exactly the
 token sequences that merging would have left.
 
-States and arcs are not copied: a token names the state that it leads to, and each
-merge notes its rank. Whether a state has an arc then follows from the ranks of the
-merges that made or removed it (``Automaton.follows``), and every answer is kept in
-the arc table. For each text only one sequence is accepted, so a word is encoded from
-left to right by looking up, for each byte position, the one token that ends there and
-may follow the sequence before it. Decoding writes out the bytes on each token's arc.
+A token names the state that it leads to, so the automaton is a table of bits: which
+token may follow which. Most states are copies of others, and most arcs stand in the
+same states as others. So the table has one row for each group of equal states and one
+column for each group of equal arcs; a gadget takes a state or an arc out of its group
+when it changes that one alone. That makes about 20 MB for 50,000 tokens, built in
+seconds by each worker.
+
+For each text only one sequence is accepted. A word is encoded from left to right: for
+each byte position, the one token that ends there and may follow the sequence before it,
+by the table. Decoding writes out the bytes on each token's arc.
 
 Edge cases: a null text has no tokens; special tokens in a text become their own ids,
 as the tokenizers library has it by default.
@@ -25,6 +29,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -32,7 +37,7 @@ from pyspark.sql import types as T
 
 from shopwright.llm.texts import byte_letters, pieces
 
-#: Words, chunks and arcs that a worker remembers, each.
+#: Words and chunks that a worker remembers, each.
 REMEMBERED = 500_000
 
 #: How byte-level vocabularies of this family cut text into words.
@@ -42,6 +47,51 @@ _SPACE = regex.compile(r"(?<=\S) (?=\S)")
 _SPACES = re.compile(r"\s\s")
 
 
+class _Table:
+    """Which arcs each state has, in groups of equal states (0) and of equal arcs (1)."""
+
+    def __init__(self, tokens: int):
+        self.group = [0] * tokens, [0] * tokens
+        self.sizes = [tokens], [tokens]
+        self.bits = np.full((1024, 128), 1, np.uint8)
+        self.used = [1, 1]
+        self.made: set[int] = set()
+
+    def gadget(self, left: int, right: int, merged: int) -> None:
+        """Apply one merge rule."""
+        new = merged not in self.made
+        self.made.add(merged)
+        if new:
+            self._move(0, merged, self.group[0][right])
+        row, column = self._alone(0, left), self._alone(1, right)
+        self.bits[row, column >> 3] &= 255 ^ (1 << (column & 7))
+        if new:
+            self._move(1, merged, self.group[1][left])
+
+    def _move(self, side: int, token: int, to: int) -> None:
+        self.sizes[side][self.group[side][token]] -= 1
+        self.sizes[side][to] += 1
+        self.group[side][token] = to
+
+    def _alone(self, side: int, token: int) -> int:
+        """The row or column of ``token``, which shares it with no other one."""
+        old, new = self.group[side][token], self.used[side]
+        if self.sizes[side][old] == 1:
+            return old
+        if new == self.bits.shape[side] * (1, 8)[side]:
+            self.bits = np.concatenate([self.bits, np.zeros_like(self.bits)], axis=side)
+        if side:
+            bit = self.bits[:, old >> 3] >> (old & 7) & 1
+            self.bits[:, new >> 3] &= 255 ^ (1 << (new & 7))
+            self.bits[:, new >> 3] |= bit << (new & 7)
+        else:
+            self.bits[new] = self.bits[old]
+        self.sizes[side].append(0)
+        self.used[side] += 1
+        self._move(side, token, new)
+        return new
+
+
 class Automaton:
     """Tokens by their bytes, and which token may follow which."""
 
@@ -56,43 +106,19 @@ class Automaton:
         self.labels = {i: token for token, i in self.ids.items()}
         self.labels.update((i, token.encode()) for token, i in self.special.items())
         self.longest = max(map(len, self.ids))
-        #: Rank of the merge that joins two tokens; both parts and the rank of each merged token.
-        self.merges: dict[tuple[int, int], int] = {}
-        self.made: dict[int, tuple[int, int, int]] = {}
-        for rank, pair in enumerate(content["model"]["merges"]):
-            left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self._gadget(rank, vocabulary[left], vocabulary[right], vocabulary[left + right])
-        self.arcs: dict[tuple[int, int], bool] = {}
-
-    def _gadget(self, rank: int, left: int, right: int, merged: int) -> None:
-        self.merges[left, right] = rank
-        self.made.setdefault(merged, (left, right, rank))
-
-    def follows(self, state: int, token: int) -> bool:
-        """Whether the state behind ``state`` has an arc for ``token`` after all merges."""
-        arc = state, token
-        known = self.arcs.get(arc)
-        if known is None:
-            if len(self.arcs) >= REMEMBERED:
-                self.arcs.clear()
-            known = self.arcs[arc] = self._has_arc(state, token)
-        return known
-
-    def _has_arc(self, state: int, token: int) -> bool:
-        until = len(self.merges)
-        while True:
-            if self.merges.get((state, token), until) < until:
-                return False  # a merge removed the arc
-            _, state_right, state_rank = self.made.get(state, (0, 0, -1))
-            token_left, _, token_rank = self.made.get(token, (0, 0, -1))
-            if state_rank < 0 and token_rank < 0:
-                return True
-            if token_rank >= state_rank:
-                # The arc was made where the left part's arc was left after the same merge.
-                token, until = token_left, token_rank + 1
-            else:
-                # The state was copied from the one behind its right part, just before the merge.
-                state, until = state_right, state_rank
+        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in content["model"]["merges"]]
+        table = _Table(max(vocabulary.values()) + 1)
+        for left, right in merges:
+            table.gadget(vocabulary[left], vocabulary[right], vocabulary[left + right])
+        #: The table's bits row by row, where each state's row starts, and each arc's column.
+        self.bits = table.bits[:table.used[0]].tobytes()
+        self.row = [r * table.bits.shape[1] * 8 for r in table.group[0]]
+        self.column = table.group[1]
+
+    def follows(self, state: int, token: int) -> int:
+        """Whether the state behind ``state`` has an arc for ``token``: 1 or 0."""
+        at = self.row[state] + self.column[token]
+        return self.bits[at >> 3] >> (at & 7) & 1
 
     def encode(self, word: bytes) -> list[int]:
         """The tokens of one word."""

@@ -12,7 +12,9 @@ labelled texts in one pass and take 4,096 numbers per language.
 
 Edge cases: null texts and texts without a letter are ``und`` with score 0, as is
 every text when no language was learned; with a single learned language, every
-other text is in that language with score 1.
+other text is in that language with score 1. Languages that lose alike are taken in
+alphabetical order. Every row is judged on its own, so repeated rows get equal results;
+in learning, each counts.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from pyspark.sql import types as T
 from shopwright.llm.texts import pieces, raw_texts
 
 BUCKETS = 4096
+#: Texts whose trigrams are counted together; each takes a row of ``BUCKETS`` numbers.
+ROWS = 256
 UNKNOWN = "und"
 #: Largest number of languages for which all different bits are used.
 EXHAUSTIVE = 5
@@ -81,7 +85,7 @@ def fit(documents: DataFrame, label: str = "lang") -> Model:
     """Learn from every row of ``documents`` whose ``label`` is not null."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for piece in pieces(batches, max_bytes=1 << 20):
+        for piece in pieces(batches, max_bytes=1 << 20, max_rows=ROWS):
             names = np.array(piece["label"].to_pylist(), object)
             grams = trigrams(piece["text"])
             for name in set(names):
@@ -124,7 +128,7 @@ def identify(documents: DataFrame, model: Model) -> DataFrame:
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], object)
-        for piece in pieces(batches, max_bytes=1 << 20):
+        for piece in pieces(batches, max_bytes=1 << 20, max_rows=ROWS):
             known = np.array([any(map(str.isalpha, t or "")) for t in piece["text"].to_pylist()], bool)
             if len(model.languages) > 1:
                 best, score, second = decode(trigrams(piece["text"]), model)

@@ -13,8 +13,7 @@ one per document. Entries go, many per row and with their bytes laid out in
 planes that compress well, to a task chosen by hash, which marks all but the
 first of equal windows. The number of groups that entries are dealt into grows with
 the corpus, so that each fits in memory. The repeated positions, packed again, are
-gathered by document and merged into stretches of words to remove. These are written
-first, so that Spark knows their size and moves the texts only if there are many.
+gathered by document and merged into stretches of words to remove.
 
 Equal words always give equal hashes. Different windows get the same 64-bit
 hash with a chance of n * n / 2**65 for n windows in all.
@@ -37,7 +36,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopwright.llm.texts import groups, hashed_words, mixed, pieces, raw_texts, windows
-from shopwright.operators.materialize import materialize
 
 WINDOW = 20
 #: Text hashed as one block.
@@ -110,7 +108,8 @@ def repeated_stretches(documents: DataFrame, key: str = "doc_id", window: int =
                 pa.array([bool(known[p[0]]) for p in parts]),
                 pa.array([_planes(_steps(ids[of[p]])) for p in parts]),
                 pa.array([_planes(_steps(starts[p])) for p in parts]),
-                pa.array([b"" if known[p[0]] else _planes(keys[p]) for p in parts])],
+                # The bucket is the remainder, so the quotient tells keys apart.
+                pa.array([b"" if known[p[0]] else _planes(keys[p] // np.uint64(buckets)) for p in parts])],
                 names=["bucket", "known", "ids", "starts", "keys"])
 
     def marked(group: pa.Table) -> pa.Table:
@@ -173,7 +172,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", window: int = WIND
     counts the words before the cut. Existing columns of these two names are replaced.
     """
     rest = documents.drop("n_words", "n_removed")
-    found = materialize(repeated_stretches(documents, key, window).toDF("__doc_id", "__stretches"), "repeats")
+    found = repeated_stretches(documents, key, window).toDF("__doc_id", "__stretches")
     joined = rest.join(found, F.col(key) == F.col("__doc_id"), "left").drop("__doc_id")
     schema = T.StructType([*rest.schema.fields, T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType())])

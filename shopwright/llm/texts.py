@@ -32,8 +32,8 @@ def groups(spark: SparkSession, words: float) -> int:
 
 
 def pieces(batches: Iterable[pa.RecordBatch], text: str = "text",
-           max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``max_bytes`` of text.
+           max_bytes: int = 4 << 20, max_rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``max_bytes`` of text and ``max_rows`` rows at most.
 
     Working memory then depends on the longest text, not on how many rows
     Spark puts into a batch. A longer single text makes a piece of its own.
@@ -45,6 +45,7 @@ def pieces(batches: Iterable[pa.RecordBatch], text: str = "text",
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
+            stop = min(stop, start + (max_rows or stop))
             yield batch.slice(start, stop - start)
             start = stop
 

@@ -3,7 +3,8 @@
 Vectors are cut in two halves, and each half is quantised with its own
 centroids. A pair of centroids is a cell. For a query, cells are visited in
 the order of the summed inner products of its halves with the two centroids,
-taken from a heap, until they hold the wanted share of all different vectors.
+taken from a heap, until they hold the wanted share of all different vectors, and
+rows enough for all neighbours.
 The vectors found there are ranked by their exact inner product.
 
 ``share`` trades time for recall. Embeddings with clear clusters need a small
@@ -46,10 +47,11 @@ BLOCK_QUERIES = 50_000
 
 @dataclass
 class Index:
-    """``centroids`` holds one table per half; ``different`` counts the vectors of each cell."""
+    """``centroids`` holds one table per half; ``different`` and ``rows`` count each cell's vectors."""
 
     centroids: tuple[np.ndarray, np.ndarray]
     different: np.ndarray
+    rows: np.ndarray
     first_block: np.ndarray
     blocks: np.ndarray
 
@@ -88,19 +90,20 @@ def _matrix(column: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(-1, size)
 
 
-def visit(scores: tuple[np.ndarray, np.ndarray], different: np.ndarray, wanted: float) -> list[int]:
-    """Cells in the order of summed scores until they hold ``wanted`` vectors."""
+def visit(scores: tuple[np.ndarray, np.ndarray], index: Index, wanted: float, least: int) -> list[int]:
+    """Cells in the order of summed scores until they hold ``wanted`` different vectors and ``least`` rows."""
     k = len(scores[0])
     left, right = np.argsort(-scores[0], kind="stable"), np.argsort(-scores[1], kind="stable")
     a, b = scores[0][left].tolist(), scores[1][right].tolist()
     left, right = left.tolist(), right.tolist()
-    heap, reached, cells, held = [(-a[0] - b[0], 0, 0)], [0] * k, [], 0
-    while heap and held < wanted:
+    heap, cells, held, found = [(-a[0] - b[0], 0, 0)], [], 0, 0
+    while heap and (held < wanted or found < least):
         _, i, j = heapq.heappop(heap)
         cell = left[i] * k + right[j]
-        if different[cell]:
+        if index.rows[cell]:
             cells.append(cell)
-            held += different[cell]
+            held += index.different[cell]
+            found += index.rows[cell]
         # Each row of the table of pairs goes on to the right; the next row opens with its first pair.
         if j + 1 < k:
             heapq.heappush(heap, (-a[i] - b[j + 1], i, j + 1))
@@ -158,7 +161,7 @@ def search(vectors: DataFrame, vec_id: str, vector: str, is_query: Column, neigh
                 row = batch.slice(one, 1)
                 data = _matrix(row["vector"], size)[0]
                 found = np.array(visit((centroids[0] @ data[:half], centroids[1] @ data[half:]),
-                                       index.different, wanted), np.int64)
+                                       index, wanted, neighbours + 1), np.int64)
                 owners = np.concatenate([index.first_block[c] + np.arange(index.blocks[c]) for c in found])
                 which = np.repeat(found, index.blocks[found])
                 order = np.argsort(owners, kind="stable")
@@ -199,7 +202,7 @@ def _index(centroids: tuple[np.ndarray, np.ndarray], cells: np.ndarray, differen
         filled += n
         if n > BLOCK_ROWS:
             block, filled = block + blocks[cell], 0
-    return Index(centroids, counts[0], first, blocks)
+    return Index(centroids, counts[0], counts[1], first, blocks)
 
 
 def _nearest(rows: pa.Table, queries: pa.Table, size: int, neighbours: int) -> pa.Table:
