@@ -14,11 +14,11 @@ def merge_changes(current: DataFrame, batch: DataFrame, key: str,
     another unique column (``also_unique``), so the merged table itself is not
     needed. ``change`` is 'added', 'changed' or 'removed'; ``changed_columns``
     lists the columns that differ, in the order of ``current``, and is empty for
-    the other two. Rows that stay equal do not appear, nor do null keys. The
-    batch must hold each key once.
+    the other two. Rows that stay equal do not appear, nor do null keys; but a batch row
+    without a key evicts others like any row. The batch must hold each key once.
     """
     columns = [c for c in current.columns if c != key]
-    batch = batch.where(F.col(key).isNotNull())
+    evicting, batch = batch, batch.where(F.col(key).isNotNull())
     before = (current.where(F.col(key).isNotNull()).dropDuplicates([key])
               .select(key, F.struct(*columns).alias("__before")))
     after = batch.select(key, F.struct(*columns).alias("__after"))
@@ -35,7 +35,7 @@ def merge_changes(current: DataFrame, batch: DataFrame, key: str,
         return out
     rest = current.where(F.col(key).isNotNull()).join(batch.select(key), key, "left_anti")
     for column in also_unique:
-        taken = batch.where(F.col(column).isNotNull()).select(column)
+        taken = evicting.where(F.col(column).isNotNull()).select(column)
         evicted = rest.join(taken, column, "left_semi").select(F.col(key).alias("row_key"))
         removed = evicted if column == also_unique[0] else removed.union(evicted)
     return out.unionByName(removed.distinct().select(

@@ -1,9 +1,8 @@
 """Data-quality gates.
 
 Each gate is a small DataFrame of observations with a ``passed`` flag;
-the whole suite reads each warehouse table once (one fused aggregate per
-table, plus one grouped count for duplicate order ids and one anti join
-per foreign key). ``enforce`` raises on the first failing gate.
+the whole suite takes one aggregate per warehouse table, plus one grouped
+count for duplicate order ids and one anti join per foreign key. ``enforce`` raises on the first failing gate.
 """
 
 from __future__ import annotations
@@ -111,16 +110,28 @@ def orphan_foreign_keys(wh: Warehouse) -> DataFrame:
     ])
 
 
-def order_checks(orders: DataFrame) -> DataFrame:
-    """One fused pass over the order fact for the single-row order gates."""
-    outside = ~F.col("status").isin(*CANONICAL_STATUSES)
-    return orders.agg(
-        F.count_if(F.col("amount") <= 0).alias("amounts_le_zero"),
-        F.count_if(F.col("quantity") < 1).alias("quantity_below_one"),
-        (F.count_distinct(F.when(outside, F.col("status")))
-         + F.coalesce(F.max(F.col("status").isNull().cast("int")), F.lit(0)))
-        .alias("statuses_outside"),
-        money(F.sum("amount")).alias("total_revenue"))
+def row_gates(wh: Warehouse, minimums: dict[str, int] | None = None) -> DataFrame:
+    """gate, passed of all gates that look at single rows or count them, one pass per table.
+
+    The primary-key gate has a row for each table.
+    """
+    m = {**MIN_ROWS, **(minimums or {})}
+    rows = F.count(F.lit(1))
+    known = F.coalesce(F.col("status").isin(*CANONICAL_STATUSES), F.lit(False))
+    orders = {"amounts_positive": F.count_if(F.col("amount") <= 0) == 0,
+              "quantity_positive": F.count_if(F.col("quantity") < 1) == 0,
+              "status_values": F.count_if(~known) == 0,
+              "totals_reconcile": F.coalesce(money(F.sum("amount")) > 0, F.lit(False))}
+    parts = []
+    for name, df, key, more in (("customers", wh.customers, "customer_id", {}),
+                                ("products", wh.products, "product_id", {}),
+                                ("orders", wh.orders, "order_id", orders)):
+        checks = {f"min_rows_{name}": rows >= m[name],
+                  "no_null_primary_keys": F.count_if(F.col(key).isNull()) == 0, **more}
+        parts.append(df.agg(F.array(*[F.struct(F.lit(gate).alias("gate"), passed.alias("passed"))
+                                      for gate, passed in checks.items()]).alias("checks"))
+                     .select(F.inline("checks")))
+    return _rows(wh.orders.sparkSession, parts)
 
 
 def amounts_positive(orders: DataFrame) -> DataFrame:
@@ -173,28 +184,12 @@ def suite(wh: Warehouse, rejects: dict[str, DataFrame], minimums: dict[str, int]
     gate are then dropped, as if evaluation had stopped there.
     """
     spark = wh.orders.sparkSession
-    mr = min_rows(wh, minimums).select("gate", "passed")
-    single = [
-        ("no_null_primary_keys", null_primary_keys(wh)),
-        ("no_orphan_foreign_keys", orphan_foreign_keys(wh)),
-    ]
-    checks = order_checks(wh.orders)
-    from_checks = [
-        ("amounts_positive", checks.select((F.col("amounts_le_zero") == 0).alias("passed"))),
-        ("quantity_positive", checks.select((F.col("quantity_below_one") == 0).alias("passed"))),
-        ("no_duplicate_order_ids", duplicate_order_ids(wh.orders).select("passed")),
-        ("status_values", checks.select((F.col("statuses_outside") == 0).alias("passed"))),
-        ("totals_reconcile", checks.select(
-            F.coalesce(F.col("total_revenue") > 0, F.lit(False)).alias("passed"))),
-        ("rejects_have_rows", rejects_have_rows(rejects, rejects_gate).select("passed")),
-    ]
-    parts = [mr]
-    for name, df in single:
-        parts.append(df.agg(F.bool_and("passed").alias("passed"))
-                     .select(F.lit(name).alias("gate"), "passed"))
-    for name, df in from_checks:
+    parts = [row_gates(wh, minimums)]
+    for name, df in (("no_orphan_foreign_keys", orphan_foreign_keys(wh)),
+                     ("no_duplicate_order_ids", duplicate_order_ids(wh.orders)),
+                     ("rejects_have_rows", rejects_have_rows(rejects, rejects_gate))):
         parts.append(df.select(F.lit(name).alias("gate"), "passed"))
-    rows = _rows(spark, parts)
+    rows = _rows(spark, parts).groupBy("gate").agg(F.bool_and("passed").alias("passed"))
     pos = F.create_map(*[x for i, g in enumerate(SUITE, 1) for x in (F.lit(g), F.lit(i))])
     rows = rows.withColumn("position", pos[F.col("gate")].cast("int"))
     first_fail = F.min(F.when(~F.col("passed"), F.col("position"))).over(Window.partitionBy())

@@ -116,16 +116,12 @@ def stage_new_order_files(spark: SparkSession, state: RunState, gen: str, landin
     """
     ledger = state.read_ledger(spark, gen).where(F.col("run") != run)
     known = ledger.select(F.col("filename").alias("source_file"))
-    fresh = earliest_versions(landing).join(known, "source_file", "left_anti").persist()
-    obs = Observation()
-    write_run_partition(fresh.observe(obs, F.count(F.lit(1)).alias("rows")),
-                        state.order_staging(gen), run)
-    rows = int(obs.get["rows"])
-    landed = fresh if listing is None else listing.join(known, "source_file", "left_anti")
-    names = (landed.select(F.col("source_file").alias("filename")).distinct()
-             .withColumn("loaded_at", F.lit(loaded_at).cast("timestamp")))
+    fresh = earliest_versions(landing).join(known, "source_file", "left_anti")
+    rows = write_counted_partition(fresh, state.order_staging(gen), run)
+    landed = landing if listing is None else listing
+    names = (landed.select("source_file").distinct().join(known, "source_file", "left_anti")
+             .select(F.col("source_file").alias("filename"), F.lit(loaded_at).cast("timestamp").alias("loaded_at")))
     files = write_counted_partition(names, state.ledger(gen), run)
-    fresh.unpersist()
     return files, rows
 
 
@@ -175,15 +171,15 @@ def staged_inputs(spark: SparkSession, state: RunState):
 def transform_all(spark: SparkSession, state: RunState, rejected_at: dt.datetime) -> Cleaned:
     """Clean dimensions, then facts against them; rebuild every reject table.
 
-    Each tagged frame is persisted while its clean table, reject table and
-    outcome counts are written, so it is computed once.
+    Each tagged frame is written once; its clean table, reject table and outcome
+    counts are read from there, so a lost executor never costs cleaning it again.
     """
     customers, products, orders, events = staged_inputs(spark, state)
     outcome_parts = {}
     clean_rows = {}
 
     def finish(entity, tagged):
-        tagged = tagged.persist()
+        tagged = materialize(tagged, f"tagged-{entity}")
         clean_rows[entity] = write_counted(entities.CLEAN_OF[entity](tagged), state.clean(entity))
         obs = Observation()
         counted = entities.rejects_of(entity, tagged).observe(
@@ -192,7 +188,6 @@ def transform_all(spark: SparkSession, state: RunState, rejected_at: dt.datetime
         write_counted(quarantine(counted, rejected_at), state.rejects(REJECT_TABLES[entity]))
         outcome_parts[entity] = ([(entity, "clean", clean_rows[entity])] +
                                  [(entity, label, int(n)) for label, n in obs.get.items() if n])
-        tagged.unpersist()
         return read_clean(spark, state, entity)
 
     clean_c, clean_p = in_parallel(

@@ -9,11 +9,15 @@ no watermark: lateness never drops a file.
 
 Each micro-batch, in ``foreachBatch``:
 
-1. numbers the lines of each file and binds columns by its header;
-2. keeps files whose name is not in the ledger, and of each name only its
-   earliest version in the batch;
-3. writes those rows as staging partition ``run=s<batch>``, then the
-   names with their load time as the same ledger partition.
+1. numbers the lines of each file and writes them once, so that later steps all see
+   the same text and a lost executor costs no second look at the landing folder;
+2. lists the files whose name is not in the ledger, and of each name only its earliest
+   version in the batch. That small table is written too, so that Spark knows its size and
+   leaves the order rows where they are;
+3. binds columns by each file's header and writes the rows of those files as staging
+   partition ``run=s<batch>``, then their names with the load time as the same ledger
+   partition. A file with only a header line enters the ledger like any other; one
+   without any line can't be seen in a stream of lines and doesn't.
 
 Both writes replace only their own partition, so a batch that Spark
 replays after a crash -- even one that stopped between the two writes --
@@ -31,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright import schemas
+from shopwright.operators.materialize import materialize
 from shopwright.plans.state import RunState, write_run_partition
 from shopwright.sources.csv_text import (
     MTIME,
@@ -39,6 +44,7 @@ from shopwright.sources.csv_text import (
     bind_by_header,
     number_lines,
     with_file_metadata,
+    with_lineage,
 )
 
 ORDER_FILE_GLOB = "orders_*.csv"
@@ -48,31 +54,32 @@ def batch_label(batch_id: int) -> str:
     return f"s{batch_id:010d}"
 
 
-def stage_order_batch(spark: SparkSession, state: RunState, gen: str, lines: DataFrame,
-                      batch_id: int, loaded_at: dt.datetime,
-                      after_rows_written: Callable[[int], None] | None = None) -> None:
-    """Stage one micro-batch of landed order-file lines (see module doc)."""
+def new_order_files(numbered: DataFrame, ledger: DataFrame) -> DataFrame:
+    """(source_file, file_mtime) of files to stage, from the numbered lines of landed files."""
+    known = ledger.select(F.col("filename").alias("source_file"))
+    return (numbered.where(F.col(POS) == 0).groupBy(F.col(NAME).alias("source_file"))
+            .agg(F.min(MTIME).alias("file_mtime")).join(known, "source_file", "left_anti"))
+
+
+def rows_of_files(numbered: DataFrame, files: DataFrame) -> DataFrame:
+    """Order rows, as landed, of the given file versions."""
+    rows = with_lineage(bind_by_header(numbered, schemas.ORDER_COLUMNS), schemas.ORDER_COLUMNS)
+    return rows.join(files, ["source_file", "file_mtime"], "left_semi").select(*schemas.ORDER_FEED.names)
+
+
+def stage_numbered_lines(spark: SparkSession, state: RunState, gen: str, numbered: DataFrame,
+                         batch_id: int, loaded_at: dt.datetime,
+                         after_rows_written: Callable[[int], None] | None = None) -> None:
+    """Stage the new files among one micro-batch's numbered lines (see module doc)."""
     label = batch_label(batch_id)
-    numbered = number_lines(lines).persist()
-    try:
-        bound = bind_by_header(numbered, schemas.ORDER_COLUMNS)
-        rows = bound.select(*schemas.ORDER_COLUMNS, F.col(NAME).alias("source_file"),
-                            F.col(MTIME).alias("file_mtime"),
-                            (F.col(POS) + 1).cast("bigint").alias("line_no"))
-        ledger = state.read_ledger(spark, gen).where(F.col("run") != label)
-        known = ledger.select(F.col("filename").alias("source_file"))
-        first = (rows.groupBy("source_file").agg(F.min("file_mtime").alias("file_mtime")))
-        fresh = (rows.join(known, "source_file", "left_anti")
-                 .join(first, ["source_file", "file_mtime"], "left_semi")).persist()
-        write_run_partition(fresh, state.order_staging(gen), label)
-        if after_rows_written is not None:
-            after_rows_written(batch_id)
-        names = (fresh.select(F.col("source_file").alias("filename")).distinct()
-                 .withColumn("loaded_at", F.lit(loaded_at).cast("timestamp")))
-        write_run_partition(names, state.ledger(gen), label)
-        fresh.unpersist()
-    finally:
-        numbered.unpersist()
+    numbered = materialize(numbered, "order-lines")
+    ledger = state.read_ledger(spark, gen).where(F.col("run") != label)
+    files = materialize(new_order_files(numbered, ledger), "order-files")
+    write_run_partition(rows_of_files(numbered, files), state.order_staging(gen), label)
+    if after_rows_written is not None:
+        after_rows_written(batch_id)
+    names = files.select(F.col("source_file").alias("filename"), F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
+    write_run_partition(names, state.ledger(gen), label)
 
 
 def ingest_order_files(spark: SparkSession, landing: str, state: RunState,
@@ -101,8 +108,8 @@ def ingest_order_files(spark: SparkSession, landing: str, state: RunState,
     lines = with_file_metadata(reader.load(landing))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        stage_order_batch(batch.sparkSession, state, gen, batch, batch_id, loaded_at,
-                          after_rows_written)
+        stage_numbered_lines(batch.sparkSession, state, gen, number_lines(batch), batch_id, loaded_at,
+                             after_rows_written)
 
     query = (lines.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", state.path("orders", gen, "stream"))

@@ -78,3 +78,13 @@ def test_order_rows_are_not_shuffled_by_file(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     for plan in plans:
         assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_gate_suite_reads_the_orders_once_for_row_gates(spark, sf001):
+    from shopwright.plans import gates
+    from shopwright.sources.tables import Tables
+    t = Tables(spark, sf001)
+    plan = plan_text(gates.row_gates(gates.Warehouse(t.wh_customers, t.wh_products, t.wh_orders, t.wh_web_events)))
+    assert plan.count("wh_orders.parquet") == 1
+    # Duplicate ids and the two foreign keys of orders need a look of their own.
+    assert plan_text(catalog.gate_suite(spark, sf001)).count("wh_orders.parquet") == 4

@@ -156,6 +156,16 @@ def test_merge_changes(spark, customers):
                    ("C3", "removed", ())}
 
 
+def test_a_customer_without_an_id_evicts_by_email(spark, customers):
+    from shopwright.plans.warehouse import load_customers
+    batch = spark.createDataFrame([(None, "No id", customers.where("customer_id = 'C3'").first()["email"], "Canada", None)],
+                                  schemas.DIM_CUSTOMERS)
+    changes = merge_changes(customers, batch, "customer_id", ("email",)).collect()
+    assert [(r.row_key, r.change) for r in changes] == [("C3", "removed")]
+    after = {r.customer_id for r in load_customers(customers, batch).collect()}
+    assert after - {None} == {r.customer_id for r in customers.collect()} - {"C3", None}
+
+
 def test_audit_history(spark):
     def run(i, status, gates=(), loaded=True):
         at = dt.datetime(2024, 7, i, tzinfo=dt.timezone.utc)

@@ -111,3 +111,28 @@ def test_reset_replays_everything_into_a_new_generation(spark, setup):
     assert staged(spark, state, gen2) == [("orders_2024-01-01_000-00.csv", 2, "O1")]
     assert ledger_names(spark, state, gen2) == ["orders_2024-01-01_000-00.csv"]
     assert staged_rows(spark, state, gen2).where(F.col("file_mtime").isNull()).count() == 0
+
+
+def test_header_only_files_enter_the_ledger(spark, setup):
+    state, landing = setup
+    land(landing, "orders_2024-01-01_000-00.csv", [], dt.datetime(2024, 1, 2))
+    land(landing, "orders_2024-01-02_000-00.csv", ["O1,C1,P1,1,x,5,a"], dt.datetime(2024, 1, 3))
+    gen = ingest_order_files(spark, landing, state)
+    assert ledger_names(spark, state, gen) == ["orders_2024-01-01_000-00.csv", "orders_2024-01-02_000-00.csv"]
+    assert staged(spark, state, gen) == [("orders_2024-01-02_000-00.csv", 2, "O1")]
+    # Rewritten with rows later on, the name is still known.
+    land(landing, "orders_2024-01-01_000-00.csv", ["O2,C1,P1,1,x,5,a"], dt.datetime(2024, 1, 5))
+    ingest_order_files(spark, landing, state)
+    assert len(staged(spark, state, gen)) == 1
+
+
+def test_streamed_order_rows_are_not_shuffled(spark, setup):
+    from shopwright.operators.materialize import materialize
+    from shopwright.sources.csv_text import number_lines, with_file_metadata
+    from shopwright.streaming.ingest import new_order_files, rows_of_files
+    state, landing = setup
+    land(landing, "orders_2024-01-01_000-00.csv", ["O1,C1,P1,1,x,5,a"], dt.datetime(2024, 1, 2))
+    numbered = materialize(number_lines(with_file_metadata(spark.read.text(landing))), "lines")
+    files = materialize(new_order_files(numbered, spark.createDataFrame([], "filename string")), "files")
+    plan = rows_of_files(numbered, files)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
