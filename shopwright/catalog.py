@@ -35,7 +35,20 @@ from shopwright.operators.profile import profile_table
 from shopwright.operators.quarantine import quarantine as _quarantine, write_rejects
 from shopwright.operators.rules import REASON, flag
 from shopwright.operators.upsert import upsert as _upsert
-from shopwright.plans import analytics, audit, entities, gates, identities, nightly, warehouse
+from shopwright.plans import (
+    analytics,
+    audit,
+    baskets,
+    corrections,
+    entities,
+    gates,
+    history,
+    identities,
+    journeys,
+    matching,
+    nightly,
+    warehouse,
+)
 from shopwright.plans.state import RunState
 from shopwright.session import run_folder
 from shopwright.sources.feeds import (
@@ -52,6 +65,7 @@ from shopwright.sources.lineage import (
     staged_orders,
 )
 from shopwright.sources.tables import Tables
+from shopwright.streaming import revenue
 
 LINEAGE = ("source_file", "file_mtime", "line_no")
 
@@ -713,3 +727,42 @@ def warehouse_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_nights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each night's run ended and what it published, from a new branch's raw files."""
     return nightly.replay_nights(spark, _t(spark, tables_dir).raw_drops, _state(spark, "replay"))
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each customer's data with the nights it was valid."""
+    return history.customer_history(spark, _t(spark, tables_dir).raw_drops)
+
+
+def price_at_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order valued at the catalogue price of its order date."""
+    return history.price_at_order(_t(spark, tables_dir).raw_drops)
+
+
+def missed_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that rewritten order files report differently from the version that was loaded."""
+    return corrections.missed_corrections(_t(spark, tables_dir).order_feed)
+
+
+def purchase_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sequences of web events lead to a purchase, how often and how fast."""
+    return journeys.purchase_paths(_t(spark, tables_dir).wh_web_events)
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of products that at least one in a hundred customers buy."""
+    return baskets.bought_together(_t(spark, tables_dir).wh_orders)
+
+
+def similar_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose name is at most two typing errors from another customer's."""
+    return matching.similar_customers(_t(spark, tables_dir).wh_customers)
+
+
+def live_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per order date, kept by a stream over the landed order rows."""
+    prices = _t(spark, tables_dir).wh_products.select("product_id", "price")
+    totals = revenue.LiveRevenue(run_folder(spark, "live-revenue"))
+    # A pattern, because a stream refuses the plain path of a table that is a single file.
+    totals.update(spark, f"{tables_dir.rstrip('/')}/order_feed.parquet*", prices)
+    return totals.read(spark)

@@ -737,6 +737,71 @@ WAREHOUSE_CHANGES_SQL = _ALL + _CANDIDATES + " UNION ALL ".join((
     _changes("fact_orders", "wh_orders", "cand_o", "order_id",
              ("customer_id", "product_id", "quantity", "order_date", "amount", "status"))))
 
+MISSED_CORRECTIONS_SQL = f"""
+WITH v AS (SELECT source_file, min(file_mtime) AS first, max(file_mtime) AS last FROM order_feed
+           GROUP BY source_file HAVING min(file_mtime) < max(file_mtime)),
+r AS (SELECT f.source_file, f.file_mtime = v.last AS later, v.last AS rewritten_at, f.line_no,
+             {_clean_text('order_id')} AS order_id, {_clean_text('customer_id')} AS customer_id,
+             {_clean_text('product_id')} AS product_id, {_num(_clean_text('quantity'))} AS quantity,
+             {_date(_clean_text('order_date'))} AS order_date,
+             {_num(_tr("replace(" + _clean_text('amount') + ", '$', '')"))} AS amount,
+             {_case_map(_clean_text('status'), _STATUS)} AS status
+      FROM order_feed f JOIN v USING (source_file) WHERE f.file_mtime IN (v.first, v.last)),
+one AS (SELECT * FROM r WHERE order_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY source_file, later, order_id ORDER BY line_no) = 1)
+""" + _changes("", "(SELECT *, source_file || chr(10) || order_id AS k FROM one WHERE NOT later)",
+               "(SELECT *, source_file || chr(10) || order_id AS k FROM one WHERE later)", "k",
+               ("customer_id", "product_id", "quantity", "order_date", "amount", "status"))
+MISSED_CORRECTIONS_SQL = MISSED_CORRECTIONS_SQL.replace(
+    "SELECT * FROM (", "SELECT split_part(row_key, chr(10), 1) AS source_file, split_part(row_key, chr(10), 2) AS order_id, "
+    "change, changed_columns, (SELECT last FROM v WHERE source_file = split_part(row_key, chr(10), 1)) AS rewritten_at\nFROM (", 1)
+
+PURCHASE_PATHS_SQL = f"""
+WITH e AS (SELECT user_id, lower({_tr('event')}) AS event, event_ts, page, min(id) AS id
+           FROM wh_web_events GROUP BY ALL),
+j AS (SELECT *, count(*) FILTER (WHERE event = 'purchase') OVER (
+        PARTITION BY user_id ORDER BY event_ts, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS n FROM e),
+s AS (SELECT * FROM j QUALIFY row_number() OVER (PARTITION BY user_id, n, event ORDER BY event_ts, id) = 1),
+p AS (SELECT user_id, string_agg(event, ' > ' ORDER BY event_ts, id) AS path,
+             epoch_us(max(event_ts)) - epoch_us(min(event_ts)) AS micros
+      FROM s GROUP BY user_id, n HAVING bool_or(event = 'purchase'))
+SELECT path, count(*) AS purchases, count(DISTINCT user_id) AS customers, sum(micros) / count(*) / 1000000 AS avg_seconds
+FROM p GROUP BY path"""
+
+# Groups grow by one product at a time, in the order of ids.
+BOUGHT_TOGETHER_SQL = """
+WITH RECURSIVE b AS (SELECT DISTINCT customer_id, product_id FROM wh_orders),
+t AS (SELECT count(DISTINCT customer_id) AS n FROM b),
+p AS (SELECT product_id, count(*) AS n FROM b GROUP BY product_id
+      HAVING count(*) >= 2 AND count(*) * 100 >= (SELECT n FROM t)),
+g AS (SELECT [product_id] AS ids, n, n / (SELECT n FROM t) AS chance FROM p
+      UNION ALL
+      SELECT list_append(g.ids, p.product_id), k.n, g.chance * p.n / (SELECT n FROM t)
+      FROM g JOIN p ON p.product_id > g.ids[-1], LATERAL (
+        SELECT count(*) AS n FROM (SELECT customer_id FROM b WHERE list_contains(g.ids, b.product_id)
+                                   OR b.product_id = p.product_id
+                                   GROUP BY customer_id HAVING count(*) = len(g.ids) + 1)) k
+      WHERE k.n >= 2 AND k.n * 100 >= (SELECT n FROM t))
+SELECT array_to_string(ids, ',') AS products, len(ids) AS size, n AS customers, n / (SELECT n FROM t) AS share,
+       n / (SELECT n FROM t) / chance AS lift
+FROM g WHERE len(ids) > 1"""
+
+LIVE_REVENUE_SQL = f"""
+WITH r AS (SELECT {_clean_text('order_id')} AS order_id, {_clean_text('product_id')} AS product_id,
+                  {_num(_clean_text('quantity'))} AS quantity, {_date(_clean_text('order_date'))} AS order_date,
+                  {_num(_tr("replace(" + _clean_text('amount') + ", '$', '')"))} AS amount,
+                  {_case_map(_clean_text('status'), _STATUS)} AS status, file_mtime, source_file, line_no
+           FROM order_feed),
+u AS (SELECT r.order_id, r.order_date, file_mtime, source_file, line_no, CAST(round_even(coalesce(
+               CAST(r.amount AS DECIMAL(38,12)), CAST(p.price * r.quantity AS DECIMAL(38,12))), 2) AS DECIMAL(18,2)) AS amount
+      FROM r LEFT JOIN wh_products p USING (product_id)
+      WHERE order_id IS NOT NULL AND order_date IS NOT NULL AND quantity >= 1 AND status IS NOT NULL),
+o AS (SELECT *, count(*) OVER (PARTITION BY order_id) > count(*) OVER (PARTITION BY order_id, order_date, amount) AS corrected
+      FROM u WHERE amount IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY file_mtime DESC, source_file DESC, line_no DESC) = 1)
+SELECT order_date, count(*) AS orders, sum(amount) AS revenue, count(*) FILTER (WHERE corrected) AS corrected
+FROM o GROUP BY order_date"""
+
 # Statement per job name, for tests and tooling.
 BY_QUERY = {name[:-4].lower(): sql for name, sql in list(globals().items())
             if name.endswith("_SQL") and isinstance(sql, str)}

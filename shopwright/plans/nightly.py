@@ -28,7 +28,7 @@ from shopwright.sources.feeds import (
     staged_web_events,
 )
 from shopwright.sources.lineage import ADOPTED, earliest_versions, staged_orders
-from shopwright.sources.raw_files import Feeds, feeds_from_texts
+from shopwright.sources.raw_files import Feeds, feeds_from_texts, folder_at, nights_of, texts_of
 
 ENTITIES = ("customers", "products", "orders", "web_events")
 REJECT_TABLES = {"customers": "rej_customers", "products": "rej_products",
@@ -385,16 +385,13 @@ def replay_nights(spark: SparkSession, drops: DataFrame, state: RunState) -> Dat
     the orders and revenue published after it.
     """
     outcomes = []
-    for (night,) in drops.select("run_date").distinct().orderBy("run_date").collect():
-        latest = (drops.where(F.col("run_date") <= F.lit(night))
-                  .groupBy("file_name").agg(F.max("run_date").alias("run_date")))
+    for night in nights_of(drops):
+        latest = folder_at(drops, night)
         gen = state.generation(spark)
         if gen is not None:  # loaded order files need no second reading
             loaded = state.read_ledger(spark, gen).select(F.col("filename").alias("file_name"))
             latest = latest.join(loaded, "file_name", "left_anti")
-        files = (drops.join(latest, ["file_name", "run_date"], "left_semi")
-                 .select("file_name", "content", F.col("run_date").cast("timestamp").alias("landed")))
-        result = run_nightly(spark, feeds_from_texts(files), state)
+        result = run_nightly(spark, feeds_from_texts(texts_of(drops, latest)), state)
         live = state.warehouse.read(spark, "fact_orders")
         orders, revenue = (0, None) if live is None else live.agg(F.count("*"), F.sum("amount")).first()
         outcomes.append((night, result.status, result.failed_gate, result.files_staged,

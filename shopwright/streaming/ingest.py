@@ -46,8 +46,8 @@ from shopwright.sources.csv_text import (
     with_file_metadata,
     with_lineage,
 )
+from shopwright.sources.raw_files import ORDER_FILES as ORDER_FILE_GLOB, numbered_lines, of_kind
 
-ORDER_FILE_GLOB = "orders_*.csv"
 
 
 def batch_label(batch_id: int) -> str:
@@ -63,14 +63,18 @@ def new_order_files(numbered: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def rows_of_files(numbered: DataFrame, files: DataFrame) -> DataFrame:
     """Order rows, as landed, of the given file versions."""
-    rows = with_lineage(bind_by_header(numbered, schemas.ORDER_COLUMNS), schemas.ORDER_COLUMNS)
+    lines = numbered.where((F.col(POS) > 0) | (F.col("value") != ""))  # an empty file has no header
+    rows = with_lineage(bind_by_header(lines, schemas.ORDER_COLUMNS), schemas.ORDER_COLUMNS)
     return rows.join(files, ["source_file", "file_mtime"], "left_semi").select(*schemas.ORDER_FEED.names)
 
 
 def stage_numbered_lines(spark: SparkSession, state: RunState, gen: str, numbered: DataFrame,
-                         batch_id: int, loaded_at: dt.datetime,
+                         batch_id: int, loaded_at: dt.datetime | None = None,
                          after_rows_written: Callable[[int], None] | None = None) -> None:
-    """Stage the new files among one micro-batch's numbered lines (see module doc)."""
+    """Stage the new files among one micro-batch's numbered lines (see module doc).
+
+    Without ``loaded_at``, the ledger notes when each file landed.
+    """
     label = batch_label(batch_id)
     numbered = materialize(numbered, "order-lines")
     ledger = state.read_ledger(spark, gen).where(F.col("run") != label)
@@ -78,7 +82,8 @@ def stage_numbered_lines(spark: SparkSession, state: RunState, gen: str, numbere
     write_run_partition(rows_of_files(numbered, files), state.order_staging(gen), label)
     if after_rows_written is not None:
         after_rows_written(batch_id)
-    names = files.select(F.col("source_file").alias("filename"), F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
+    loaded = F.col("file_mtime") if loaded_at is None else F.lit(loaded_at).cast("timestamp")
+    names = files.select(F.col("source_file").alias("filename"), loaded.alias("loaded_at"))
     write_run_partition(names, state.ledger(gen), label)
 
 
@@ -119,6 +124,39 @@ def ingest_order_files(spark: SparkSession, landing: str, state: RunState,
     return gen
 
 
+def ingest_order_texts(spark: SparkSession, source: str, state: RunState,
+                       max_files_per_trigger: int | None = None,
+                       after_rows_written: Callable[[int], None] | None = None) -> str:
+    """Like ``ingest_order_files``, for a growing Parquet table of raw files.
+
+    ``source`` holds ``run_date``, ``file_name`` and ``content``; only order files are
+    looked at. Here even a file without any line enters the ledger. Returns the generation.
+    """
+    gen = state.generation(spark) or state.start_generation(spark)
+    reader = spark.readStream.schema("run_date date, file_name string, content string")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        texts = of_kind(batch, ORDER_FILE_GLOB).withColumn("landed", F.col("run_date").cast("timestamp"))
+        stage_numbered_lines(batch.sparkSession, state, gen, numbered_lines(texts), batch_id,
+                             after_rows_written=after_rows_written)
+
+    (reader.parquet(source).writeStream.foreachBatch(each_batch)
+     .option("checkpointLocation", state.path("orders", gen, "stream"))
+     .trigger(availableNow=True).start().awaitTermination())
+    return gen
+
+
+def ledger_report(spark: SparkSession, state: RunState, gen: str) -> DataFrame:
+    """file_name, run_date and rows_staged of every file in the ledger; files without rows count 0."""
+    rows = (state.read_order_staging(spark, gen).groupBy(F.col("source_file").alias("filename"))
+            .agg(F.count(F.lit(1)).alias("n")))
+    return (state.read_ledger(spark, gen).join(rows, "filename", "left")
+            .select(F.col("filename").alias("file_name"), F.col("loaded_at").cast("date").alias("run_date"),
+                    F.coalesce("n", F.lit(0)).alias("rows_staged")))
+
+
 def staged_rows(spark: SparkSession, state: RunState, gen: str,
                 stream_only: bool = True) -> DataFrame:
     """Order staging of a generation, as landed (columns of the feed)."""

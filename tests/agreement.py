@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("customer_feed", "product_feed", "order_feed", "file_ledger", "web_event_feed",
-          "wh_customers", "wh_products", "wh_orders", "wh_web_events", "run_log")
+          "wh_customers", "wh_products", "wh_orders", "wh_web_events", "run_log", "raw_drops")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
