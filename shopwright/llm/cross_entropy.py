@@ -34,6 +34,9 @@ WORDS = 1 << 18
 #: Weight, in observations, of the word model in each bigram probability.
 PRIOR = 20.0
 BLOCK_BYTES = 8 << 20
+#: How many times more words a group of bigrams holds than other groups dealt by hash. A
+#: document's sums leave once per group, so that fewer groups mean less to gather.
+LARGER = 8
 
 
 def _ids(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,7 +73,7 @@ def score(documents: DataFrame, target: str) -> DataFrame:
     """(doc_id, n_words, score) of every document; ``target`` names a boolean column."""
     rows = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(F.col(target), F.lit(False)).alias("target"))
     counts = word_counts(rows)
-    buckets = groups(documents.sparkSession, counts[0, :-1].sum())
+    buckets = groups(documents.sparkSession, counts[0, :-1].sum() / LARGER)
     context = counts.astype(np.float32)
     words = context[:, :-1] + np.float32(1)
     share = (words / words.sum(1, keepdims=True, dtype=np.float64)).astype(np.float32)
