@@ -5,17 +5,18 @@ have the same order, the same smoothing and the same vocabulary. A document's
 score is the mean, over its words, of the target model's loss minus the corpus
 model's, in nats: the lower, the more the text is like the target.
 
-Words share a vocabulary of ``WORDS`` hashed ids. Bigram probabilities are
-interpolated with word probabilities (Dirichlet smoothing), and those with an even
-spread. Word counts take one number per id and model and are broadcast. Bigram
-counts grow with the corpus, so they stay in Spark: every document's bigrams go,
-packed many to a row, to a task chosen by hash, which counts them over all
-documents and sums the loss differences by document; these sums are gathered last. A bigram that is
-frequent in one document travels once. Counts leave out the document that is being
-scored, so that target documents do not look good for having been learned.
+Bigram probabilities are interpolated with word probabilities (Dirichlet smoothing),
+and those with an even spread over the vocabulary. Words keep their 64-bit hashes, and
+all counts grow with the corpus, so they stay in Spark. Texts are cut into blocks of a
+few megabytes, which are written once. A block asks for the counts of its different
+words and bigrams: it sends its own counts, packed, to groups dealt by hash, which add
+them up over all blocks and send the sums back. However frequent a bigram is, a group
+gets it once per block. Counts leave out the document that is being scored, so that
+target documents do not look good for having been learned.
 
 Edge cases: a text without words has no score (null); rows without a ``doc_id``
-count for the models but have no score; rows that repeat an id are scored as one.
+count for the models but have no score; every row is scored by its own text, also
+where rows repeat an id.
 """
 
 from __future__ import annotations
@@ -24,131 +25,136 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.llm.texts import groups, hashed_words, mixed, pieces, raw_texts
+from shopwright.llm.texts import BASE, groups, hashed_words, mixed, per_text, pieces, raw_texts
+from shopwright.operators.materialize import materialize
 
-#: Hashed word ids; the last one stands for the start of a text.
-WORDS = 1 << 18
 #: Weight, in observations, of the word model in each bigram probability.
 PRIOR = 20.0
 BLOCK_BYTES = 8 << 20
-#: How many times more words a group of bigrams holds than other groups dealt by hash. A
-#: document's sums leave once per group, so that fewer groups mean less to gather.
-LARGER = 8
-
-
-def _ids(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's id, the id before it, and where texts start."""
-    hashes, bounds = hashed_words(texts)
-    ids = (hashes % np.uint64(WORDS - 1)).astype(np.int64)
-    before = np.concatenate([[WORDS - 1], ids[:-1]])[:len(ids)]
-    before[bounds[:-1][np.diff(bounds) > 0]] = WORDS - 1
-    return ids, before, bounds
-
-
-def word_counts(documents: DataFrame) -> np.ndarray:
-    """How often each id occurs: models (corpus, target) by ids; for the start id, texts with a word."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, WORDS), np.int64)
-        for piece in pieces(batches):
-            ids, _, bounds = _ids(raw_texts(piece["text"]))
-            target = np.repeat(piece["target"].to_numpy(zero_copy_only=False), np.diff(bounds))
-            totals[0] += np.bincount(ids, minlength=WORDS)
-            totals[1] += np.bincount(ids[target], minlength=WORDS)
-            totals[0, -1] += np.count_nonzero(np.diff(bounds))
-            totals[1, -1] += np.count_nonzero(np.diff(bounds)[piece["target"].to_numpy(zero_copy_only=False)])
-        seen = np.flatnonzero(totals[0])
-        yield pa.record_batch([pa.array(seen), *(pa.array(t[seen]) for t in totals)], names=["id", "corpus", "target"])
-
-    found = (documents.mapInArrow(count, "id long, corpus long, target long")
-             .groupBy("id").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).toArrow())
-    counts = np.zeros((2, WORDS))
-    counts[:, found["id"].to_numpy()] = found["corpus"].to_numpy(), found["target"].to_numpy()
-    return counts
+#: Stands before the first word of every text; no word is a space.
+START = np.uint64(xxhash.xxh3_64_intdigest(b" "))
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts: their different words, and which of these stands at each place."""
+    task = TaskContext.get().partitionId()
+    for number, piece in enumerate(pieces(batches, max_bytes=BLOCK_BYTES)):
+        hashes, bounds = hashed_words(raw_texts(piece["text"]))
+        words, places = np.unique(hashes, return_inverse=True)
+        lengths = np.diff(bounds)
+        marks = piece["target"].to_numpy(zero_copy_only=False)
+        yield pa.record_batch({
+            "block": pa.array([(task << 32) + number], pa.int64()),
+            "ids": pa.array([piece["doc_id"].to_pylist()], pa.list_(pa.int64())),
+            "marks": pa.array([marks.tobytes()]), "lengths": pa.array([lengths.tobytes()]),
+            "words": pa.array([words.view(np.int64)], pa.list_(pa.int64())),
+            "places": pa.array([places.astype(np.uint32).tobytes()]),
+            "n": pa.array([int(lengths.sum())]), "n_target": pa.array([int(lengths[marks].sum())])})
+
+
+class _Grams:
+    """The words and bigrams of one block, numbered: words, the start, then bigrams."""
+
+    def __init__(self, block: dict, buckets: int) -> None:
+        words = np.append(np.array(block["words"], np.int64).view(np.uint64), START)
+        start = len(words) - 1
+        self.marks = np.frombuffer(block["marks"], bool)
+        self.lengths = np.frombuffer(block["lengths"], np.int64)
+        self.bounds = np.concatenate([[0], np.cumsum(self.lengths)])
+        self.first = self.bounds[:-1][self.lengths > 0]
+        self.word = np.frombuffer(block["places"], np.uint32).astype(np.int64)
+        self.before = np.concatenate([[start], self.word[:-1]])[:len(self.word)]
+        self.before[self.first] = start
+        pairs, pair = np.unique(self.before * len(words) + self.word, return_inverse=True)
+        self.pair = pair + len(words)
+        left, right = np.divmod(pairs, len(words))
+        self.hashes = np.concatenate([words, mixed(words[left] * np.uint64(BASE) + words[right])])
+        self.bucket = (mixed(self.hashes) % np.uint64(buckets)).astype(np.int64)
+        #: Grams as they are dealt, one bucket after another.
+        self.dealt = np.argsort(self.bucket, kind="stable")
+
+    def counts(self, target: bool) -> np.ndarray:
+        """How often each gram occurs in the block's texts, or in its target texts."""
+        words, texts = slice(None), slice(None)
+        if target:
+            words, texts = np.repeat(self.marks, self.lengths), self.marks[self.lengths > 0]
+        return np.bincount(np.concatenate([self.word[words], self.before[self.first][texts], self.pair[words]]),
+                           minlength=len(self.hashes))
+
+    def own(self, grams: np.ndarray) -> np.ndarray:
+        """At each place, how often its gram occurs in the same text."""
+        text = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        _, where, times = np.unique(text * len(self.hashes) + grams, return_inverse=True, return_counts=True)
+        return times[where]
+
+
+def _sums(group: pa.Table) -> pa.Table:
+    """Add up the counts of one group's grams over all blocks; answer every block in its own order."""
+    hashes = [np.frombuffer(h, np.uint64) for h in group["hashes"].to_pylist()]
+    cuts = np.cumsum([len(h) for h in hashes])[:-1]
+    _, where = np.unique(np.concatenate(hashes), return_inverse=True)
+    answers = []
+    for name in ("corpus", "target"):
+        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in group[name].to_pylist()])
+        # Single precision is exact up to 16 million.
+        total = np.bincount(where, weights=counts)[where].astype(np.float32)
+        answers.append(pa.array([part.tobytes() for part in np.split(total, cuts)], pa.binary()))
+    return pa.table([group["block"], group["bucket"], *answers], names=["block", "bucket", "corpus", "target"])
 
 
 def score(documents: DataFrame, target: str) -> DataFrame:
     """(doc_id, n_words, score) of every document; ``target`` names a boolean column."""
-    rows = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(F.col(target), F.lit(False)).alias("target"))
-    counts = word_counts(rows)
-    buckets = groups(documents.sparkSession, counts[0, :-1].sum() / LARGER)
-    context = counts.astype(np.float32)
-    words = context[:, :-1] + np.float32(1)
-    share = (words / words.sum(1, keepdims=True, dtype=np.float64)).astype(np.float32)
-
-    def paired(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in pieces(batches, max_bytes=BLOCK_BYTES):
-            ids, before, bounds = _ids(raw_texts(block["text"]))
-            if not len(ids):
-                continue
-            of = np.repeat(np.arange(block.num_rows), np.diff(bounds))
-            keys = before * WORDS + ids
-            bucket = (mixed(keys.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-            # One entry for each different bigram of a document.
-            order = np.lexsort((keys, of, bucket))
-            new = np.flatnonzero(np.concatenate([[True], (np.diff(keys[order]) != 0) | (np.diff(of[order]) != 0)]))
-            times = np.diff(np.append(new, len(order)))
-            order = order[new]
-            cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-            names = block["doc_id"].to_pylist()
-            marks = block["target"].to_numpy(zero_copy_only=False)
-            out = []
-            for part, n in zip(np.split(order, cuts), np.split(times, cuts)):
-                docs, entries = np.unique(of[part], return_counts=True)
-                out.append((int(bucket[part[0]]), [names[d] for d in docs], marks[docs].tobytes(),
-                            entries.astype(np.uint32).tobytes(), _five_bytes(keys[part]),
-                            n.astype(np.uint32).tobytes()))
-            kinds = (pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 4)
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), kinds)],
-                                  names=["bucket", "docs", "marks", "entries", "keys", "times"])
-
-    def summed(group: pa.Table) -> pa.Table:
-        rows = group.to_pylist()
-        entries = np.concatenate([np.frombuffer(r["entries"], np.uint32) for r in rows]).astype(np.int64)
-        marks = np.repeat(np.concatenate([np.frombuffer(r["marks"], bool) for r in rows]), entries)
-        times = np.concatenate([np.frombuffer(r["times"], np.uint32) for r in rows]).astype(np.int64)
-        keys, where = np.unique(np.concatenate([_from_five(r["keys"]) for r in rows]), return_inverse=True)
-        before, word = np.divmod(keys, WORDS)
-        losses = []
-        for model, own in ((1, times * marks), (0, times)):
-            others = np.bincount(where, weights=own, minlength=len(keys))[where] - own
-            prior, total = PRIOR * share[model][word], context[model][before] + PRIOR
-            losses.append(np.log(total[where] - own) - np.log(others + prior[where]))
-        starts = np.cumsum(entries) - entries
-        names = [d for r in rows for d in r["docs"]]
-        known = np.array([d is not None for d in names])
-        ids = np.array([d or 0 for d in names], np.int64)
-        columns = [ids, np.add.reduceat(times, starts), np.add.reduceat((losses[0] - losses[1]) * times, starts)]
-        part = (mixed(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        order = order[known[order]]
-        parts = np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []
-        return pa.table([pa.array([int(part[g[0]]) for g in parts], pa.int64()),
-                         *(pa.array([c[g].tobytes() for g in parts], pa.binary()) for c in columns)],
-                        names=["part", "ids", "n", "loss"])
-
-    def gathered(group: pa.Table) -> pa.Table:
-        ids, n, loss = (np.frombuffer(b"".join(group[c].to_pylist()), kind)
-                        for c, kind in (("ids", np.int64), ("n", np.int64), ("loss", np.float64)))
-        ids, where = np.unique(ids, return_inverse=True)
-        return pa.table({"__id": ids, "n": np.bincount(where, weights=n).astype(np.int64),
-                         "loss": np.bincount(where, weights=loss)})
-
-    sums = (rows.mapInArrow(paired, "bucket long, docs array<long>, marks binary, entries binary, keys binary, times binary")
-            .groupBy("bucket").applyInArrow(summed, "part long, ids binary, n binary, loss binary")
-            .groupBy("part").applyInArrow(gathered, "__id long, n long, loss double"))
-    return (documents.select("doc_id").join(sums, F.col("doc_id") == F.col("__id"), "left")
-            .select("doc_id", F.coalesce("n", F.lit(0)).alias("n_words"), (F.col("loss") / F.col("n")).alias("score")))
-
-
-def _five_bytes(keys: np.ndarray) -> bytes:
-    """Keys below 2**40 in five bytes each."""
-    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
-
-
-def _from_five(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // 5, 8), np.uint8)
-    wide[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
-    return wide.view("<i8").ravel()
+    blocks = materialize(
+        documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(F.col(target), F.lit(False)).alias("target"))
+        .mapInArrow(_blocks, "block long, ids array<long>, marks binary, lengths binary, words array<long>, "
+                             "places binary, n long, n_target long"), "word-blocks")
+    size = blocks.agg(F.sum("n"), F.sum("n_target")).first()
+    n_words = {"corpus": size[0] or 0, "target": size[1] or 0}
+    vocabulary = blocks.select(F.explode("words")).distinct().count()
+    buckets = groups(documents.sparkSession, n_words["corpus"])
+
+    def asked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                block = batch.slice(i, 1).to_pylist()[0]
+                grams = _Grams(block, buckets)
+                cuts = np.flatnonzero(np.diff(grams.bucket[grams.dealt])) + 1
+                columns = [grams.hashes, grams.counts(False).astype(np.uint32), grams.counts(True).astype(np.uint32)]
+                parts = [[part.tobytes() for part in np.split(c[grams.dealt], cuts)] for c in columns]
+                used = grams.bucket[grams.dealt][np.concatenate([[0], cuts])]
+                yield pa.record_batch([pa.array(used), pa.array([block["block"]] * len(used), pa.int64()),
+                                       *(pa.array(p, pa.binary()) for p in parts)],
+                                      names=["bucket", "block", "hashes", "corpus", "target"])
+
+    def scored(block: pa.Table, answers: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        grams = _Grams(row, buckets)
+        answers = answers.sort_by("bucket")
+        own_word, own_pair = grams.own(grams.word), grams.own(grams.pair)
+        own_before = np.concatenate([[1], own_word[:-1]])[:len(own_word)]
+        own_before[grams.first] = 1
+        losses = {}
+        for model in ("corpus", "target"):
+            counts = np.empty(len(grams.hashes))
+            counts[grams.dealt] = np.frombuffer(b"".join(answers[model].to_pylist()), np.float32)
+            learned = np.repeat(grams.marks | (model == "corpus"), grams.lengths)
+            others = n_words[model] - learned * np.repeat(grams.lengths, grams.lengths)
+            share = (counts[grams.word] - learned * own_word + 1) / (others + vocabulary)
+            losses[model] = (np.log(counts[grams.before] - learned * own_before + PRIOR)
+                             - np.log(counts[grams.pair] - learned * own_pair + PRIOR * share))
+        total = per_text(losses["target"] - losses["corpus"], grams.bounds)
+        known = np.array([i is not None for i in row["ids"]], bool)
+        empty = (grams.lengths == 0) | ~known
+        return pa.table({"doc_id": pa.array(row["ids"], pa.int64()), "n_words": grams.lengths,
+                         "score": pa.array(total / np.maximum(grams.lengths, 1), mask=empty)})
+
+    answers = (blocks.select("block", "marks", "lengths", "words", "places")
+               .mapInArrow(asked, "bucket long, block long, hashes binary, corpus binary, target binary")
+               .groupBy("bucket").applyInArrow(_sums, "block long, bucket long, corpus binary, target binary"))
+    return (blocks.select("block", "ids", "marks", "lengths", "words", "places").groupBy("block")
+            .cogroup(answers.groupBy("block")).applyInArrow(scored, "doc_id long, n_words long, score double"))

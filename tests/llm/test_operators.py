@@ -247,7 +247,6 @@ def test_cross_entropy_prefers_the_target(spark, monkeypatch):
     assert max(scores[i] for i in range(20)) < min(scores[i] for i in range(20, 40))
     assert scores[None] is None
     monkeypatch.setattr("shopwright.llm.texts.GROUP_WORDS", 5)
-    monkeypatch.setattr(cross_entropy, "LARGER", 1)
     for r in cross_entropy.score(rows, "good").collect():
         assert r.score == pytest.approx(scores[r.doc_id])
 

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from shopwright.llm import language_id, packing, simhash, target_ratio, vector_search
+from shopwright.llm import cross_entropy, language_id, packing, simhash, target_ratio, vector_search
 from shopwright.llm.texts import mixed
 from tests.llm.rows import SENTENCE, TEXTS, documents
 
@@ -131,3 +131,31 @@ def test_search_finds_most_neighbours_by_default(spark, tables_root):
         best = ids[np.argsort(-scores, kind="stable")[:20]]
         hits, total = hits + len(set(best) & set(own.vec_id)), total + len(best)
     assert hits / total >= 0.9
+
+
+@pytest.mark.parametrize("block_bytes,group_words", [(8 << 20, 1_000_000), (60, 7)])
+def test_cross_entropies_match_a_plain_count(spark, monkeypatch, block_bytes, group_words):
+    """The same scores from one block and group as from many; a frequent bigram is in most texts."""
+    monkeypatch.setattr(cross_entropy, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr("shopwright.llm.texts.GROUP_WORDS", group_words)
+    texts = [*[t for t in TEXTS if len(t or "") < 500], *[f"of the {i} of the {i % 3}" for i in range(30)]]
+    trusted = {4, 12, 13, 14}
+    words = [WORD.findall(t or "") for t in [*texts, "no id"]]
+
+    def grams(own):
+        return Counter(own) + Counter(zip([None, *own], own)) + Counter([None] * bool(own))
+
+    every = [grams(own) for own in words]
+    vocabulary = len({w for own in words for w in own})
+    rows = documents(spark, texts).withColumn("good", F.col("doc_id").isin(*trusted))
+    found = {r.doc_id: r for r in cross_entropy.score(rows, "good").collect()}
+    assert len(found) == len(texts) + 1 and found[None].score is None
+    for i, own in enumerate(words[:-1]):
+        loss = {}
+        for model, members in (("corpus", range(len(words))), ("target", trusted)):
+            counts = sum((every[j] for j in members if j != i), Counter())
+            total = sum(len(words[j]) for j in members if j != i)
+            loss[model] = -sum(math.log((counts[a, b] + 20 * (counts[b] + 1) / (total + vocabulary)) / (counts[a] + 20))
+                               for a, b in zip([None, *own], own))
+        assert found[i].n_words == len(own)
+        assert found[i].score == (pytest.approx((loss["target"] - loss["corpus"]) / len(own), abs=1e-9) if own else None)
