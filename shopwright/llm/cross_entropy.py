@@ -6,13 +6,14 @@ score is the mean, over its words, of the target model's loss minus the corpus
 model's, in nats: the lower, the more the text is like the target.
 
 Bigram probabilities are interpolated with word probabilities (Dirichlet smoothing),
-and those with an even spread over the vocabulary. Words keep their 64-bit hashes, and
-all counts grow with the corpus, so they stay in Spark. Texts are cut into blocks of a
-few megabytes, which are written once. A block asks for the counts of its different
-words and bigrams: it sends its own counts, packed, to groups dealt by hash, which add
-them up over all blocks and send the sums back. However frequent a bigram is, a group
-gets it once per block. Counts leave out the document that is being scored, so that
-target documents do not look good for having been learned.
+and those with an even spread over the vocabulary, whose size is estimated to about one
+percent. Words keep their 64-bit hashes, and all counts grow with the corpus, so they
+stay in Spark. Texts are cut into blocks of a few megabytes, which are written once. A
+block asks for the counts of its different words and bigrams: it sends its own counts,
+packed, to groups dealt by hash, which add them up over all blocks and send the sums
+back. However frequent a bigram is, a group gets it once per block. Counts leave out the
+document that is being scored, so that target documents do not look good for having
+been learned.
 
 Edge cases: a text without words has no score (null); rows without a ``doc_id``
 count for the models but have no score; every row is scored by its own text, also
@@ -38,6 +39,20 @@ PRIOR = 20.0
 BLOCK_BYTES = 8 << 20
 #: Stands before the first word of every text; no word is a space.
 START = np.uint64(xxhash.xxh3_64_intdigest(b" "))
+#: Bytes of its hash that a gram is known by within a group. A group has about a million
+#: grams, at any corpus size, so that one in a million shares these bytes with another.
+KEY_BYTES = 5
+
+
+def _packed(numbers: np.ndarray, width: int = 8) -> bytes:
+    """The lowest ``width`` bytes of all numbers, those of equal weight together: zeros then compress well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _unpacked(data: bytes, width: int = 8) -> np.ndarray:
+    wide = np.zeros((len(data) // width, 8), np.uint8)
+    wide[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    return wide.view("<u8").ravel()
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,15 +60,18 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     task = TaskContext.get().partitionId()
     for number, piece in enumerate(pieces(batches, max_bytes=BLOCK_BYTES)):
         hashes, bounds = hashed_words(raw_texts(piece["text"]))
-        words, places = np.unique(hashes, return_inverse=True)
+        words, places, times = np.unique(hashes, return_inverse=True, return_counts=True)
+        # Frequent words get small numbers, which compress well.
+        order = np.argsort(-times, kind="stable")
+        places = np.argsort(order)[places]
         lengths = np.diff(bounds)
         marks = piece["target"].to_numpy(zero_copy_only=False)
         yield pa.record_batch({
             "block": pa.array([(task << 32) + number], pa.int64()),
             "ids": pa.array([piece["doc_id"].to_pylist()], pa.list_(pa.int64())),
             "marks": pa.array([marks.tobytes()]), "lengths": pa.array([lengths.tobytes()]),
-            "words": pa.array([words.view(np.int64)], pa.list_(pa.int64())),
-            "places": pa.array([places.astype(np.uint32).tobytes()]),
+            "words": pa.array([words[order].view(np.int64)], pa.list_(pa.int64())),
+            "places": pa.array([pa.compress(_packed(places, 4), "zstd", asbytes=True)]),
             "n": pa.array([int(lengths.sum())]), "n_target": pa.array([int(lengths[marks].sum())])})
 
 
@@ -67,7 +85,8 @@ class _Grams:
         self.lengths = np.frombuffer(block["lengths"], np.int64)
         self.bounds = np.concatenate([[0], np.cumsum(self.lengths)])
         self.first = self.bounds[:-1][self.lengths > 0]
-        self.word = np.frombuffer(block["places"], np.uint32).astype(np.int64)
+        places = pa.decompress(block["places"], 4 * int(self.bounds[-1]), "zstd", asbytes=True)
+        self.word = _unpacked(places, 4).astype(np.int64)
         self.before = np.concatenate([[start], self.word[:-1]])[:len(self.word)]
         self.before[self.first] = start
         pairs, pair = np.unique(self.before * len(words) + self.word, return_inverse=True)
@@ -95,15 +114,14 @@ class _Grams:
 
 def _sums(group: pa.Table) -> pa.Table:
     """Add up the counts of one group's grams over all blocks; answer every block in its own order."""
-    hashes = [np.frombuffer(h, np.uint64) for h in group["hashes"].to_pylist()]
-    cuts = np.cumsum([len(h) for h in hashes])[:-1]
-    _, where = np.unique(np.concatenate(hashes), return_inverse=True)
+    keys = [_unpacked(k, KEY_BYTES) for k in group["keys"].to_pylist()]
+    cuts = np.cumsum([len(k) for k in keys])[:-1]
+    _, where = np.unique(np.concatenate(keys), return_inverse=True)
     answers = []
     for name in ("corpus", "target"):
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in group[name].to_pylist()])
-        # Single precision is exact up to 16 million.
-        total = np.bincount(where, weights=counts)[where].astype(np.float32)
-        answers.append(pa.array([part.tobytes() for part in np.split(total, cuts)], pa.binary()))
+        counts = np.concatenate([_unpacked(c) for c in group[name].to_pylist()])
+        total = np.bincount(where, weights=counts)[where]
+        answers.append(pa.array([_packed(part) for part in np.split(total, cuts)], pa.binary()))
     return pa.table([group["block"], group["bucket"], *answers], names=["block", "bucket", "corpus", "target"])
 
 
@@ -115,7 +133,7 @@ def score(documents: DataFrame, target: str) -> DataFrame:
                              "places binary, n long, n_target long"), "word-blocks")
     size = blocks.agg(F.sum("n"), F.sum("n_target")).first()
     n_words = {"corpus": size[0] or 0, "target": size[1] or 0}
-    vocabulary = blocks.select(F.explode("words")).distinct().count()
+    vocabulary = blocks.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word", 0.01)).first()[0]
     buckets = groups(documents.sparkSession, n_words["corpus"])
 
     def asked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,12 +142,12 @@ def score(documents: DataFrame, target: str) -> DataFrame:
                 block = batch.slice(i, 1).to_pylist()[0]
                 grams = _Grams(block, buckets)
                 cuts = np.flatnonzero(np.diff(grams.bucket[grams.dealt])) + 1
-                columns = [grams.hashes, grams.counts(False).astype(np.uint32), grams.counts(True).astype(np.uint32)]
-                parts = [[part.tobytes() for part in np.split(c[grams.dealt], cuts)] for c in columns]
+                columns = [(grams.hashes, KEY_BYTES), (grams.counts(False), 8), (grams.counts(True), 8)]
+                parts = [[_packed(part, width) for part in np.split(c[grams.dealt], cuts)] for c, width in columns]
                 used = grams.bucket[grams.dealt][np.concatenate([[0], cuts])]
                 yield pa.record_batch([pa.array(used), pa.array([block["block"]] * len(used), pa.int64()),
                                        *(pa.array(p, pa.binary()) for p in parts)],
-                                      names=["bucket", "block", "hashes", "corpus", "target"])
+                                      names=["bucket", "block", "keys", "corpus", "target"])
 
     def scored(block: pa.Table, answers: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
@@ -141,7 +159,7 @@ def score(documents: DataFrame, target: str) -> DataFrame:
         losses = {}
         for model in ("corpus", "target"):
             counts = np.empty(len(grams.hashes))
-            counts[grams.dealt] = np.frombuffer(b"".join(answers[model].to_pylist()), np.float32)
+            counts[grams.dealt] = np.concatenate([_unpacked(part) for part in answers[model].to_pylist()])
             learned = np.repeat(grams.marks | (model == "corpus"), grams.lengths)
             others = n_words[model] - learned * np.repeat(grams.lengths, grams.lengths)
             share = (counts[grams.word] - learned * own_word + 1) / (others + vocabulary)
@@ -154,7 +172,7 @@ def score(documents: DataFrame, target: str) -> DataFrame:
                          "score": pa.array(total / np.maximum(grams.lengths, 1), mask=empty)})
 
     answers = (blocks.select("block", "marks", "lengths", "words", "places")
-               .mapInArrow(asked, "bucket long, block long, hashes binary, corpus binary, target binary")
+               .mapInArrow(asked, "bucket long, block long, keys binary, corpus binary, target binary")
                .groupBy("bucket").applyInArrow(_sums, "block long, bucket long, corpus binary, target binary"))
     return (blocks.select("block", "ids", "marks", "lengths", "words", "places").groupBy("block")
             .cogroup(answers.groupBy("block")).applyInArrow(scored, "doc_id long, n_words long, score double"))
