@@ -42,14 +42,16 @@ START = np.uint64(xxhash.xxh3_64_intdigest(b" "))
 #: Bytes of its hash that a gram is known by within a group. A group has about a million
 #: grams, at any corpus size, so that one in a million shares these bytes with another.
 KEY_BYTES = 5
+#: Bytes of a count within a block, and of one over all blocks.
+BLOCK_COUNT_BYTES, COUNT_BYTES = 4, 6
 
 
-def _packed(numbers: np.ndarray, width: int = 8) -> bytes:
+def _packed(numbers: np.ndarray, width: int) -> bytes:
     """The lowest ``width`` bytes of all numbers, those of equal weight together: zeros then compress well."""
     return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
-def _unpacked(data: bytes, width: int = 8) -> np.ndarray:
+def _unpacked(data: bytes, width: int) -> np.ndarray:
     wide = np.zeros((len(data) // width, 8), np.uint8)
     wide[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
     return wide.view("<u8").ravel()
@@ -59,12 +61,14 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of texts: their different words, and which of these stands at each place."""
     task = TaskContext.get().partitionId()
     for number, piece in enumerate(pieces(batches, max_bytes=BLOCK_BYTES)):
-        hashes, bounds = hashed_words(raw_texts(piece["text"]))
+        # Words as Python objects take far more memory than their hashes: few texts at a time.
+        parts = [hashed_words(raw_texts(part["text"])) for part in pieces([piece], max_bytes=BLOCK_BYTES >> 3)]
+        hashes = np.concatenate([part[0] for part in parts])
+        lengths = np.concatenate([np.diff(part[1]) for part in parts])
         words, places, times = np.unique(hashes, return_inverse=True, return_counts=True)
         # Frequent words get small numbers, which compress well.
         order = np.argsort(-times, kind="stable")
         places = np.argsort(order)[places]
-        lengths = np.diff(bounds)
         marks = piece["target"].to_numpy(zero_copy_only=False)
         yield pa.record_batch({
             "block": pa.array([(task << 32) + number], pa.int64()),
@@ -86,11 +90,11 @@ class _Grams:
         self.bounds = np.concatenate([[0], np.cumsum(self.lengths)])
         self.first = self.bounds[:-1][self.lengths > 0]
         places = pa.decompress(block["places"], 4 * int(self.bounds[-1]), "zstd", asbytes=True)
-        self.word = _unpacked(places, 4).astype(np.int64)
-        self.before = np.concatenate([[start], self.word[:-1]])[:len(self.word)]
+        self.word = _unpacked(places, 4).astype(np.int32)
+        self.before = np.roll(self.word, 1)
         self.before[self.first] = start
-        pairs, pair = np.unique(self.before * len(words) + self.word, return_inverse=True)
-        self.pair = pair + len(words)
+        pairs, pair = np.unique(self.before.astype(np.int64) * len(words) + self.word, return_inverse=True)
+        self.pair = (pair + len(words)).astype(np.int32)
         left, right = np.divmod(pairs, len(words))
         self.hashes = np.concatenate([words, mixed(words[left] * np.uint64(BASE) + words[right])])
         self.bucket = (mixed(self.hashes) % np.uint64(buckets)).astype(np.int64)
@@ -109,7 +113,7 @@ class _Grams:
         """At each place, how often its gram occurs in the same text."""
         text = np.repeat(np.arange(len(self.lengths)), self.lengths)
         _, where, times = np.unique(text * len(self.hashes) + grams, return_inverse=True, return_counts=True)
-        return times[where]
+        return times.astype(np.int32)[where]
 
 
 def _sums(group: pa.Table) -> pa.Table:
@@ -119,9 +123,9 @@ def _sums(group: pa.Table) -> pa.Table:
     _, where = np.unique(np.concatenate(keys), return_inverse=True)
     answers = []
     for name in ("corpus", "target"):
-        counts = np.concatenate([_unpacked(c) for c in group[name].to_pylist()])
+        counts = np.concatenate([_unpacked(c, BLOCK_COUNT_BYTES) for c in group[name].to_pylist()])
         total = np.bincount(where, weights=counts)[where]
-        answers.append(pa.array([_packed(part) for part in np.split(total, cuts)], pa.binary()))
+        answers.append(pa.array([_packed(part, COUNT_BYTES) for part in np.split(total, cuts)], pa.binary()))
     return pa.table([group["block"], group["bucket"], *answers], names=["block", "bucket", "corpus", "target"])
 
 
@@ -142,7 +146,8 @@ def score(documents: DataFrame, target: str) -> DataFrame:
                 block = batch.slice(i, 1).to_pylist()[0]
                 grams = _Grams(block, buckets)
                 cuts = np.flatnonzero(np.diff(grams.bucket[grams.dealt])) + 1
-                columns = [(grams.hashes, KEY_BYTES), (grams.counts(False), 8), (grams.counts(True), 8)]
+                columns = [(grams.hashes, KEY_BYTES), (grams.counts(False), BLOCK_COUNT_BYTES),
+                           (grams.counts(True), BLOCK_COUNT_BYTES)]
                 parts = [[_packed(part, width) for part in np.split(c[grams.dealt], cuts)] for c, width in columns]
                 used = grams.bucket[grams.dealt][np.concatenate([[0], cuts])]
                 yield pa.record_batch([pa.array(used), pa.array([block["block"]] * len(used), pa.int64()),
@@ -154,18 +159,18 @@ def score(documents: DataFrame, target: str) -> DataFrame:
         grams = _Grams(row, buckets)
         answers = answers.sort_by("bucket")
         own_word, own_pair = grams.own(grams.word), grams.own(grams.pair)
-        own_before = np.concatenate([[1], own_word[:-1]])[:len(own_word)]
+        own_before = np.roll(own_word, 1)
         own_before[grams.first] = 1
-        losses = {}
-        for model in ("corpus", "target"):
+        total = np.zeros(len(grams.lengths))
+        for model, sign in (("target", 1), ("corpus", -1)):
             counts = np.empty(len(grams.hashes))
-            counts[grams.dealt] = np.concatenate([_unpacked(part) for part in answers[model].to_pylist()])
+            counts[grams.dealt] = np.concatenate([_unpacked(part, COUNT_BYTES) for part in answers[model].to_pylist()])
             learned = np.repeat(grams.marks | (model == "corpus"), grams.lengths)
             others = n_words[model] - learned * np.repeat(grams.lengths, grams.lengths)
             share = (counts[grams.word] - learned * own_word + 1) / (others + vocabulary)
-            losses[model] = (np.log(counts[grams.before] - learned * own_before + PRIOR)
-                             - np.log(counts[grams.pair] - learned * own_pair + PRIOR * share))
-        total = per_text(losses["target"] - losses["corpus"], grams.bounds)
+            loss = np.log(counts[grams.before] - learned * own_before + PRIOR)
+            loss -= np.log(counts[grams.pair] - learned * own_pair + PRIOR * share)
+            total += sign * per_text(loss, grams.bounds)
         known = np.array([i is not None for i in row["ids"]], bool)
         empty = (grams.lengths == 0) | ~known
         return pa.table({"doc_id": pa.array(row["ids"], pa.int64()), "n_words": grams.lengths,
