@@ -47,13 +47,16 @@ BLOCK_COUNT_BYTES, COUNT_BYTES = 4, 6
 
 
 def _packed(numbers: np.ndarray, width: int) -> bytes:
-    """The lowest ``width`` bytes of all numbers, those of equal weight together: zeros then compress well."""
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    """The lowest ``width`` bytes of all numbers, compressed: those of equal weight stand together."""
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return len(numbers).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, width: int) -> np.ndarray:
-    wide = np.zeros((len(data) // width, 8), np.uint8)
-    wide[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    size = int.from_bytes(data[:4], "little")
+    wide = np.zeros((size, 8), np.uint8)
+    planes = pa.decompress(data[4:], size * width, "zstd", asbytes=True)
+    wide[:, :width] = np.frombuffer(planes, np.uint8).reshape(width, size).T
     return wide.view("<u8").ravel()
 
 
@@ -75,7 +78,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "ids": pa.array([piece["doc_id"].to_pylist()], pa.list_(pa.int64())),
             "marks": pa.array([marks.tobytes()]), "lengths": pa.array([lengths.tobytes()]),
             "words": pa.array([words[order].view(np.int64)], pa.list_(pa.int64())),
-            "places": pa.array([pa.compress(_packed(places, 4), "zstd", asbytes=True)]),
+            "places": pa.array([_packed(places, 4)]),
             "n": pa.array([int(lengths.sum())]), "n_target": pa.array([int(lengths[marks].sum())])})
 
 
@@ -89,8 +92,7 @@ class _Grams:
         self.lengths = np.frombuffer(block["lengths"], np.int64)
         self.bounds = np.concatenate([[0], np.cumsum(self.lengths)])
         self.first = self.bounds[:-1][self.lengths > 0]
-        places = pa.decompress(block["places"], 4 * int(self.bounds[-1]), "zstd", asbytes=True)
-        self.word = _unpacked(places, 4).astype(np.int32)
+        self.word = _unpacked(block["places"], 4).astype(np.int32)
         self.before = np.roll(self.word, 1)
         self.before[self.first] = start
         pairs, pair = np.unique(self.before.astype(np.int64) * len(words) + self.word, return_inverse=True)
@@ -98,8 +100,9 @@ class _Grams:
         left, right = np.divmod(pairs, len(words))
         self.hashes = np.concatenate([words, mixed(words[left] * np.uint64(BASE) + words[right])])
         self.bucket = (mixed(self.hashes) % np.uint64(buckets)).astype(np.int64)
-        #: Grams as they are dealt, one bucket after another.
-        self.dealt = np.argsort(self.bucket, kind="stable")
+        self.keys = self.hashes & np.uint64((1 << 8 * KEY_BYTES) - 1)
+        #: Grams as they are dealt: one bucket after another, each by ascending key.
+        self.dealt = np.lexsort((self.keys, self.bucket))
 
     def counts(self, target: bool) -> np.ndarray:
         """How often each gram occurs in the block's texts, or in its target texts."""
@@ -118,7 +121,7 @@ class _Grams:
 
 def _sums(group: pa.Table) -> pa.Table:
     """Add up the counts of one group's grams over all blocks; answer every block in its own order."""
-    keys = [_unpacked(k, KEY_BYTES) for k in group["keys"].to_pylist()]
+    keys = [np.cumsum(_unpacked(k, KEY_BYTES)) for k in group["keys"].to_pylist()]
     cuts = np.cumsum([len(k) for k in keys])[:-1]
     _, where = np.unique(np.concatenate(keys), return_inverse=True)
     answers = []
@@ -146,9 +149,11 @@ def score(documents: DataFrame, target: str) -> DataFrame:
                 block = batch.slice(i, 1).to_pylist()[0]
                 grams = _Grams(block, buckets)
                 cuts = np.flatnonzero(np.diff(grams.bucket[grams.dealt])) + 1
-                columns = [(grams.hashes, KEY_BYTES), (grams.counts(False), BLOCK_COUNT_BYTES),
-                           (grams.counts(True), BLOCK_COUNT_BYTES)]
-                parts = [[_packed(part, width) for part in np.split(c[grams.dealt], cuts)] for c, width in columns]
+                # Ascending keys travel as their differences, which are short.
+                keys = [np.diff(part, prepend=np.uint64(0)) for part in np.split(grams.keys[grams.dealt], cuts)]
+                counts = [np.split(grams.counts(target)[grams.dealt], cuts) for target in (False, True)]
+                parts = [[_packed(part, KEY_BYTES) for part in keys],
+                         *([_packed(part, BLOCK_COUNT_BYTES) for part in c] for c in counts)]
                 used = grams.bucket[grams.dealt][np.concatenate([[0], cuts])]
                 yield pa.record_batch([pa.array(used), pa.array([block["block"]] * len(used), pa.int64()),
                                        *(pa.array(p, pa.binary()) for p in parts)],
