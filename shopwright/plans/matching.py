@@ -26,19 +26,20 @@ def comparable(name: Column) -> Column:
     return F.lower(F.regexp_replace(trim_ws(name), f"[{WHITE_SPACE}]+", " "))
 
 
-def _places(count: Column) -> Column:
-    """The numbers from 1 to ``count``, none if it is zero."""
-    return F.filter(F.sequence(F.lit(0), F.greatest(count, F.lit(0))), lambda i: i > 0)
+def _deletions(rows: DataFrame, edits: int) -> DataFrame:
+    """``rows`` with ``key``, once for each text that ``name`` leaves when up to ``edits`` characters are deleted.
 
-
-def _deletions(name: Column, edits: int) -> Column:
-    """All texts that ``name`` leaves when up to ``edits`` characters are deleted."""
-    left = F.array(name)
+    The part before the last deletion is done with; a place behind the last character deletes
+    nothing more. Of equal characters in a row the first ones go, as others leave the same text.
+    """
+    left = rows.withColumns({"__done": F.lit(""), "__rest": F.col("name")})
+    place, rest = F.col("__place"), F.col("__rest")
     for _ in range(edits):
-        fewer = F.flatten(F.transform(left, lambda text: F.transform(_places(F.length(text)), lambda i: F.concat(
-            F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))))
-        left = F.array_distinct(F.concat(left, fewer))
-    return left
+        left = (left.withColumn("__place", F.explode(F.sequence(F.lit(1), F.length(rest) + 1)))
+                .where((place == 1) | (F.substring(rest, place, F.lit(1)) != F.substring(rest, place - 1, F.lit(1))))
+                .withColumns({"__done": F.concat("__done", F.substring(rest, F.lit(1), place - 1)),
+                              "__rest": F.substring(rest, place + 1, F.length(rest))}))
+    return left.withColumn("key", F.concat("__done", "__rest")).drop("__done", "__rest", "__place")
 
 
 def _parts(name: Column, size: Column, edits: int, moves: range) -> Column:
@@ -53,17 +54,18 @@ def _parts(name: Column, size: Column, edits: int, moves: range) -> Column:
     return F.array_compact(F.array(*found))
 
 
-def _keys(name: Column, edits: int, asked: bool) -> Column:
-    """Where a name can be met, or with ``asked``, where to look for others."""
-    long = F.length(name) > SHORT - edits
+def _keys(rows: DataFrame, edits: int, asked: bool) -> DataFrame:
+    """``rows`` with ``key``, where a name can be met, or with ``asked``, where to look for others."""
+    name = F.col("name")
     if asked:
         sizes = F.sequence(F.length(name) - edits, F.length(name) + edits)
         parts = F.flatten(F.transform(sizes, lambda size: _parts(name, size, edits, range(-edits, edits + 1))))
     else:
         parts = _parts(name, F.length(name), edits, range(1))
-    none = F.array().cast("array<string>")
-    return F.concat(F.when(F.length(name) <= SHORT, _deletions(name, edits)).otherwise(none),
-                    F.when(long, F.transform(parts, lambda p: F.concat(F.lit("\n"), p))).otherwise(none))
+    # An outer explode, because Spark would work out the array of a plain one again to drop empty ones early.
+    long = (rows.where(F.length(name) > SHORT - edits).withColumn("key", F.explode_outer(parts))
+            .withColumn("key", F.concat(F.lit("\n"), "key")))
+    return _deletions(rows.where(F.length(name) <= SHORT), edits).union(long)
 
 
 def similar_customers(customers: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -76,8 +78,10 @@ def similar_customers(customers: DataFrame, max_edits: int = 2) -> DataFrame:
     people = customers.where("customer_id IS NOT NULL AND name IS NOT NULL AND country IS NOT NULL").select(
         "customer_id", "country", comparable(F.col("name")).alias("name"))
     people = materialize(people, "names")
-    names = materialize(people.groupBy("country", "name").agg(
-        F.min("customer_id").alias("first"), F.count("*").alias("bearers")), "different-names")
+    names = people.groupBy("country", "name").agg(F.min("customer_id").alias("first"), F.count("*").alias("bearers"))
+    # Few bytes, but much work for each: a given number of partitions is not merged into one.
+    shares = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = materialize(names.repartition(shares, "first"), "different-names")
     shared = people.join(names.where("bearers > 1"), ["country", "name"])
     second = (shared.where("customer_id <> first").groupBy("first").agg(F.min("customer_id").alias("second")))
     equal = (shared.join(second, "first").select(
@@ -85,13 +89,14 @@ def similar_customers(customers: DataFrame, max_edits: int = 2) -> DataFrame:
         .alias("similar_id"), F.lit(0).alias("edits")))
 
     def spread(rows: DataFrame, asked: bool) -> DataFrame:
-        keys = F.explode(_keys(F.col("name"), max_edits, asked)).alias("key")
-        return rows.select("country", "name", "first", keys).withColumn("key", F.xxhash64("country", "key"))
+        return _keys(rows.select("country", "name", "first"), max_edits, asked).withColumn(
+            "key", F.xxhash64("country", "key"))
 
     ours = spread(names.where("bearers = 1"), True).toDF("country", "name", "customer_id", "key")
     others = spread(names, False).toDF("their_country", "their_name", "similar_id", "key")
     edits = F.levenshtein("name", "their_name", max_edits)
-    near = (ours.join(others, "key").where("country = their_country AND name <> their_name")
+    # Each name becomes up to hundreds of rows, which Spark's size estimate does not see: never broadcast them.
+    near = (ours.join(others.hint("merge"), "key").where("country = their_country AND name <> their_name")
             .withColumn("edits", edits).where("edits >= 0")
             .groupBy("customer_id").agg(F.min(F.struct("edits", "similar_id")).alias("best"))
             .select("customer_id", "best.similar_id", "best.edits"))

@@ -43,3 +43,11 @@ def test_no_pair_is_missed(spark, max_edits):
         if near and min(near)[0] <= max_edits:
             want[one] = min(near)[::-1]
     assert got == want and len(want) > 20
+
+
+def test_texts_left_by_deletions_are_never_broadcast(spark):
+    # A few names, whose own size is far below what Spark would send to every task.
+    rows = [(f"C{i}", f"Name {i}", None, "US", None) for i in range(5)]
+    plan = matching.similar_customers(spark.createDataFrame(rows, schemas.DIM_CUSTOMERS))
+    joins = re.findall(r"(\w+Join) \[[^\]]*\bkey#", plan._jdf.queryExecution().executedPlan().toString())
+    assert joins and set(joins) == {"SortMergeJoin"}
