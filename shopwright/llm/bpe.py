@@ -14,9 +14,10 @@ column for each group of equal arcs; a gadget takes a state or an arc out of its
 when it changes that one alone. That makes about 20 MB for 50,000 tokens, built in
 seconds by each worker.
 
-For each text only one sequence is accepted. A word is encoded from left to right: for
-each byte position, the one token that ends there and may follow the sequence before it,
-by the table. Decoding writes out the bytes on each token's arc.
+For each text only one sequence is accepted. A word is encoded from left to right: the
+longest token that may follow the last one, by the table. Where none may follow, the last
+one gives way to a shorter one. As each part of a word from its start has only one sequence
+too, no place is reached twice. Decoding writes out the bytes on each token's arc.
 
 Edge cases: a null text has no tokens; special tokens in a text become their own ids,
 as the tokenizers library has it by default.
@@ -105,7 +106,11 @@ class Automaton:
                     if token not in self.special}
         self.labels = {i: token for token, i in self.ids.items()}
         self.labels.update((i, token.encode()) for token, i in self.special.items())
-        self.longest = max(map(len, self.ids))
+        #: The length of the longest token by its first three bytes.
+        self.reach: dict[bytes, int] = {}
+        for token in self.ids:
+            if len(token) > 2:
+                self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 0))
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in content["model"]["merges"]]
         table = _Table(max(vocabulary.values()) + 1)
         for left, right in merges:
@@ -115,26 +120,29 @@ class Automaton:
         self.row = [r * table.bits.shape[1] * 8 for r in table.group[0]]
         self.column = table.group[1]
 
-    def follows(self, state: int, token: int) -> int:
-        """Whether the state behind ``state`` has an arc for ``token``: 1 or 0."""
-        at = self.row[state] + self.column[token]
-        return self.bits[at >> 3] >> (at & 7) & 1
-
     def encode(self, word: bytes) -> list[int]:
         """The tokens of one word."""
-        ids, follows, longest = self.ids, self.follows, self.longest
-        ends = [(-1, 0)]  # the last token up to each byte, and where it starts
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - longest), end):
+        ids, bits, row, column, reach = self.ids, self.bits, self.row, self.column, self.reach.get
+        tokens, starts, start, size = [], [], 0, len(word)
+        end = min(size, reach(word[:3], 2))
+        while start < size:
+            while end > start:
                 token = ids.get(word[start:end])
-                if token is not None and (not start or follows(ends[start][0], token)):
-                    ends.append((token, start))
-                    break
-        tokens, at = [], len(word)
-        while at:
-            token, at = ends[at]
-            tokens.append(token)
-        return tokens[::-1]
+                if token is not None:
+                    if not tokens:
+                        break
+                    at = row[tokens[-1]] + column[token]  # the bit for this arc of the state behind the last token
+                    if bits[at >> 3] >> (at & 7) & 1:
+                        break
+                end -= 1
+            if end > start:
+                tokens.append(token)
+                starts.append(start)
+                start, end = end, min(size, end + reach(word[end:end + 3], 2))
+            else:  # no token may follow: the last one was too long
+                tokens.pop()
+                start, end = starts.pop(), start - 1
+        return tokens
 
 
 class Encoder:

@@ -204,6 +204,28 @@ def test_encoding_equals_the_tokenizers_library():
         assert np.frombuffer(words.ids(text.encode()), "<u4").tolist() == other.encode(text, add_special_tokens=False).ids
 
 
+def test_invented_words_take_few_looks_into_the_vocabulary():
+    from tokenizers import Tokenizer
+
+    class Counted(dict):
+        looks = 0
+
+        def get(self, key):
+            self.looks += 1
+            return super().get(key)
+
+    path = tokenizer("byte_bpe_50k.json")
+    automaton, library = bpe.Automaton(path), Tokenizer.from_file(path)
+    automaton.ids = Counted(automaton.ids)
+    rng = np.random.default_rng(1)
+    most = 0
+    for size in [*range(1, 30)] * 20 + [100] * 5:
+        word = "".join(rng.choice([*"aeinrstlo", "th", "er", "ing"], size))
+        assert automaton.encode(word.encode()) == library.encode(word, add_special_tokens=False).ids
+        most += len(word) ** 2 / 4
+    assert automaton.ids.looks < most
+
+
 def test_codewords_are_far_apart():
     for n in (2, 3, 4, 5, 12):
         codes = language_id.codewords(n)
