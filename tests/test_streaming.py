@@ -136,3 +136,25 @@ def test_streamed_order_rows_are_not_shuffled(spark, setup):
     files = materialize(new_order_files(numbered, spark.createDataFrame([], "filename string")), "files")
     plan = rows_of_files(numbered, files)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_a_few_tasks_look_up_many_landed_files(spark, setup):
+    state, landing = setup
+    cores = spark.sparkContext.defaultParallelism
+    files = 8 * cores + 33
+    for i in range(files):
+        land(landing, f"orders_2024-01-01_000-{i:04}.csv", [f"O{i},C1,P1,1,x,5,a"], dt.datetime(2024, 1, 2))
+    tasks = []
+
+    def count_tasks(batch_id):
+        tracker = spark.sparkContext.statusTracker()
+        for job in tracker.getJobIdsForGroup(spark.streams.active[0].runId):
+            stages = map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
+            tasks.extend(stage.numTasks for stage in stages if stage)
+
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    gen = ingest_order_files(spark, landing, state, after_rows_written=count_tasks)
+    assert len(staged(spark, state, gen)) == files
+    assert tasks and max(tasks) <= 4 * cores
+    assert spark.conf.get(setting) == before
