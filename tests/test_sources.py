@@ -45,6 +45,15 @@ def test_empty_field_is_null_and_quotes_are_kept(spark, scratch):
     assert got == {"O1": (None, "a, b"), "O2": (None, "x"), "O3": (" NA ", None)}
 
 
+def test_files_are_opened_once_to_number_their_lines(spark, scratch):
+    from shopwright.sources.csv_text import NAME, POS, number_lines, with_file_metadata
+    write(scratch, "orders_e.csv", "order_id\nO1\nO2\n")
+    numbered = number_lines(with_file_metadata(spark.read.text(scratch)))
+    write(scratch, "orders_e.csv", "changed since\n")
+    assert sorted((r[NAME], r[POS], r["value"]) for r in numbered.collect()) == [
+        ("orders_e.csv", 0, "order_id"), ("orders_e.csv", 1, "O1"), ("orders_e.csv", 2, "O2")]
+
+
 def test_line_numbers_survive_file_splits(spark, scratch):
     body = "".join(f"O{i},C{i % 7}\n" for i in range(20000))
     write(scratch, "orders_big.csv", "order_id,customer_id\n" + body)

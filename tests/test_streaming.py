@@ -83,6 +83,19 @@ def test_ledger_names_are_skipped(spark, setup):
     assert staged(spark, state, gen) == [("orders_2024-01-05_000-00.csv", 2, "O5")]
 
 
+def test_lines_of_known_files_are_not_parsed(spark, setup):
+    state, landing = setup
+    gen = state.start_generation(spark)
+    old = spark.createDataFrame([("orders_2024-01-01_000-00.csv", dt.datetime(2024, 1, 2, 6))],
+                                "filename string, loaded_at timestamp")
+    write_run_partition(old, state.ledger(gen), "adopted")
+    # A line with too few fields, made up for the test: parsing it would end the stream.
+    land(landing, "orders_2024-01-01_000-00.csv", ["O1,C1"], dt.datetime(2024, 1, 2))
+    land(landing, "orders_2024-01-05_000-00.csv", ["O5,C1,P1,1,x,5,a"], dt.datetime(2024, 1, 6))
+    ingest_order_files(spark, landing, state)
+    assert staged(spark, state, gen) == [("orders_2024-01-05_000-00.csv", 2, "O5")]
+
+
 def test_restart_after_a_stop_between_rows_and_ledger(spark, setup):
     state, landing = setup
     for day in range(1, 7):
