@@ -171,3 +171,21 @@ def test_a_few_tasks_look_up_many_landed_files(spark, setup):
     assert len(staged(spark, state, gen)) == files
     assert tasks and max(tasks) <= 4 * cores
     assert spark.conf.get(setting) == before
+
+
+def test_a_task_reads_many_small_files(spark, setup):
+    state, landing = setup
+    cores = spark.sparkContext.defaultParallelism
+    files = 8 * cores + 33
+    for i in range(files):
+        land(landing, f"orders_2024-01-01_000-{i:04}.csv", [f"O{i},C1,P1,1,x,5,a"], dt.datetime(2024, 1, 2))
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4m")
+    try:
+        gen = ingest_order_files(spark, landing, state)
+    finally:
+        spark.conf.set(setting, before)
+    assert len(staged(spark, state, gen)) == files
+    assert len(spark.read.parquet(state.order_staging(gen)).inputFiles()) <= 4 * cores  # each task writes one
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
